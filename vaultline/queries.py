@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import report
+from vaultline.plans import as_written, report
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -13,4 +13,10 @@ QUERIES = {
     "term_by_currency": report.term_by_currency_job,
     "deposits_by_business_type": report.deposits_by_business_type_job,
     "individual_deposits": report.individual_deposits_job,
+    "deposit_report_as_written": as_written.deposit_report_as_written_job,
+    "demand_by_currency_as_written": as_written.demand_by_currency_as_written_job,
+    "term_by_currency_as_written": as_written.term_by_currency_as_written_job,
+    "deposits_by_business_type_as_written": as_written.deposits_by_business_type_as_written_job,
+    "individual_deposits_as_written": as_written.individual_deposits_as_written_job,
+    "type_label_match": as_written.type_label_match_job,
 }

@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import as_written, report
+from vaultline.plans import as_written, audits, loads, report
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -19,4 +19,19 @@ QUERIES = {
     "deposits_by_business_type_as_written": as_written.deposits_by_business_type_as_written_job,
     "individual_deposits_as_written": as_written.individual_deposits_as_written_job,
     "type_label_match": as_written.type_label_match_job,
+    "ledger_load": loads.ledger_load_job,
+    "ledger_quarantine": loads.ledger_quarantine_job,
+    "deposits_load": loads.deposits_load_job,
+    "deposit_quarantine": loads.deposit_quarantine_job,
+    "customers_load": loads.customers_load_job,
+    "ledger_quality_summary": audits.ledger_quality_summary_job,
+    "currency_code_audit": audits.currency_code_audit_job,
+    "duplicate_postings": audits.duplicate_postings_job,
+    "late_posting_summary": audits.late_posting_summary_job,
+    "posting_time_ties": audits.posting_time_ties_job,
+    "multi_currency_accounts": audits.multi_currency_accounts_job,
+    "shared_accounts": audits.shared_accounts_job,
+    "referential_integrity_check": audits.referential_integrity_check_job,
+    "business_type_membership": audits.business_type_membership_job,
+    "business_type_name_overlap": audits.business_type_name_overlap_job,
 }

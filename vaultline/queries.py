@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import as_written, audits, loads, report
+from vaultline.plans import as_written, asof, audits, loads, report
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -34,4 +34,20 @@ QUERIES = {
     "referential_integrity_check": audits.referential_integrity_check_job,
     "business_type_membership": audits.business_type_membership_job,
     "business_type_name_overlap": audits.business_type_name_overlap_job,
+    "balance_as_of": asof.balance_as_of_job,
+    "balance_as_of_by_currency": asof.balance_as_of_by_currency_job,
+    "balance_as_known_at": asof.balance_as_known_at_job,
+    "live_deposits_as_of": asof.live_deposits_as_of_job,
+    "ledger_in_base_currency": asof.ledger_in_base_currency_job,
+    "overdrawn_accounts": asof.overdrawn_accounts_job,
+    "dormant_accounts": asof.dormant_accounts_job,
+    "unowned_positions_as_of": asof.unowned_positions_as_of_job,
+    "currency_mix_as_of": asof.currency_mix_as_of_job,
+    "customer_positions_as_of": asof.customer_positions_as_of_job,
+    "customer_position_changes": asof.customer_position_changes_job,
+    "top_depositors": asof.top_depositors_job,
+    "deposit_concentration": asof.deposit_concentration_job,
+    "segment_totals_as_of": asof.segment_totals_as_of_job,
+    "deposits_cube": asof.deposits_cube_job,
+    "section_reconciliation": asof.section_reconciliation_job,
 }

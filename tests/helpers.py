@@ -21,7 +21,7 @@ def duck(sql: str, source_dir: str) -> list[tuple]:
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral_value() else v.quantize(Decimal("0.01"))
     if isinstance(v, dt.datetime):

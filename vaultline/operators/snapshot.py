@@ -50,54 +50,63 @@ def latest_as_of(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("a
             .select("as_of", *keys, *value_cols))
 
 
-def latest_on_grid(postings: DataFrame, keys: Sequence[str], visible_from, first, last,
-                   grid: str = "day", carry: Sequence[str] = ()) -> DataFrame:
-    """Latest posting per key on every date of a day or month-end grid.
+def _bin_expr(visible_from, first, grid: str):
+    vis = visible_from if not isinstance(visible_from, str) else F.col(visible_from)
+    if grid == "day":
+        return F.greatest(vis, F.lit(first))
+    if grid == "month_end":
+        return F.last_day(F.greatest(vis, F.lit(first)))
+    raise ValueError(f"unknown grid {grid!r}")
+
+
+def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first, last,
+                 grid: str = "day", carry: Sequence[str] = ()) -> DataFrame:
+    """Per key and grid bin: the latest posting visible at that bin, carried forward.
 
     `visible_from` is a DATE column: the first grid date at which a posting
     counts. Postings are binned to the first grid date at or after it, the
     latest is kept per (key, bin) by a hash aggregate, and a running maximum
-    over each key's few bins carries it forward to later dates. The running
-    maximum (rather than "last bin wins") keeps the result right when a bin
-    can receive postings older than an earlier bin's, as with knowledge-time
-    cut-offs.
+    over each key's bins carries it forward. The running maximum (rather than
+    "last bin wins") keeps the result right when a later bin receives postings
+    older than an earlier bin's, as with knowledge-time cut-offs.
 
-    Returns `as_of, *keys, txn_id, txn_time, balance, *carry` for every grid
-    date from the key's first visible posting to `last`. Work is proportional
-    to postings plus output rows.
+    Returns `*keys, _bin, _next, txn_id, txn_time, balance, *carry`, where
+    `_next` is the key's next bin (NULL for the last). The value holds on
+    every grid date from `_bin` up to the one before `_next` (or `last`).
     """
     first, last = as_date(first), as_date(last)
-    vis = visible_from if not isinstance(visible_from, str) else F.col(visible_from)
-    if grid == "day":
-        bin_ = F.greatest(vis, F.lit(first))
-        last_bin = F.lit(last)
-    elif grid == "month_end":
-        bin_ = F.last_day(F.greatest(vis, F.lit(first)))
-        last_bin = F.lit(last)
-    else:
-        raise ValueError(f"unknown grid {grid!r}")
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
-    binned = (postings.withColumn("_bin", bin_).where(F.col("_bin") <= last_bin)
+    binned = (postings.withColumn("_bin", _bin_expr(visible_from, first, grid))
+              .where(F.col("_bin") <= F.lit(last))
               .withColumn("_ord", posting_order()))
     per_bin = binned.groupBy(*keys, "_bin").agg(
         F.max("_ord").alias("_ord"),
         *[F.max_by(c, "_ord").alias(c) for c in value_cols])
     run = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     nxt = Window.partitionBy(*keys).orderBy("_bin")
-    carried = per_bin.select(
-        *keys, "_bin",
-        F.lead("_bin").over(nxt).alias("_next"),
+    return per_bin.select(
+        *keys, "_bin", F.lead("_bin").over(nxt).alias("_next"),
         *[F.max_by(c, "_ord").over(run).alias(c) for c in value_cols])
+
+
+def latest_on_grid(postings: DataFrame, keys: Sequence[str], visible_from, first, last,
+                   grid: str = "day", carry: Sequence[str] = ()) -> DataFrame:
+    """Latest posting per key on every date of a day or month-end grid.
+
+    Returns `as_of, *keys, txn_id, txn_time, balance, *carry` for every grid
+    date from the key's first visible posting to `last`. Work is proportional
+    to postings plus output rows.
+    """
+    last = as_date(last)
+    value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
+    carried = carried_bins(postings, keys, visible_from, first, last, grid, carry)
     if grid == "day":
-        span = F.sequence(F.col("_bin"),
-                          F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)))
-        dates = F.explode(span)
+        span = F.sequence(F.col("_bin"), F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)))
     else:
         start = F.trunc(F.col("_bin"), "month")
         stop = F.trunc(F.coalesce(F.add_months(F.col("_next"), -1), F.lit(last)), "month")
-        dates = F.transform(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")), lambda m: F.last_day(m))
-        dates = F.explode(dates)
-    return carried.select(dates.alias("as_of"), *keys, *value_cols)
+        span = F.transform(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")), lambda m: F.last_day(m))
+    return carried.select(F.explode(span).alias("as_of"), *keys, *value_cols)
 
 
 def visible_at_cutoff() -> "F.Column":

@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import as_written, asof, audits, loads, report
+from vaultline.plans import as_written, asof, audits, deposits, loads, report, series
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -50,4 +50,21 @@ QUERIES = {
     "segment_totals_as_of": asof.segment_totals_as_of_job,
     "deposits_cube": asof.deposits_cube_job,
     "section_reconciliation": asof.section_reconciliation_job,
+    "maturities_by_month": deposits.maturities_by_month_job,
+    "new_deposits_by_month": deposits.new_deposits_by_month_job,
+    "deposit_term_mix": deposits.deposit_term_mix_job,
+    "deposit_rollovers": deposits.deposit_rollovers_job,
+    "large_placements": deposits.large_placements_job,
+    "deposit_maturity_ladder": deposits.deposit_maturity_ladder_job,
+    "account_activity_monthly": series.account_activity_monthly_job,
+    "month_end_balances": series.month_end_balances_job,
+    "daily_balance_snapshots": series.daily_balance_snapshots_job,
+    "daily_demand_totals": series.daily_demand_totals_job,
+    "demand_totals_rolling": series.demand_totals_rolling_job,
+    "demand_restatement": series.demand_restatement_job,
+    "demand_net_change_by_month": series.demand_net_change_by_month_job,
+    "average_daily_balance": series.average_daily_balance_job,
+    "daily_live_deposit_totals": series.daily_live_deposit_totals_job,
+    "customer_month_end_positions": series.customer_month_end_positions_job,
+    "month_end_report_series": series.month_end_report_series_job,
 }

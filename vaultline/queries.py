@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import as_written, asof, audits, deposits, loads, report, series
+from vaultline.plans import analytics, as_written, asof, audits, deposits, loads, report, series
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -67,4 +67,14 @@ QUERIES = {
     "daily_live_deposit_totals": series.daily_live_deposit_totals_job,
     "customer_month_end_positions": series.customer_month_end_positions_job,
     "month_end_report_series": series.month_end_report_series_job,
+    "balance_quantiles_approx": analytics.balance_quantiles_approx_job,
+    "deposit_amount_percentiles_approx": analytics.deposit_amount_percentiles_approx_job,
+    "active_accounts_approx": analytics.active_accounts_approx_job,
+    "heavy_hitter_accounts_approx": analytics.heavy_hitter_accounts_approx_job,
+    "related_customer_groups": analytics.related_customer_groups_job,
+    "group_positions": analytics.group_positions_job,
+    "report_at_custom_rates": analytics.report_at_custom_rates_job,
+    "balance_jumps": analytics.balance_jumps_job,
+    "demand_balance_forecast": analytics.demand_balance_forecast_job,
+    "customer_segments": analytics.customer_segments_job,
 }

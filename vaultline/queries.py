@@ -5,7 +5,8 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import analytics, as_written, asof, audits, deposits, loads, report, series
+from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, report, series
+from vaultline.streaming import ledger_stream
 
 QUERIES = {
     "deposit_report": report.deposit_report_job,
@@ -77,4 +78,8 @@ QUERIES = {
     "balance_jumps": analytics.balance_jumps_job,
     "demand_balance_forecast": analytics.demand_balance_forecast_job,
     "customer_segments": analytics.customer_segments_job,
+    "ledger_incremental_merge": incremental.ledger_incremental_merge_job,
+    "ledger_stream_dedup": ledger_stream.ledger_stream_dedup_job,
+    "daily_postings_stream": ledger_stream.daily_postings_stream_job,
+    "latest_balance_stream": ledger_stream.latest_balance_stream_job,
 }

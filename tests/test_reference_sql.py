@@ -1,4 +1,10 @@
-"""Every plan with a SQL statement of its result matches DuckDB on sf0.01."""
+"""Every plan with a SQL statement of its result matches DuckDB.
+
+Runs on the `odd` tables (nulls, repeated rows, repeated keys, untidy codes);
+set VAULTLINE_SQL_SF=sf0.01 (or another folder name) to use another copy.
+"""
+
+import os
 
 import pytest
 
@@ -7,9 +13,24 @@ from vaultline.queries import QUERIES
 
 from helpers import assert_same_rows, duck
 
+NAMES = [n for n in reference_sql_names() if n in QUERIES]
+
+
+@pytest.fixture(scope="module")
+def sql_dir(data_root):
+    return os.path.join(data_root, os.environ.get("VAULTLINE_SQL_SF", "odd"))
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, sf_small, name):
-    got = [tuple(r) for r in QUERIES[name](spark, sf_small).collect()]
-    expected = duck(reference_sql(name), sf_small)
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sql_dir, name):
+    got = [tuple(r) for r in QUERIES[name](spark, sql_dir).collect()]
+    expected = duck(reference_sql(name), sql_dir)
     assert_same_rows(got, expected)
+
+
+def test_every_query_has_a_check():
+    """Queries without a SQL statement are covered by the law and bound tests."""
+    unchecked = set(QUERIES) - set(NAMES)
+    assert unchecked <= {"section_reconciliation", "month_end_report_series", "balance_quantiles_approx",
+                         "deposit_amount_percentiles_approx", "active_accounts_approx",
+                         "demand_balance_forecast", "customer_segments"}

@@ -73,22 +73,29 @@ def live_deposits_at(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
 
 
 def customer_position_parts(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
-                            by_bucket: bool = False) -> DataFrame:
+                            by_bucket: bool = False, demand: DataFrame | None = None,
+                            live: DataFrame | None = None) -> DataFrame:
     """as_of, customer_id[, bucket], demand_vnd, term_vnd, savings_vnd, live_deposits.
 
     Only customers present in `customers` and only (date, customer) pairs with
     an account posting or a live deposit appear; callers left-join to the
     customer list where every customer must show. A shared account counts in
-    full for each holder.
+    full for each holder. `demand` (from `demand_by_account(..., by_bucket=True)`)
+    and `live` (from `live_deposits_at`) may be passed in so a report computes
+    each only once.
     """
     cust = tables.customers.select("customer_id", "account_id")
     keys = ["as_of", "customer_id"] + (["bucket"] if by_bucket else [])
-    demand = demand_by_account(tables, dates, rates, by_bucket)
+    if demand is None:
+        demand = demand_by_account(tables, dates, rates, by_bucket)
+    elif not by_bucket:
+        demand = demand.groupBy("as_of", "account_id").agg(F.sum("demand_vnd").alias("demand_vnd"))
     held = (cust.where(F.col("account_id").isNotNull())
             .join(demand, "account_id")
             .select(*keys, F.col("demand_vnd"), zero().alias("term_vnd"),
                     zero().alias("savings_vnd"), F.lit(0).cast("bigint").alias("live_deposits")))
-    live = live_deposits_at(tables, dates, rates).where(F.col("customer_id").isNotNull())
+    live = (live if live is not None else live_deposits_at(tables, dates, rates)).where(
+        F.col("customer_id").isNotNull())
     deposits = (live.groupBy(*keys).agg(
         zero().alias("demand_vnd"),
         F.sum(F.when(F.col("product") == "term", F.col("amount_vnd")).otherwise(zero())).alias("term_vnd"),

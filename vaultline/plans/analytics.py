@@ -123,7 +123,7 @@ def report_at_custom_rates(tables: Tables, opening=DEFAULT_OPENING, closing=DEFA
 
 def balance_jumps(tables: Tables, k: int = 1000) -> DataFrame:
     """The k largest balance changes (in dong) between consecutive postings of a line."""
-    p = clean_ledger_rows(tables.ledger).dropDuplicates(["txn_id"])
+    p = clean_ledger_rows(tables.ledger).distinct()
     seq = with_predecessor(p, ["account_id", "currency"], posting_order(),
                            F.date_trunc("hour", F.col("txn_time")), ["balance"])
     jumps = (seq.where(F.col("has_prev") & F.col("balance").isNotNull() & F.col("prev_balance").isNotNull())

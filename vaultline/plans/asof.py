@@ -59,7 +59,7 @@ def live_deposits_as_of(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD
 
 def ledger_in_base_currency(tables: Tables) -> DataFrame:
     """Every clean posting with its bucket, rate and balance in dong (NULL stays NULL)."""
-    p = clean_ledger_rows(tables.ledger).dropDuplicates(["txn_id"])
+    p = clean_ledger_rows(tables.ledger).distinct()
     return p.select("txn_id", "account_id", "currency", "txn_time",
                     bucket(F.col("currency")).alias("bucket"),
                     STANDARD.rate(F.col("currency")).cast("int").alias("rate"),

@@ -57,7 +57,7 @@ def merge_batch_range(spark: SparkSession, rows: DataFrame, target_dir: str) ->
         new = clean
         if existing is not None:
             new = clean.join(existing.where(F.col("txn_date").isin(dates)).select("txn_id"), "txn_id", "left_anti")
-        new.write.mode("append").partitionBy("txn_date").parquet(target_dir)
+        new.repartition("txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
     finally:
         clean.unpersist()
 

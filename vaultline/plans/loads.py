@@ -1,8 +1,9 @@
 """Loading raw source tables into clean, typed, de-duplicated tables.
 
 Each load has a quarantine twin holding the rows it rejects, so together they
-cover every distinct key exactly once. De-duplication shuffles on the table's
-own id (txn_id, deposit_id), which is near-unique and never skewed.
+cover every distinct key exactly once. Rows sharing an id are identical
+copies, so de-duplication is a plain distinct: a hash aggregate whose shuffle
+is spread by the near-unique id and never skewed.
 """
 
 from __future__ import annotations
@@ -28,22 +29,20 @@ def clean_ledger_rows(rows: DataFrame) -> DataFrame:
 
 def ledger_load(tables: Tables) -> DataFrame:
     """One row per distinct txn_id with a business time; currency normalised."""
-    return clean_ledger_rows(tables.ledger).dropDuplicates(["txn_id"]).select(*LEDGER_COLUMNS)
+    return clean_ledger_rows(tables.ledger).select(*LEDGER_COLUMNS).distinct()
 
 
 def ledger_quarantine(tables: Tables) -> DataFrame:
     """Postings that cannot be placed in time (NULL txn_time), once per txn_id."""
     return (tables.ledger.where(F.col("txn_time").isNull())
-            .dropDuplicates(["txn_id"])
             .select("txn_id", F.lit("missing_txn_time").alias("reason"), "account_id", "currency",
-                    "balance", "loaded_at"))
+                    "balance", "loaded_at")
+            .distinct())
 
 
 def deposits_load(tables: Tables) -> DataFrame:
     """One row per (product, deposit_id) with a valid live interval."""
-    return (tables.deposits().where(valid_interval())
-            .dropDuplicates(["product", "deposit_id"])
-            .select(*DEPOSIT_COLUMNS))
+    return tables.deposits().where(valid_interval()).select(*DEPOSIT_COLUMNS).distinct()
 
 
 def deposit_quarantine(tables: Tables) -> DataFrame:
@@ -52,8 +51,8 @@ def deposit_quarantine(tables: Tables) -> DataFrame:
               .when(F.col("maturity_date").isNull(), "missing_maturity")
               .when(F.col("maturity_date") <= F.col("start_date"), "maturity_not_after_start"))
     return (tables.deposits().withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .dropDuplicates(["product", "deposit_id"])
-            .select("product", "deposit_id", "reason", "customer_id", "amount", "start_date", "maturity_date"))
+            .select("product", "deposit_id", "reason", "customer_id", "amount", "start_date", "maturity_date")
+            .distinct())
 
 
 def customers_load(tables: Tables) -> DataFrame:

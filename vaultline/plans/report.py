@@ -69,9 +69,11 @@ def _pivot_two(long: DataFrame, keys: Sequence[str], opening, closing, value: st
 
 
 # ---------------------------------------------------------------- section I
-def demand_by_bucket(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> DataFrame:
+def demand_by_bucket(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
+                     per_account: DataFrame | None = None) -> DataFrame:
     """as_of, bucket, amount: section I per date, both buckets always present."""
-    per_account = demand_by_account(tables, dates, rates, by_bucket=True)
+    if per_account is None:
+        per_account = demand_by_account(tables, dates, rates, by_bucket=True)
     sums = per_account.groupBy("as_of", "bucket").agg(F.sum("demand_vnd").alias("amount"))
     grid = _date_grid(tables, dates, [(DOMESTIC,), (FOREIGN,)], "bucket string")
     return (grid.join(sums, ["as_of", "bucket"], "left")
@@ -85,9 +87,11 @@ def demand_by_currency(tables: Tables, opening, closing, rates: Rates = STANDARD
 
 
 # ---------------------------------------------------------------- section II
-def term_by_bucket(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> DataFrame:
+def term_by_bucket(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
+                   live: DataFrame | None = None) -> DataFrame:
     """as_of, bucket, amount: live term plus savings principal per date."""
-    live = live_deposits_at(tables, dates, rates)
+    if live is None:
+        live = live_deposits_at(tables, dates, rates)
     sums = live.groupBy("as_of", "bucket").agg(F.sum("amount_vnd").alias("amount"))
     grid = _date_grid(tables, dates, [(DOMESTIC,), (FOREIGN,)], "bucket string")
     return (grid.join(sums, ["as_of", "bucket"], "left")
@@ -101,13 +105,14 @@ def term_by_currency(tables: Tables, opening, closing, rates: Rates = STANDARD)
 
 
 # ------------------------------------------------------------ sections III, IV
-def _customer_parts(tables: Tables, dates: Sequence, rates: Rates) -> DataFrame:
+def _customer_parts(tables: Tables, dates: Sequence, rates: Rates, demand: DataFrame | None = None,
+                    live: DataFrame | None = None) -> DataFrame:
     """Per (as_of, customer) parts joined to the customer's clean kind and type."""
     types = bounded_broadcast(tables.clean_business_types().select("type_id", "business_type_code"))
     cust = (tables.clean_customers()
             .join(types, "business_type_code", "left")
             .select("customer_id", "customer_kind", "type_id"))
-    return customer_position_parts(tables, dates, rates).join(cust, "customer_id")
+    return customer_position_parts(tables, dates, rates, demand=demand, live=live).join(cust, "customer_id")
 
 
 def type_label() -> F.Column:
@@ -155,46 +160,78 @@ def individual_deposits(tables: Tables, opening, closing, rates: Rates = STANDAR
 
 
 # ------------------------------------------------------------------ report
+def _report_facts(tables: Tables, dates: Sequence, rates: Rates) -> DataFrame:
+    """One row per (date, account line holder) and per (date, live deposit), with owner attributes.
+
+    Demand rows carry `in_products`: true for exactly one row per account (its
+    first holder, or the only row of an unowned account), so section I counts
+    each account once while sections III and IV count it per holder.
+    """
+    types = bounded_broadcast(tables.clean_business_types().select("type_id", "business_type_code"))
+    cust = (tables.clean_customers().join(types, "business_type_code", "left")
+            .select("customer_id", "account_id", "customer_kind", "type_id"))
+    first = (cust.where(F.col("account_id").isNotNull()).groupBy("account_id")
+             .agg(F.min("customer_id").alias("_first")))
+    holders = cust.where(F.col("account_id").isNotNull()).join(first, "account_id")
+    demand = demand_by_account(tables, dates, rates, by_bucket=True)
+    demand_rows = demand.join(holders, "account_id", "left").select(
+        "as_of", F.lit("demand").alias("product"), "bucket", F.col("demand_vnd").alias("amount"),
+        "customer_kind", "type_id",
+        (F.col("customer_id").isNull() | (F.col("customer_id") == F.col("_first"))).alias("in_products"))
+    live = live_deposits_at(tables, dates, rates)
+    deposit_rows = live.join(cust.drop("account_id"), "customer_id", "left").select(
+        "as_of", "product", "bucket", F.col("amount_vnd").alias("amount"), "customer_kind", "type_id",
+        F.lit(True).alias("in_products"))
+    return demand_rows.unionByName(deposit_rows)
+
+
 def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> DataFrame:
     """as_of, line_no, section, item, amount, pct for every report line and date.
 
     Headings I-III hold the sum of their details; a detail's share is its
     amount over its heading's (NULL when that is 0); headings and IV show 100.
+
+    One pass: every fact row is exploded into the lines it feeds (its detail
+    line and its section heading) and a single aggregation sums them all, so
+    no upstream plan is evaluated twice.
     """
-    parts = _customer_parts(tables, dates, rates)
-    i = demand_by_bucket(tables, dates, rates).select(
-        "as_of", F.lit("I").alias("section"),
-        F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2).alias("sub"),
-        F.when(F.col("bucket") == DOMESTIC, DEMAND_VND).otherwise(DEMAND_FOREIGN).alias("item"), "amount")
-    ii = term_by_bucket(tables, dates, rates).select(
-        "as_of", F.lit("II").alias("section"),
-        F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2).alias("sub"),
-        F.when(F.col("bucket") == DOMESTIC, TERM_VND).otherwise(TERM_FOREIGN).alias("item"), "amount")
-    iii = business_type_amounts(tables, dates, rates, parts).select(
-        "as_of", F.lit("III").alias("section"), F.col("type_id").alias("sub"), "item", "amount")
-    iv = individual_amounts(tables, dates, rates, parts).select(
-        "as_of", F.lit("IV").alias("section"), F.lit(0).alias("sub"), F.lit(INDIVIDUALS).alias("item"),
-        "amount")
-    details = i.unionByName(ii).unionByName(iii)
-    sums = details.groupBy("as_of", "section").agg(F.sum("amount").alias("amount"))
-    heads = _date_grid(tables, dates, [("I", HEADING_DEMAND), ("II", HEADING_TERM),
-                                       ("III", HEADING_ORGANISATIONS)], "section string, item string")
-    headings = (heads.join(sums, ["as_of", "section"], "left")
-                .select("as_of", "section", F.lit(0).alias("sub"), "item",
-                        F.coalesce("amount", zero()).cast(AMOUNT).alias("amount")))
-    lines = details.unionByName(headings).unionByName(iv)
+    facts = _report_facts(tables, dates, rates)
+    sub_bucket = F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2)
+    is_demand = F.col("product") == "demand"
+    typed = F.col("type_id").isNotNull() & (is_demand | (F.col("product") == "term"))
+    individual = (F.col("customer_kind") == "CN") & (is_demand | (F.col("product") == "savings"))
+    line = lambda sec, head, sub: F.struct(F.lit(sec).alias("section"), F.lit(head).alias("heading"),
+                                           sub.cast("int").alias("sub"))
+    feeds = F.array(
+        F.when(is_demand & F.col("in_products"), line("I", False, sub_bucket)),
+        F.when(is_demand & F.col("in_products"), line("I", True, F.lit(0))),
+        F.when(~is_demand, line("II", False, sub_bucket)),
+        F.when(~is_demand, line("II", True, F.lit(0))),
+        F.when(typed, line("III", False, F.col("type_id"))),
+        F.when(typed, line("III", True, F.lit(0))),
+        F.when(individual, line("IV", True, F.lit(0))))
+    sums = (facts.select("as_of", "amount", F.explode(F.filter(feeds, lambda x: x.isNotNull())).alias("l"))
+            .groupBy("as_of", "l.section", "l.heading", "l.sub").agg(F.sum("amount").alias("amount")))
+    fixed = [("I", True, 0, HEADING_DEMAND), ("I", False, 1, DEMAND_VND), ("I", False, 2, DEMAND_FOREIGN),
+             ("II", True, 0, HEADING_TERM), ("II", False, 1, TERM_VND), ("II", False, 2, TERM_FOREIGN),
+             ("III", True, 0, HEADING_ORGANISATIONS), ("IV", True, 0, INDIVIDUALS)]
+    schema = "section string, heading boolean, sub int, item string"
+    grid = _spark(tables).createDataFrame(fixed, schema).unionByName(
+        tables.business_types.select(F.lit("III").alias("section"), F.lit(False).alias("heading"),
+                                     F.col("type_id").alias("sub"), type_label().alias("item")))
+    ds = sorted({as_date(d) for d in dates})
+    grid = grid.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ds])))
+    lines = (grid.join(sums, ["as_of", "section", "heading", "sub"], "left")
+             .withColumn("amount", F.coalesce("amount", zero()).cast(AMOUNT)))
     sec = F.create_map(*[x for k, v in SECTION_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    lines = lines.withColumn("_sec", sec[F.col("section")])
-    by_date = Window.partitionBy("as_of").orderBy("_sec", "sub")
-    in_section = Window.partitionBy("as_of", "section")
-    total = F.sum(F.when(F.col("sub") == 0, F.col("amount"))).over(in_section)
-    is_total = (F.col("sub") == 0) | (F.col("section") == "IV")
+    by_date = Window.partitionBy("as_of").orderBy(sec[F.col("section")], F.col("heading").desc(), "sub")
+    total = F.max(F.when(F.col("heading"), F.col("amount"))).over(Window.partitionBy("as_of", "section"))
     return lines.select(
         "as_of",
         F.row_number().over(by_date).cast("int").alias("line_no"),
         "section", "item",
         money(F.col("amount")).alias("amount"),
-        F.when(is_total, F.lit(100).cast("decimal(18,2)"))
+        F.when(F.col("heading"), F.lit(100).cast("decimal(18,2)"))
         .otherwise(percent_of(F.col("amount"), total)).alias("pct"))
 
 

@@ -50,8 +50,12 @@ class Tables:
                 .withColumn("currency", clean_code("currency")))
 
     def distinct_postings(self) -> DataFrame:
-        """One row per txn_id with a business time (copies are identical)."""
-        return self.postings().dropDuplicates(["txn_id"])
+        """One row per txn_id with a business time.
+
+        Copies of a txn_id are identical in every column, so a plain distinct
+        (a hash aggregate on all columns) removes them without a sort.
+        """
+        return self.postings().distinct()
 
     # -- deposits ---------------------------------------------------------
     def deposits(self) -> DataFrame:
@@ -68,9 +72,8 @@ class Tables:
                 .withColumn("currency", clean_code("currency")))
 
     def distinct_deposits(self, rows: DataFrame | None = None) -> DataFrame:
-        """One row per (product, deposit_id); copies are identical."""
-        return (rows if rows is not None else self.deposits()).dropDuplicates(
-            ["product", "deposit_id"])
+        """One row per (product, deposit_id); copies are identical, so a distinct does."""
+        return (rows if rows is not None else self.deposits()).distinct()
 
     # -- customers ----------------------------------------------------------
     def clean_customers(self, with_names: bool = False) -> DataFrame:

@@ -64,7 +64,7 @@ def _append_new_postings(batch: DataFrame, target_dir: str) -> list:
         if existing is not None:
             seen = existing.where(F.col("txn_date").isin(dates)).select("txn_id")
             new = clean.join(seen, "txn_id", "left_anti")
-        new.write.mode("append").partitionBy("txn_date").parquet(target_dir)
+        new.repartition("txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
         return dates
     finally:
         clean.unpersist()
@@ -98,7 +98,7 @@ def run_daily_stream(spark: SparkSession, source_path: str, postings_dir: str, d
         if not dates:
             return
         touched = spark.read.parquet(postings_dir).where(F.col("txn_date").isin(dates))
-        (daily_counts(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily_counts(touched).repartition("txn_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("txn_date").parquet(daily_dir))
 
     writer = (posting_stream(spark, source_path, max_files_per_trigger).writeStream

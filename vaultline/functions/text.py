@@ -13,7 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white-space characters trimmed from codes: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -22,10 +24,15 @@ def _col(c) -> Column:
 
 def clean_code(c) -> Column:
     """Trim white space, upper-case, empty becomes NULL."""
-    v = F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    v = F.upper(trim_space(c))
     return F.when(v != "", v)
 
 
+def trim_space(c) -> Column:
+    """Remove leading and trailing white space (not only blanks)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def literal_code(c) -> Column:
     """Upper-case and drop trailing blanks only (a case-insensitive,
     trailing-blank-insensitive equality as the source report's database does)."""

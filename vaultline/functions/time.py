@@ -8,16 +8,11 @@ DATE with a date-time.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SHIFT = Decimal(10) ** 20
-_ID_OFFSET = Decimal(2) ** 63
-
-
 def as_date(d) -> dt.date:
     if isinstance(d, dt.datetime):
         return d.date()
@@ -45,16 +40,12 @@ def instant(t) -> Column:
 
 
 def posting_order(time_col: str = "txn_time", id_col: str = "txn_id") -> Column:
-    """One sortable DECIMAL(38,0) for (txn_time, txn_id).
+    """The posting order (txn_time, then txn_id) as one comparable struct.
 
-    micros since epoch x 10^20 + (txn_id + 2^63) orders exactly like the pair,
-    and being a single fixed-width value it lets `max` / `max_by` run in a
-    hash aggregate with map-side combining instead of a sort.
+    `max` / `max_by` over it pick the latest posting; the aggregation still
+    combines map-side, so a hot account is reduced before any shuffle.
     """
-    micros = F.expr(
-        f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{time_col}`)")
-    return (micros.cast(T.DecimalType(38, 0)) * F.lit(_SHIFT)
-            + (F.col(id_col).cast(T.DecimalType(38, 0)) + F.lit(_ID_OFFSET)))
+    return F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"))
 
 
 def month_start(c: Column) -> Column:

@@ -3,7 +3,7 @@
 Each ledger row carries the balance *after* a posting, so a position at a date
 is the latest row, not a sum. "Latest" is the greatest (txn_time, txn_id).
 
-Both operators are hash aggregates keyed by the snapshot key, never a window
+Both operators aggregate by the snapshot key (a `max` over the posting struct), never a window
 over raw postings: the partial aggregate runs before the shuffle, so an account
 holding a third of all rows still leaves each map task as a single row per
 date. Re-delivered copies of a posting are identical and need no distinct.
@@ -16,38 +16,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.time import as_date, cutoff, posting_order
+from vaultline.functions.time import as_date, cutoff
 
 LATEST_COLS = ("txn_id", "txn_time", "balance")
 
 
+def _record(value_cols) -> "F.Column":
+    """The posting as a struct ordered by (txn_time, txn_id): `max` picks the latest."""
+    return F.struct(F.col("txn_time").alias("_t"), F.col("txn_id").alias("_i"),
+                    *[F.col(c).alias(c) for c in value_cols if c not in ("txn_time", "txn_id")])
+
+
+def _unpack(rec: str, value_cols) -> list:
+    names = {"txn_time": "_t", "txn_id": "_i"}
+    return [F.col(f"{rec}.{names.get(c, c)}").alias(c) for c in value_cols]
+
+
 def latest_as_of(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("account_id", "currency"),
                  carry: Sequence[str] = ()) -> DataFrame:
     """Latest posting per key at each of a few dates, in one pass.
 
     Returns `as_of, *keys, txn_id, txn_time, balance, *carry` with one row per
     (date, key) that has a posting at txn_time <= date 00:00:00. Rows after
-    the last date are filtered at the scan. Meant for a handful of dates (one
-    conditional aggregate per date); use `latest_on_grid` for long series.
+    the last date are filtered at the scan. One conditional `max` per date over
+    the posting struct; use `latest_on_grid` for long series of dates.
     """
     ds = sorted({as_date(d) for d in dates})
-    ordered = (postings.where(F.col("txn_time") <= cutoff(ds[-1]))
-               .withColumn("_ord", posting_order()))
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
-    aggs = []
-    for i, d in enumerate(ds):
-        o = F.when(F.col("txn_time") <= cutoff(d), F.col("_ord"))
-        aggs.append(F.max(o).alias(f"_o{i}"))
-        aggs += [F.max_by(c, o).alias(f"_{c}{i}") for c in value_cols]
-    per_key = ordered.groupBy(*keys).agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(d).alias("as_of"), F.col(f"_o{i}").alias("_ord"),
-                 *[F.col(f"_{c}{i}").alias(c) for c in value_cols])
-        for i, d in enumerate(ds)
-    ])
+    rec = _record(value_cols)
+    per_key = (postings.where(F.col("txn_time") <= cutoff(ds[-1]))
+               .groupBy(*keys)
+               .agg(*[F.max(F.when(F.col("txn_time") <= cutoff(d), rec)).alias(f"_r{i}")
+                      for i, d in enumerate(ds)]))
+    rows = F.array(*[F.struct(F.lit(d).alias("as_of"), F.col(f"_r{i}").alias("_rec"))
+                     for i, d in enumerate(ds)])
     return (per_key.select(*keys, F.inline(rows))
-            .where(F.col("_ord").isNotNull())
-            .select("as_of", *keys, *value_cols))
+            .where(F.col("_rec").isNotNull())
+            .select("as_of", *keys, *_unpack("_rec", value_cols)))
 
 
 def _bin_expr(visible_from, first, grid: str):
@@ -76,17 +81,14 @@ def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first,
     """
     first, last = as_date(first), as_date(last)
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
-    binned = (postings.withColumn("_bin", _bin_expr(visible_from, first, grid))
-              .where(F.col("_bin") <= F.lit(last))
-              .withColumn("_ord", posting_order()))
-    per_bin = binned.groupBy(*keys, "_bin").agg(
-        F.max("_ord").alias("_ord"),
-        *[F.max_by(c, "_ord").alias(c) for c in value_cols])
+    per_bin = (postings.withColumn("_bin", _bin_expr(visible_from, first, grid))
+               .where(F.col("_bin") <= F.lit(last))
+               .groupBy(*keys, "_bin").agg(F.max(_record(value_cols)).alias("_rec")))
     run = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     nxt = Window.partitionBy(*keys).orderBy("_bin")
-    return per_bin.select(
-        *keys, "_bin", F.lead("_bin").over(nxt).alias("_next"),
-        *[F.max_by(c, "_ord").over(run).alias(c) for c in value_cols])
+    carried = per_bin.select(*keys, "_bin", F.lead("_bin").over(nxt).alias("_next"),
+                             F.max("_rec").over(run).alias("_run"))
+    return carried.select(*keys, "_bin", "_next", *_unpack("_run", value_cols))
 
 
 def latest_on_grid(postings: DataFrame, keys: Sequence[str], visible_from, first, last,

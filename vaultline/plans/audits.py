@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.functions.text import clean_code, literal_code
+from vaultline.functions.text import clean_code, literal_code, trim_space
 from vaultline.functions.time import posting_order
 from vaultline.operators.dimensions import bounded_broadcast
 from vaultline.sources.tables import Tables, load_tables
 
 LISTED = ("VND", "USD", "EUR")
-_WS = r"^\s+|\s+$"
 
 
 def ledger_quality_summary(tables: Tables) -> DataFrame:
     """month (of loaded_at), defect, rows: monthly counts of each ledger defect."""
     led = tables.ledger.withColumn("month", F.trunc("loaded_at", "month"))
     code = clean_code("currency")
-    tidy = F.upper(F.regexp_replace(F.col("currency"), _WS, ""))
+    tidy = F.upper(trim_space("currency"))
     flags = {
         "null_time": F.col("txn_time").isNull(),
         "null_balance": F.col("balance").isNull(),
@@ -169,7 +168,7 @@ def business_type_membership(tables: Tables) -> DataFrame:
 def business_type_name_overlap(tables: Tables) -> DataFrame:
     """Ordered pairs of types whose (trimmed, lower-cased) name equals or contains another's."""
     t = bounded_broadcast(tables.business_types.where(F.col("type_name").isNotNull()).select(
-        "type_id", F.lower(F.regexp_replace("type_name", _WS, "")).alias("name")))
+        "type_id", F.lower(trim_space("type_name")).alias("name")))
     outer = t.select(F.col("type_id").alias("outer_type_id"), F.col("name").alias("outer_name"))
     inner = t.select(F.col("type_id").alias("inner_type_id"), F.col("name").alias("inner_name"))
     cond = (F.col("outer_type_id") != F.col("inner_type_id")) & (

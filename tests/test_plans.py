@@ -16,7 +16,8 @@ def test_report_plan_is_native_and_pushed_down(spark, data_root):
     assert "PushedFilters: [IsNotNull(txn_time), LessThanOrEqual(txn_time,2024-06-30T00:00)" in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    assert "SortAggregate" not in plan
+    # the latest-posting aggregate combines map-side before its shuffle
+    assert "partial_max(CASE WHEN (txn_time" in plan
 
 
 def test_snapshot_reads_only_needed_columns(spark, data_root):

@@ -4,7 +4,7 @@ A window partitioned by account puts an account with a third of all postings
 in one task. Here the sequence is cut into (key, time-bucket) pieces: each
 row's predecessor inside its piece comes from a window over that piece only,
 and the first row of a piece takes the last row of the key's previous
-non-empty piece, found by a hash aggregate per piece and a window over the
+non-empty piece, found by an aggregate per piece and a window over the
 key's (few) pieces.
 """
 

@@ -70,7 +70,7 @@ def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first,
 
     `visible_from` is a DATE column: the first grid date at which a posting
     counts. Postings are binned to the first grid date at or after it, the
-    latest is kept per (key, bin) by a hash aggregate, and a running maximum
+    latest is kept per (key, bin) by an aggregate that combines map-side, and a running maximum
     over each key's bins carries it forward. The running maximum (rather than
     "last bin wins") keeps the result right when a later bin receives postings
     older than an earlier bin's, as with knowledge-time cut-offs.

@@ -95,3 +95,12 @@ def test_segments_and_forecast_are_complete(spark, data_root):
     assert seg.where(F.col("segment").isNull()).count() == 0
     fc = analytics.demand_balance_forecast(t).collect()
     assert sorted({r.bucket for r in fc}) == ["FOREIGN", "VND"] and len(fc) == 6
+
+
+def test_flow_bridge_balances(spark, data_root):
+    from vaultline.plans import deposits
+    t = _tables(spark, data_root)
+    for r in deposits.deposit_flow_bridge(t, "2023-03-31", "2024-09-30").collect():
+        assert r.opening_vnd + r.placed_vnd - r.matured_vnd == r.closing_vnd
+        assert r.opening_deposits + r.placed_deposits - r.matured_deposits == r.closing_deposits
+        assert 0 <= r.renewed_vnd <= r.placed_vnd or r.placed_vnd < 0

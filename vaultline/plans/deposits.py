@@ -113,6 +113,60 @@ def deposit_maturity_ladder(tables: Tables, d=DEFAULT_AS_OF, limits: Sequence[in
         F.coalesce("amount_vnd", zero()).cast(AMOUNT).alias("amount_vnd"))
 
 
+# Default period of the flow bridge: the report's two dates in time order.
+DEFAULT_BRIDGE_FROM = "2023-12-31"
+DEFAULT_BRIDGE_TO = "2024-06-30"
+
+
+def deposit_flow_bridge(tables: Tables, from_day=DEFAULT_BRIDGE_FROM, to_day=DEFAULT_BRIDGE_TO,
+                        rates: Rates = STANDARD) -> DataFrame:
+    """Bridge live term and savings principal from one date to a later one.
+
+    Per product and bucket: opening (live at from_day) + placed (start in
+    (from_day, to_day]) - matured (maturity in (from_day, to_day]) = closing
+    (live at to_day), in dong and in deposits. Deposits that start and mature
+    inside the period appear in both flows. `renewed` is the part of `placed`
+    opening on the maturity date of an earlier deposit of the same customer,
+    product and currency.
+    """
+    a, b = as_date(from_day), as_date(to_day)
+    if a > b:
+        raise ValueError("from_day must not be after to_day")
+    v = _valid(tables, rates)
+    ends = (v.where(F.col("customer_id").isNotNull())
+            .select("product", "customer_id", F.col("currency").alias("_cur"),
+                    F.col("maturity_date").alias("_start")).distinct()
+            .withColumn("_renewal", F.lit(True)))
+    cond = ((v.product == ends.product) & (v.customer_id == ends.customer_id)
+            & v.currency.eqNullSafe(ends._cur) & (v.start_date == ends._start))
+    flagged = v.join(ends, cond, "left").select(v["*"], F.coalesce("_renewal", F.lit(False)).alias("renewal"))
+    lo, hi = F.lit(a), F.lit(b)
+    live_a = (F.col("start_date") <= lo) & (F.col("maturity_date") > lo)
+    live_b = (F.col("start_date") <= hi) & (F.col("maturity_date") > hi)
+    placed = (F.col("start_date") > lo) & (F.col("start_date") <= hi)
+    matured = (F.col("maturity_date") > lo) & (F.col("maturity_date") <= hi)
+    amt = F.col("amount_vnd")
+    sums = flagged.where(live_a | live_b | placed | matured).groupBy("product", "bucket").agg(
+        F.count(F.when(live_a, 1)).alias("opening_deposits"),
+        F.sum(F.when(live_a, amt)).alias("opening_vnd"),
+        F.count(F.when(placed, 1)).alias("placed_deposits"),
+        F.sum(F.when(placed, amt)).alias("placed_vnd"),
+        F.sum(F.when(placed & F.col("renewal"), amt)).alias("renewed_vnd"),
+        F.count(F.when(matured, 1)).alias("matured_deposits"),
+        F.sum(F.when(matured, amt)).alias("matured_vnd"),
+        F.count(F.when(live_b, 1)).alias("closing_deposits"),
+        F.sum(F.when(live_b, amt)).alias("closing_vnd"))
+    spark = tables.ledger.sparkSession
+    grid = spark.createDataFrame([(p, k) for p in ("term", "savings") for k in ("VND", "FOREIGN")],
+                                 "product string, bucket string")
+    counts = ["opening_deposits", "placed_deposits", "matured_deposits", "closing_deposits"]
+    money_cols = ["opening_vnd", "placed_vnd", "renewed_vnd", "matured_vnd", "closing_vnd"]
+    return grid.join(sums, ["product", "bucket"], "left").select(
+        "product", "bucket",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        *[F.coalesce(c, zero()).cast(AMOUNT).alias(c) for c in money_cols])
+
+
 def _job(fn):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(load_tables(spark, source_dir))
@@ -127,3 +181,4 @@ deposit_term_mix_job = _job(deposit_term_mix)
 deposit_rollovers_job = _job(deposit_rollovers)
 large_placements_job = _job(large_placements)
 deposit_maturity_ladder_job = _job(deposit_maturity_ladder)
+deposit_flow_bridge_job = _job(deposit_flow_bridge)

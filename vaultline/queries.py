@@ -57,6 +57,7 @@ QUERIES = {
     "deposit_rollovers": deposits.deposit_rollovers_job,
     "large_placements": deposits.large_placements_job,
     "deposit_maturity_ladder": deposits.deposit_maturity_ladder_job,
+    "deposit_flow_bridge": deposits.deposit_flow_bridge_job,
     "account_activity_monthly": series.account_activity_monthly_job,
     "month_end_balances": series.month_end_balances_job,
     "daily_balance_snapshots": series.daily_balance_snapshots_job,

@@ -46,3 +46,22 @@ def test_daily_snapshots_resume_and_rerun_one_day(spark, data_root, scratch):
     exp = daily_balance_snapshots(load_tables(spark, src), "2024-06-01", "2024-06-10").select(
         "day", "account_id", "currency", "balance").collect()
     assert_same_rows(got, exp)
+
+
+def test_loads_rerun_add_nothing_and_cover_every_id(spark, data_root, scratch):
+    from vaultline.plans.loads import write_customers, write_deposits, write_ledger
+    src = os.path.join(data_root, "odd")
+    for _ in range(2):
+        write_ledger(spark, src, scratch)
+        write_deposits(spark, src, scratch)
+        write_customers(spark, src, scratch)
+    raw = load_tables(spark, src)
+    posts = spark.read.parquet(f"{scratch}/postings")
+    rejected = spark.read.parquet(f"{scratch}/postings_quarantine")
+    ids = posts.select("txn_id").unionByName(rejected.select("txn_id"))
+    assert ids.count() == ids.distinct().count() == raw.ledger.select("txn_id").distinct().count()
+    deps = spark.read.parquet(f"{scratch}/deposits").select("product", "deposit_id")
+    bad = spark.read.parquet(f"{scratch}/deposits_quarantine").select("product", "deposit_id")
+    both = deps.unionByName(bad)
+    assert both.count() == both.distinct().count() == raw.deposits().select("product", "deposit_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/customers").count() == raw.customers.count()

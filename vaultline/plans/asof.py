@@ -213,7 +213,10 @@ def segment_totals_as_of(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDAR
 
 
 def deposits_cube(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD) -> DataFrame:
-    """Customer positions at d by type code and bucket with every subtotal (a cube)."""
+    """Customer positions at d by type code and bucket with every subtotal (a cube).
+
+    Type codes and buckets are few, so each customer feeds at most four cells.
+    """
     parts = customer_position_parts(tables, [d], rates, by_bucket=True)
     types = bounded_broadcast(tables.clean_business_types().select("business_type_code"))
     cust = (tables.clean_customers().join(types.withColumn("_known", F.lit(True)), "business_type_code", "left")
@@ -222,13 +225,19 @@ def deposits_cube(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD) -> D
     amt = (F.col("demand_vnd") + F.col("term_vnd") + F.col("savings_vnd"))
     per_cell = (parts.join(cust, "customer_id")
                 .groupBy("type_code", "bucket", "customer_id").agg(F.sum(amt).alias("amount")))
-    cube = per_cell.cube("type_code", "bucket").agg(
-        F.count_distinct(F.when(F.col("amount") != 0, F.col("customer_id"))).alias("customers"),
-        F.sum("amount").cast(AMOUNT).alias("amount_vnd"),
-        F.grouping("type_code").alias("_gt"), F.grouping("bucket").alias("_gb"))
-    return cube.select(F.when(F.col("_gt") == 1, "ALL").otherwise(F.col("type_code")).alias("type_code"),
-                       F.when(F.col("_gb") == 1, "ALL").otherwise(F.col("bucket")).alias("bucket"),
-                       "customers", "amount_vnd")
+    # Each customer's amount feeds its cell and the three subtotals above it;
+    # a cell counts the customers whose own amount in that cell is non-zero.
+    cells = F.explode(F.array(
+        F.struct(F.col("type_code").alias("t"), F.col("bucket").alias("b")),
+        F.struct(F.col("type_code").alias("t"), F.lit("ALL").alias("b")),
+        F.struct(F.lit("ALL").alias("t"), F.col("bucket").alias("b")),
+        F.struct(F.lit("ALL").alias("t"), F.lit("ALL").alias("b"))))
+    per_customer = (per_cell.select("customer_id", "amount", cells.alias("c"))
+                    .groupBy(F.col("c.t").alias("type_code"), F.col("c.b").alias("bucket"), "customer_id")
+                    .agg(F.sum("amount").alias("amount")))
+    return per_customer.groupBy("type_code", "bucket").agg(
+        F.count(F.when(F.col("amount") != 0, 1)).alias("customers"),
+        F.sum("amount").cast(AMOUNT).alias("amount_vnd"))
 
 
 def section_reconciliation(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD) -> DataFrame:

@@ -151,16 +151,18 @@ def business_type_membership(tables: Tables) -> DataFrame:
                                 clean_code("business_type_code").alias("business_type_code"))
     c = c.where(F.col("business_type_code").isNotNull())
     joined = c.join(types, "business_type_code", "left")
-    counts = joined.groupBy("type_id").agg(
+    kind_counts = [
         F.count(F.when(F.col("kind") == "CN", 1)).alias("individuals"),
         F.count(F.when(F.col("kind") == "DN", 1)).alias("organisations"),
         F.count(F.when(~F.coalesce(F.col("kind"), F.lit("")).isin("CN", "DN"), 1)).alias("unknown_kind"),
-        F.count("account_id").alias("with_account"))
+        F.count("account_id").alias("with_account")]
+    counts = joined.where(F.col("type_id").isNotNull()).groupBy("type_id").agg(*kind_counts)
     all_types = types.select("type_id", "business_type_code")
     matched = all_types.join(counts, "type_id", "left").na.fill(
         0, ["individuals", "organisations", "unknown_kind", "with_account"])
-    unmatched = counts.where(F.col("type_id").isNull()).select(
-        "type_id", F.lit(None).cast("string").alias("business_type_code"),
+    # A global aggregate always yields one row, zeros when no code is unmatched.
+    unmatched = joined.where(F.col("type_id").isNull()).agg(*kind_counts).select(
+        F.lit(None).cast("int").alias("type_id"), F.lit(None).cast("string").alias("business_type_code"),
         "individuals", "organisations", "unknown_kind", "with_account")
     return matched.unionByName(unmatched)
 

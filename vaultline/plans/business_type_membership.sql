@@ -13,4 +13,4 @@ FROM t
 UNION ALL
 SELECT NULL, NULL, count(*) FILTER (WHERE kind = 'CN'), count(*) FILTER (WHERE kind = 'DN'),
        count(*) FILTER (WHERE COALESCE(kind, '') NOT IN ('CN', 'DN')), count(account_id)
-FROM j WHERE type_id IS NULL HAVING count(*) > 0
+FROM j WHERE type_id IS NULL

@@ -23,7 +23,9 @@ parts AS (
   UNION ALL
   SELECT c.customer_id, c.type_code, CASE WHEN l.currency = 'VND' THEN 'VND' ELSE 'FOREIGN' END, l.amount_vnd
   FROM cust c JOIN live l ON l.customer_id = c.customer_id),
-cell AS (SELECT type_code, bucket, customer_id, sum(v) AS v FROM parts GROUP BY ALL)
-SELECT COALESCE(type_code, 'ALL') AS type_code, COALESCE(bucket, 'ALL') AS bucket,
-       count(DISTINCT customer_id) FILTER (WHERE v <> 0) AS customers, CAST(sum(v) AS DECIMAL(38,2)) AS amount_vnd
-FROM cell GROUP BY CUBE (type_code, bucket)
+cell AS (
+  SELECT COALESCE(type_code, 'ALL') AS type_code, COALESCE(bucket, 'ALL') AS bucket, customer_id, sum(v) AS v
+  FROM parts GROUP BY GROUPING SETS ((type_code, bucket, customer_id), (type_code, customer_id),
+                                     (bucket, customer_id), (customer_id)))
+SELECT type_code, bucket, count(*) FILTER (WHERE v <> 0) AS customers, CAST(sum(v) AS DECIMAL(38,2)) AS amount_vnd
+FROM cell GROUP BY type_code, bucket

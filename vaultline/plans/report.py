@@ -178,9 +178,12 @@ def _report_facts(tables: Tables, dates: Sequence, rates: Rates) -> DataFrame:
         "as_of", F.lit("demand").alias("product"), "bucket", F.col("demand_vnd").alias("amount"),
         "customer_kind", "type_id",
         (F.col("customer_id").isNull() | (F.col("customer_id") == F.col("_first"))).alias("in_products"))
-    live = live_deposits_at(tables, dates, rates)
+    # Deposits are summed per owner before meeting the customer table, so a
+    # customer with a large share of all deposits arrives as a few rows.
+    live = (live_deposits_at(tables, dates, rates)
+            .groupBy("as_of", "product", "bucket", "customer_id").agg(F.sum("amount_vnd").alias("amount")))
     deposit_rows = live.join(cust.drop("account_id"), "customer_id", "left").select(
-        "as_of", "product", "bucket", F.col("amount_vnd").alias("amount"), "customer_kind", "type_id",
+        "as_of", "product", "bucket", "amount", "customer_kind", "type_id",
         F.lit(True).alias("in_products"))
     return demand_rows.unionByName(deposit_rows)
 

@@ -251,7 +251,19 @@ def deposit_report(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOS
         .orderBy("line_no"))
 
 
+def deposit_shares(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,
+                   rates: Rates = STANDARD) -> DataFrame:
+    """Each report line's share of its section at both dates (headings and IV at 100)."""
+    return deposit_report(tables, opening, closing, rates).select(
+        "line_no", "section", "item", "opening_pct", "closing_pct")
+
+
 # ------------------------------------------------- entry points (spark, dir)
+def deposit_shares_job(spark: SparkSession, source_dir: str, opening=DEFAULT_OPENING,
+                       closing=DEFAULT_CLOSING) -> DataFrame:
+    return deposit_shares(load_tables(spark, source_dir), opening, closing)
+
+
 def deposit_report_job(spark: SparkSession, source_dir: str, opening=DEFAULT_OPENING,
                        closing=DEFAULT_CLOSING) -> DataFrame:
     return deposit_report(load_tables(spark, source_dir), opening, closing)

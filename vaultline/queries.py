@@ -14,6 +14,10 @@ QUERIES = {
     "term_by_currency": report.term_by_currency_job,
     "deposits_by_business_type": report.deposits_by_business_type_job,
     "individual_deposits": report.individual_deposits_job,
+    "deposit_shares": report.deposit_shares_job,
+    "deposit_shares_as_written": as_written.deposit_shares_as_written_job,
+    "latest_per_account_currency": asof.balance_as_of_by_currency_job,
+    "latest_per_account": asof.balance_as_of_job,
     "deposit_report_as_written": as_written.deposit_report_as_written_job,
     "demand_by_currency_as_written": as_written.demand_by_currency_as_written_job,
     "term_by_currency_as_written": as_written.term_by_currency_as_written_job,

@@ -1,5 +1,4 @@
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -31,6 +30,5 @@ def sf_small(data_root):
 
 @pytest.fixture()
 def scratch():
-    d = tempfile.mkdtemp(prefix="vaultline-scratch-")
-    yield d
-    shutil.rmtree(d, ignore_errors=True)
+    """A new temporary folder for each test."""
+    return tempfile.mkdtemp(prefix="vaultline-scratch-")

@@ -8,10 +8,13 @@ their cost grows with postings, not with lines x days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
+from vaultline.functions.text import clean_kind
 from vaultline.functions.time import as_date, month_ends, posting_order
 from vaultline.operators.positions import customer_position_parts
 from vaultline.operators.snapshot import carried_bins, latest_on_grid, visible_at_cutoff, visible_end_of_day
@@ -104,7 +107,6 @@ def daily_demand_totals(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=DEFAUL
 def demand_totals_rolling(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=DEFAULT_TO_DAY,
                           window_days: int = 30) -> DataFrame:
     """Trailing mean, min and max of daily demand totals over `window_days` days."""
-    import datetime as dt
     start = as_date(from_day) - dt.timedelta(days=window_days - 1)
     t = grid_totals(tables.postings(), visible_end_of_day(), start, to_day, "day")
     w = Window.partitionBy("bucket").orderBy("as_of").rowsBetween(-(window_days - 1), 0)
@@ -137,7 +139,6 @@ def demand_net_change_by_month(tables: Tables, first_month=DEFAULT_FIRST_MONTH,
     """Month-end demand totals per bucket and their change from the previous month end."""
     ends = month_ends(first_month, last_month)
     prev = as_date(ends[0]).replace(day=1)
-    import datetime as dt
     prev_end = prev - dt.timedelta(days=1)
     t = grid_totals(tables.postings(), visible_at_cutoff(), prev_end, ends[-1], "month_end")
     w = Window.partitionBy("bucket").orderBy("as_of")
@@ -198,6 +199,33 @@ def customer_month_end_positions(tables: Tables, first_month=DEFAULT_FROM_DAY, l
                     "total_vnd"))
 
 
+def customer_attrition(tables: Tables, first_month=DEFAULT_FROM_DAY, last_month=DEFAULT_LAST_MONTH,
+                       rates: Rates = STANDARD) -> DataFrame:
+    """Customers who held a positive position at one month end and nothing at the next.
+
+    "Nothing" means a zero total and no live deposit. One row per (month_end,
+    customer) of leaving, with the customer's kind, the previous month end's
+    total and the products that were non-zero then. The month end before
+    first_month is the base of the first comparison.
+    """
+    ends = month_ends(first_month, last_month)
+    prev_end = ends[0].replace(day=1) - dt.timedelta(days=1)
+    parts = customer_position_parts(tables, [prev_end] + ends, rates)
+    total = (F.col("demand_vnd") + F.col("term_vnd") + F.col("savings_vnd")).cast(AMOUNT)
+    before = (parts.where((total > 0) & (F.col("as_of") < F.lit(ends[-1])))
+              .select("customer_id", F.last_day(F.add_months("as_of", 1)).alias("month_end"),
+                      total.alias("previous_total_vnd"),
+                      F.filter(F.array(*[F.when(F.col(f"{p}_vnd") != 0, F.lit(p))
+                                         for p in ("demand", "term", "savings")]),
+                               lambda x: x.isNotNull()).alias("products_left")))
+    still = (parts.where((total != 0) | (F.col("live_deposits") > 0))
+             .select("customer_id", F.col("as_of").alias("month_end")))
+    kinds = tables.customers.select("customer_id", clean_kind("customer_kind").alias("customer_kind"))
+    return (before.join(still, ["customer_id", "month_end"], "left_anti")
+            .join(kinds, "customer_id")
+            .select("month_end", "customer_id", "customer_kind", "previous_total_vnd", "products_left"))
+
+
 def month_end_report_series(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_month=DEFAULT_LAST_MONTH,
                             rates: Rates = STANDARD) -> DataFrame:
     """The corrected report's lines (amount and share) at every month end of a range."""
@@ -225,3 +253,4 @@ average_daily_balance_job = _job(average_daily_balance)
 daily_live_deposit_totals_job = _job(daily_live_deposit_totals)
 customer_month_end_positions_job = _job(customer_month_end_positions)
 month_end_report_series_job = _job(month_end_report_series)
+customer_attrition_job = _job(customer_attrition)

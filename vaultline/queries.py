@@ -73,6 +73,7 @@ QUERIES = {
     "daily_live_deposit_totals": series.daily_live_deposit_totals_job,
     "customer_month_end_positions": series.customer_month_end_positions_job,
     "month_end_report_series": series.month_end_report_series_job,
+    "customer_attrition": series.customer_attrition_job,
     "balance_quantiles_approx": analytics.balance_quantiles_approx_job,
     "deposit_amount_percentiles_approx": analytics.deposit_amount_percentiles_approx_job,
     "active_accounts_approx": analytics.active_accounts_approx_job,

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from vaultline.functions.time import posting_order
 from vaultline.operators.sequence import with_predecessor
 from vaultline.operators.snapshot import latest_as_of, latest_on_grid, visible_at_cutoff, visible_end_of_day
 from vaultline.plans import report
@@ -99,7 +98,7 @@ def test_predecessor_matches_window_with_hot_key(spark):
         rows.append((n, a, "USD", "2024-01-02 10:00:00", "1.00"))
     t = make_tables(spark, rows)
     p = t.postings()
-    got = with_predecessor(p, ["account_id", "currency"], posting_order(),
+    got = with_predecessor(p, ["account_id", "currency"], ["txn_time", "txn_id"],
                            F.date_trunc("hour", F.col("txn_time")), ["balance", "txn_id"])
     mine = {r.txn_id: (r.has_prev, r.prev_txn_id, r.prev_balance) for r in got.collect()}
     from pyspark.sql import Window

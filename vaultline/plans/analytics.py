@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
-from vaultline.functions.time import as_date, month_ends, posting_order
+from vaultline.functions.time import as_date, month_ends
 from vaultline.operators.positions import demand_by_account, live_deposits_at
 from vaultline.operators.sequence import with_predecessor
 from vaultline.operators.snapshot import latest_as_of
@@ -124,7 +124,7 @@ def report_at_custom_rates(tables: Tables, opening=DEFAULT_OPENING, closing=DEFA
 def balance_jumps(tables: Tables, k: int = 1000) -> DataFrame:
     """The k largest balance changes (in dong) between consecutive postings of a line."""
     p = clean_ledger_rows(tables.ledger).distinct()
-    seq = with_predecessor(p, ["account_id", "currency"], posting_order(),
+    seq = with_predecessor(p, ["account_id", "currency"], ["txn_time", "txn_id"],
                            F.date_trunc("hour", F.col("txn_time")), ["balance"])
     jumps = (seq.where(F.col("has_prev") & F.col("balance").isNotNull() & F.col("prev_balance").isNotNull())
              .withColumn("change", (F.col("balance") - F.col("prev_balance")).cast("decimal(19,2)"))

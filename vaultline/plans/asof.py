@@ -18,8 +18,10 @@ from vaultline.operators.dimensions import bounded_broadcast
 from vaultline.operators.positions import customer_position_parts, demand_by_account, live_deposits_at
 from vaultline.operators.snapshot import latest_as_of
 from vaultline.plans.loads import clean_ledger_rows
-from vaultline.plans.report import (DEFAULT_CLOSING, DEFAULT_OPENING, business_type_amounts, demand_by_bucket,
-                                    individual_amounts, term_by_bucket)
+from vaultline.plans.report import (DEFAULT_CLOSING, DEFAULT_OPENING, HEADING_DEMAND, HEADING_ORGANISATIONS,
+                                    HEADING_TERM, INDIVIDUALS, report_lines)
+
+HEADING_ITEMS = (HEADING_DEMAND, HEADING_TERM, HEADING_ORGANISATIONS, INDIVIDUALS)
 from vaultline.sources.tables import Tables, load_tables
 
 # Default as-of date of the single-date views: the report's default opening date.
@@ -243,11 +245,9 @@ def deposits_cube(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD) -> D
 def section_reconciliation(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STANDARD) -> DataFrame:
     """Product totals (I + II) against customer totals (III + IV) at d, with the unowned part."""
     ds = [as_date(d)]
+    lines = report_lines(tables, ds, rates).where(F.col("item").isin(*HEADING_ITEMS))
     parts = [
-        demand_by_bucket(tables, ds, rates).select(F.lit("p").alias("part"), "amount"),
-        term_by_bucket(tables, ds, rates).select(F.lit("p").alias("part"), "amount"),
-        business_type_amounts(tables, ds, rates).select(F.lit("c").alias("part"), "amount"),
-        individual_amounts(tables, ds, rates).select(F.lit("c").alias("part"), "amount"),
+        lines.select(F.when(F.col("section").isin("I", "II"), "p").otherwise("c").alias("part"), "amount"),
         unowned_positions_as_of(tables, d, rates).select(F.lit("u").alias("part"),
                                                          F.col("amount_vnd").alias("amount")),
     ]

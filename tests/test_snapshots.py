@@ -106,3 +106,14 @@ def test_predecessor_matches_window_with_hot_key(spark):
     ref = p.select("txn_id", F.lag("txn_id").over(w).alias("p"), F.lag("balance").over(w).alias("b"))
     expected = {r.txn_id: (r.p is not None, r.p, r.b) for r in ref.collect()}
     assert mine == expected
+
+
+def test_any_date_list_matches_point_snapshots(spark):
+    from vaultline.operators.positions import balances_at
+    t = make_tables(spark, LEDGER)
+    dates = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 5),
+             dt.date(2024, 1, 9), dt.date(2024, 3, 1)]
+    got = balances_at(t.postings(), dates).collect()
+    for d in dates:
+        mine = {(r.account_id, r.currency): (r.txn_id, r.balance) for r in got if r.as_of == d}
+        assert mine == _brute_latest(LEDGER, d), d

@@ -31,14 +31,18 @@ def balances_at(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("ac
                 carry: Sequence[str] = ()) -> DataFrame:
     """Latest posting per key at each date (cut-off d 00:00:00).
 
-    A few dates use one conditional aggregate; a run of month ends uses the
-    binned month-end grid, whose cost does not grow with the number of dates.
+    A few dates use one conditional aggregate; longer lists (a run of month
+    ends, or any dates) bin postings to the first listed date they count at,
+    so the cost does not grow with the number of dates.
     """
     ds = sorted({as_date(d) for d in dates})
-    if len(ds) > 4 and _is_month_end_run(ds):
+    if len(ds) <= 4:
+        return latest_as_of(postings, ds, keys, carry=carry)
+    if _is_month_end_run(ds):
         return latest_on_grid(postings, keys, visible_at_cutoff(), ds[0], ds[-1],
                               grid="month_end", carry=carry)
-    return latest_as_of(postings, ds, keys, carry=carry)
+    return latest_on_grid(postings, keys, visible_at_cutoff(), ds[0], ds[-1], grid="dates",
+                          carry=carry, dates=ds)
 
 
 def demand_by_account(tables: Tables, dates: Sequence, rates: Rates = STANDARD,

@@ -55,17 +55,20 @@ def latest_as_of(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("a
             .select("as_of", *keys, *_unpack("_rec", value_cols)))
 
 
-def _bin_expr(visible_from, first, grid: str):
+def _bin_expr(visible_from, first, grid: str, dates: Sequence | None = None):
     vis = visible_from if not isinstance(visible_from, str) else F.col(visible_from)
     if grid == "day":
         return F.greatest(vis, F.lit(first))
     if grid == "month_end":
         return F.last_day(F.greatest(vis, F.lit(first)))
+    if grid == "dates":
+        listed = F.array(*[F.lit(d) for d in dates])
+        return F.element_at(F.filter(listed, lambda d: d >= vis), 1)
     raise ValueError(f"unknown grid {grid!r}")
 
 
 def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first, last,
-                 grid: str = "day", carry: Sequence[str] = ()) -> DataFrame:
+                 grid: str = "day", carry: Sequence[str] = (), dates: Sequence | None = None) -> DataFrame:
     """Per key and grid bin: the latest posting visible at that bin, carried forward.
 
     `visible_from` is a DATE column: the first grid date at which a posting
@@ -73,7 +76,8 @@ def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first,
     latest is kept per (key, bin) by an aggregate that combines map-side, and a running maximum
     over each key's bins carries it forward. The running maximum (rather than
     "last bin wins") keeps the result right when a later bin receives postings
-    older than an earlier bin's, as with knowledge-time cut-offs.
+    older than an earlier bin's, as with knowledge-time cut-offs. With
+    grid="dates" the grid is the sorted list `dates` (any spacing).
 
     Returns `*keys, _bin, _next, txn_id, txn_time, balance, *carry`, where
     `_next` is the key's next bin (NULL for the last). The value holds on
@@ -81,7 +85,7 @@ def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first,
     """
     first, last = as_date(first), as_date(last)
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
-    per_bin = (postings.withColumn("_bin", _bin_expr(visible_from, first, grid))
+    per_bin = (postings.withColumn("_bin", _bin_expr(visible_from, first, grid, dates))
                .where(F.col("_bin") <= F.lit(last))
                .groupBy(*keys, "_bin").agg(F.max(_record(value_cols)).alias("_rec")))
     run = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -92,7 +96,7 @@ def carried_bins(postings: DataFrame, keys: Sequence[str], visible_from, first,
 
 
 def latest_on_grid(postings: DataFrame, keys: Sequence[str], visible_from, first, last,
-                   grid: str = "day", carry: Sequence[str] = ()) -> DataFrame:
+                   grid: str = "day", carry: Sequence[str] = (), dates: Sequence | None = None) -> DataFrame:
     """Latest posting per key on every date of a day or month-end grid.
 
     Returns `as_of, *keys, txn_id, txn_time, balance, *carry` for every grid
@@ -101,8 +105,12 @@ def latest_on_grid(postings: DataFrame, keys: Sequence[str], visible_from, first
     """
     last = as_date(last)
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
-    carried = carried_bins(postings, keys, visible_from, first, last, grid, carry)
-    if grid == "day":
+    carried = carried_bins(postings, keys, visible_from, first, last, grid, carry, dates)
+    if grid == "dates":
+        listed = F.array(*[F.lit(d) for d in dates])
+        nxt = F.coalesce(F.col("_next"), F.date_add(F.lit(last), 1))
+        span = F.filter(listed, lambda d: (d >= F.col("_bin")) & (d < nxt))
+    elif grid == "day":
         span = F.sequence(F.col("_bin"), F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)))
     else:
         start = F.trunc(F.col("_bin"), "month")

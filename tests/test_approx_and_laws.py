@@ -104,3 +104,13 @@ def test_flow_bridge_balances(spark, data_root):
         assert r.opening_vnd + r.placed_vnd - r.matured_vnd == r.closing_vnd
         assert r.opening_deposits + r.placed_deposits - r.matured_deposits == r.closing_deposits
         assert 0 <= r.renewed_vnd <= r.placed_vnd or r.placed_vnd < 0
+
+
+def test_sensitivity_grid_equals_one_report_per_scenario(spark, data_root):
+    from vaultline.plans import analytics
+    t = _tables(spark, data_root)
+    grid = analytics.rate_sensitivity_grid(t).collect()
+    for name, (table, fallback) in analytics.SENSITIVITY_SCENARIOS.items():
+        mine = [tuple(r)[1:] for r in grid if r.scenario == name]
+        single = [tuple(r) for r in analytics.report_at_custom_rates(t, rates=table, fallback=fallback).collect()]
+        assert mine == single, name

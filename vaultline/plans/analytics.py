@@ -19,7 +19,7 @@ from vaultline.operators.sequence import with_predecessor
 from vaultline.operators.snapshot import latest_as_of
 from vaultline.plans.asof import DEFAULT_AS_OF, customer_positions_as_of
 from vaultline.plans.loads import clean_ledger_rows, deposits_load
-from vaultline.plans.report import DEFAULT_CLOSING, DEFAULT_OPENING, deposit_report
+from vaultline.plans.report import DEFAULT_CLOSING, DEFAULT_OPENING, deposit_report, report_lines
 from vaultline.plans.series import grid_totals
 from vaultline.operators.snapshot import visible_at_cutoff
 from vaultline.sources.tables import Tables, load_tables
@@ -31,6 +31,13 @@ PERCENTILE_ACCURACY = 10000
 # Example sensitivity scenario for the custom-rate report (dong per unit).
 SCENARIO_RATES = {"VND": 1, "USD": "25432.50", "EUR": "27645.25", "JPY": "167.35", "GBP": "32100", "CNY": "3510.80"}
 SCENARIO_FALLBACK = 20000
+# Scenarios of the sensitivity grid: the report's standard rates, the
+# scenario table above, and dong 10% weaker against USD and EUR.
+SENSITIVITY_SCENARIOS = {
+    "standard": ({"VND": 1, "USD": 25000, "EUR": 33000}, 20000),
+    "scenario": (SCENARIO_RATES, SCENARIO_FALLBACK),
+    "usd_eur_up_10pct": ({"VND": 1, "USD": 27500, "EUR": 36300}, 20000),
+}
 
 
 def _quantile_rows(grouped_keys, values_col: str, qs: Sequence[float], df: DataFrame) -> DataFrame:
@@ -121,6 +128,25 @@ def report_at_custom_rates(tables: Tables, opening=DEFAULT_OPENING, closing=DEFA
     return deposit_report(tables, opening, closing, Rates(table=table, fallback=fb))
 
 
+def rate_sensitivity_grid(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,
+                          scenarios: Mapping | None = None) -> DataFrame:
+    """The corrected two-date report under several rate scenarios at once.
+
+    `scenarios` maps a name to (rate table, fallback rate). The sources are
+    read once; every balance and deposit is converted per scenario inside the
+    same plan, so adding a scenario adds rows, not scans.
+    """
+    o, c = as_date(opening), as_date(closing)
+    chosen = SENSITIVITY_SCENARIOS if scenarios is None else scenarios
+    named = [(n, Rates(table=dict(t), fallback=f)) for n, (t, f) in chosen.items()]
+    lines = report_lines(tables, [o, c], scenarios=named)
+    at = lambda col, d: F.max(F.when(F.col("as_of") == F.lit(d), F.col(col)))
+    return (lines.groupBy("scenario", "line_no", "section", "item").agg(
+        at("amount", o).alias("opening_amount"), at("pct", o).alias("opening_pct"),
+        at("amount", c).alias("closing_amount"), at("pct", c).alias("closing_pct"))
+        .orderBy("scenario", "line_no"))
+
+
 def balance_jumps(tables: Tables, k: int = 1000) -> DataFrame:
     """The k largest balance changes (in dong) between consecutive postings of a line."""
     p = clean_ledger_rows(tables.ledger).distinct()
@@ -209,5 +235,6 @@ related_customer_groups_job = _job(related_customer_groups)
 group_positions_job = _job(group_positions)
 report_at_custom_rates_job = _job(report_at_custom_rates)
 balance_jumps_job = _job(balance_jumps)
+rate_sensitivity_grid_job = _job(rate_sensitivity_grid)
 demand_balance_forecast_job = _job(demand_balance_forecast)
 customer_segments_job = _job(customer_segments)

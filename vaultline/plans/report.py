@@ -21,11 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.money import (AMOUNT, DOMESTIC, FOREIGN, STANDARD, Rates, money, percent_of,
+from vaultline.functions.money import (AMOUNT, DOMESTIC, FOREIGN, STANDARD, Rates, bucket, money, percent_of,
                                        zero)
 from vaultline.functions.time import as_date
 from vaultline.operators.dimensions import bounded_broadcast
-from vaultline.operators.positions import customer_position_parts, demand_by_account, live_deposits_at
+from vaultline.operators.positions import balances_at, customer_position_parts, demand_by_account, live_deposits_at
 from vaultline.sources.tables import Tables, load_tables
 
 # Report defaults: the dates of the source report's sample call, opening
@@ -160,35 +160,52 @@ def individual_deposits(tables: Tables, opening, closing, rates: Rates = STANDAR
 
 
 # ------------------------------------------------------------------ report
-def _report_facts(tables: Tables, dates: Sequence, rates: Rates) -> DataFrame:
-    """One row per (date, account line holder) and per (date, live deposit), with owner attributes.
+def _in_scenarios(scenarios: Sequence, amount: str, currency: str = "currency") -> F.Column:
+    """The amount converted at the rates of the row's scenario."""
+    expr = None
+    for name, rates in scenarios:
+        v = rates.to_base(F.col(amount), F.col(currency))
+        expr = F.when(F.col("scenario") == name, v) if expr is None else expr.when(F.col("scenario") == name, v)
+    return expr
+
+
+def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence) -> DataFrame:
+    """One row per (scenario, date, account holder) and per (scenario, date, deposit owner).
 
     Demand rows carry `in_products`: true for exactly one row per account (its
     first holder, or the only row of an unowned account), so section I counts
-    each account once while sections III and IV count it per holder.
+    each account once while sections III and IV count it per holder. Amounts
+    are converted at each scenario's rates; the sources are read once however
+    many scenarios there are.
     """
+    names = F.explode(F.array(*[F.lit(n) for n, _ in scenarios])).alias("scenario")
     types = bounded_broadcast(tables.clean_business_types().select("type_id", "business_type_code"))
     cust = (tables.clean_customers().join(types, "business_type_code", "left")
             .select("customer_id", "account_id", "customer_kind", "type_id"))
     first = (cust.where(F.col("account_id").isNotNull()).groupBy("account_id")
              .agg(F.min("customer_id").alias("_first")))
     holders = cust.where(F.col("account_id").isNotNull()).join(first, "account_id")
-    demand = demand_by_account(tables, dates, rates, by_bucket=True)
+    lines = balances_at(tables.postings(), dates).select("as_of", "account_id", "currency", "balance", names)
+    demand = (lines.withColumn("bucket", bucket(F.col("currency")))
+              .groupBy("scenario", "as_of", "account_id", "bucket")
+              .agg(F.sum(_in_scenarios(scenarios, "balance")).alias("amount")))
     demand_rows = demand.join(holders, "account_id", "left").select(
-        "as_of", F.lit("demand").alias("product"), "bucket", F.col("demand_vnd").alias("amount"),
-        "customer_kind", "type_id",
+        "scenario", "as_of", F.lit("demand").alias("product"), "bucket", "amount", "customer_kind", "type_id",
         (F.col("customer_id").isNull() | (F.col("customer_id") == F.col("_first"))).alias("in_products"))
     # Deposits are summed per owner before meeting the customer table, so a
     # customer with a large share of all deposits arrives as a few rows.
-    live = (live_deposits_at(tables, dates, rates)
-            .groupBy("as_of", "product", "bucket", "customer_id").agg(F.sum("amount_vnd").alias("amount")))
+    live = (live_deposits_at(tables, dates).select("as_of", "product", "bucket", "customer_id", "currency",
+                                                   "amount", names)
+            .groupBy("scenario", "as_of", "product", "bucket", "customer_id")
+            .agg(F.sum(_in_scenarios(scenarios, "amount")).alias("amount")))
     deposit_rows = live.join(cust.drop("account_id"), "customer_id", "left").select(
-        "as_of", "product", "bucket", "amount", "customer_kind", "type_id",
+        "scenario", "as_of", "product", "bucket", "amount", "customer_kind", "type_id",
         F.lit(True).alias("in_products"))
     return demand_rows.unionByName(deposit_rows)
 
 
-def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> DataFrame:
+def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
+                 scenarios: Sequence | None = None) -> DataFrame:
     """as_of, line_no, section, item, amount, pct for every report line and date.
 
     Headings I-III hold the sum of their details; a detail's share is its
@@ -196,9 +213,13 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> Da
 
     One pass: every fact row is exploded into the lines it feeds (its detail
     line and its section heading) and a single aggregation sums them all, so
-    no upstream plan is evaluated twice.
+    no upstream plan is evaluated twice. With `scenarios` (a list of
+    (name, Rates)), every line is produced per scenario and a `scenario`
+    column leads the output.
     """
-    facts = _report_facts(tables, dates, rates)
+    named = scenarios is not None
+    scenarios = list(scenarios) if named else [("", rates)]
+    facts = _report_facts(tables, dates, scenarios)
     sub_bucket = F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2)
     is_demand = F.col("product") == "demand"
     typed = F.col("type_id").isNotNull() & (is_demand | (F.col("product") == "term"))
@@ -213,8 +234,9 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> Da
         F.when(typed, line("III", False, F.col("type_id"))),
         F.when(typed, line("III", True, F.lit(0))),
         F.when(individual, line("IV", True, F.lit(0))))
-    sums = (facts.select("as_of", "amount", F.explode(F.filter(feeds, lambda x: x.isNotNull())).alias("l"))
-            .groupBy("as_of", "l.section", "l.heading", "l.sub").agg(F.sum("amount").alias("amount")))
+    sums = (facts.select("scenario", "as_of", "amount",
+                         F.explode(F.filter(feeds, lambda x: x.isNotNull())).alias("l"))
+            .groupBy("scenario", "as_of", "l.section", "l.heading", "l.sub").agg(F.sum("amount").alias("amount")))
     fixed = [("I", True, 0, HEADING_DEMAND), ("I", False, 1, DEMAND_VND), ("I", False, 2, DEMAND_FOREIGN),
              ("II", True, 0, HEADING_TERM), ("II", False, 1, TERM_VND), ("II", False, 2, TERM_FOREIGN),
              ("III", True, 0, HEADING_ORGANISATIONS), ("IV", True, 0, INDIVIDUALS)]
@@ -223,19 +245,21 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD) -> Da
         tables.business_types.select(F.lit("III").alias("section"), F.lit(False).alias("heading"),
                                      F.col("type_id").alias("sub"), type_label().alias("item")))
     ds = sorted({as_date(d) for d in dates})
-    grid = grid.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ds])))
-    lines = (grid.join(sums, ["as_of", "section", "heading", "sub"], "left")
+    grid = (grid.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ds])))
+            .withColumn("scenario", F.explode(F.array(*[F.lit(n) for n, _ in scenarios]))))
+    lines = (grid.join(sums, ["scenario", "as_of", "section", "heading", "sub"], "left")
              .withColumn("amount", F.coalesce("amount", zero()).cast(AMOUNT)))
     sec = F.create_map(*[x for k, v in SECTION_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    by_date = Window.partitionBy("as_of").orderBy(sec[F.col("section")], F.col("heading").desc(), "sub")
-    total = F.max(F.when(F.col("heading"), F.col("amount"))).over(Window.partitionBy("as_of", "section"))
-    return lines.select(
-        "as_of",
+    by_date = Window.partitionBy("scenario", "as_of").orderBy(sec[F.col("section")], F.col("heading").desc(), "sub")
+    total = F.max(F.when(F.col("heading"), F.col("amount"))).over(Window.partitionBy("scenario", "as_of", "section"))
+    out = lines.select(
+        "scenario", "as_of",
         F.row_number().over(by_date).cast("int").alias("line_no"),
         "section", "item",
         money(F.col("amount")).alias("amount"),
         F.when(F.col("heading"), F.lit(100).cast("decimal(18,2)"))
         .otherwise(percent_of(F.col("amount"), total)).alias("pct"))
+    return out if named else out.drop("scenario")
 
 
 def deposit_report(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,

@@ -81,6 +81,7 @@ QUERIES = {
     "related_customer_groups": analytics.related_customer_groups_job,
     "group_positions": analytics.group_positions_job,
     "report_at_custom_rates": analytics.report_at_custom_rates_job,
+    "rate_sensitivity_grid": analytics.rate_sensitivity_grid_job,
     "balance_jumps": analytics.balance_jumps_job,
     "demand_balance_forecast": analytics.demand_balance_forecast_job,
     "customer_segments": analytics.customer_segments_job,

@@ -162,6 +162,8 @@ def individual_deposits(tables: Tables, opening, closing, rates: Rates = STANDAR
 # ------------------------------------------------------------------ report
 def _in_scenarios(scenarios: Sequence, amount: str, currency: str = "currency") -> F.Column:
     """The amount converted at the rates of the row's scenario."""
+    if len(scenarios) == 1:
+        return scenarios[0][1].to_base(F.col(amount), F.col(currency))
     expr = None
     for name, rates in scenarios:
         v = rates.to_base(F.col(amount), F.col(currency))
@@ -178,7 +180,8 @@ def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence) -> DataF
     are converted at each scenario's rates; the sources are read once however
     many scenarios there are.
     """
-    names = F.explode(F.array(*[F.lit(n) for n, _ in scenarios])).alias("scenario")
+    names = (F.lit(scenarios[0][0]) if len(scenarios) == 1
+             else F.explode(F.array(*[F.lit(n) for n, _ in scenarios]))).alias("scenario")
     types = bounded_broadcast(tables.clean_business_types().select("type_id", "business_type_code"))
     cust = (tables.clean_customers().join(types, "business_type_code", "left")
             .select("customer_id", "account_id", "customer_kind", "type_id"))
@@ -246,7 +249,8 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
                                      F.col("type_id").alias("sub"), type_label().alias("item")))
     ds = sorted({as_date(d) for d in dates})
     grid = (grid.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in ds])))
-            .withColumn("scenario", F.explode(F.array(*[F.lit(n) for n, _ in scenarios]))))
+            .withColumn("scenario", F.lit(scenarios[0][0]) if len(scenarios) == 1
+                        else F.explode(F.array(*[F.lit(n) for n, _ in scenarios]))))
     lines = (grid.join(sums, ["scenario", "as_of", "section", "heading", "sub"], "left")
              .withColumn("amount", F.coalesce("amount", zero()).cast(AMOUNT)))
     sec = F.create_map(*[x for k, v in SECTION_ORDER.items() for x in (F.lit(k), F.lit(v))])

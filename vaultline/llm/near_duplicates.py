@@ -9,13 +9,15 @@ independent trees reach the wanted recall: two sets of similarity 0.8 miss one
 another in all of them less than once in 10,000 pairs, closer ones more rarely.
 
 Large groups of copies stay cheap. Equal sets count once. Two first trees deal
-large nodes out in random parts, which already connects most of a group; later
-trees leave out every node whose documents are all connected.
+large nodes out in random parts, which already connects most of a group. Later
+trees leave out every node whose documents are all connected, and where one
+component fills a node but for a few documents, only these meet the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ TOKENS = 64
 LEAF = 256
 FIRST_TREES, TREES = 2, 10
 BRANCHES = 2
-DEEPEST = 16
+DEEPEST = 8
 #: Share of equal minwise tokens from which full sets are compared; at a similarity of 0.8, one pair in 10 million has less.
 MAYBE = 0.5
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -146,9 +148,14 @@ def _by_node(rows: DataFrame) -> DataFrame:
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """members (node, rep, comp) of nodes that still hold more than one component, with the node's size."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("comp").alias("low"), F.max("comp").alias("high"))
-    return members.join(sizes.where("low < high").select("node", "size"), "node")
+    """members (node, rep, comp) of nodes that still hold more than one component.
+
+    Adds the node's size, its largest component (major) and how many documents are outside it (minor).
+    """
+    sizes = (members.groupBy("node", "comp").agg(F.count("*").alias("n")).groupBy("node")
+             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "comp")).alias("top")))
+    return members.join(sizes.where("top.n < size").select(
+        "node", "size", F.col("top.comp").alias("major"), (F.col("size") - F.col("top.n")).alias("minor")), "node")
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
@@ -157,37 +164,44 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.when(F.col("size") > LEAF, F.xxhash64("node", F.pmod(F.xxhash64("rep", "node"), parts))).otherwise(F.col("node")))
 
 
+def _around_major(rows: DataFrame) -> DataFrame:
+    """Deal the largest component out in parts and copy the node's few other documents into each part."""
+    parts = F.ceil((F.col("size") - F.col("minor")) / LEAF)
+    mine = F.array(F.pmod(F.xxhash64("rep"), parts))
+    every = F.sequence(F.lit(0).cast("long"), parts - 1)
+    return (rows.withColumn("part", F.explode(F.when(F.col("comp") == F.col("major"), mine).otherwise(every)))
+            .withColumn("node", F.xxhash64("node", "part")))
+
+
 def _in_pairs_of_parts(rows: DataFrame) -> DataFrame:
-    """Copy each document of a node above LEAF into a node for each pair of parts: whole, though slow."""
+    """Copy each document into a node for each pair of parts: whole, though slow."""
     parts = F.ceil(F.col("size") * 2 / LEAF)
-    mine = F.pmod(F.xxhash64("rep"), parts)
-    return (rows.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-            .withColumn("node", F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other"))).drop("mine", "other"))
+    return (rows.withColumn("mine", F.pmod(F.xxhash64("rep"), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+            .withColumn("node", F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other"))))
 
 
 def _leaves(members: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
-    """Branch every node above LEAF until its parts are small; rows (node, rep, comp, tokens)."""
-    spark, parts = members.sparkSession, []
+    """Branch the nodes until each is small or nearly all one component; rows (node, rep, comp, tokens)."""
+    spark, columns, parts = members.sparkSession, ["node", "rep", "comp", "tokens"], []
     rows = _open_nodes(members).join(sketches, "rep")
-    columns = ["node", "rep", "comp", "tokens"]
     for depth in range(DEEPEST + 1):
         path = f"{folder}/depth-{depth}"
-        rows.select(*columns, "size").write.parquet(path)
-        level = spark.read.schema(rows.select(*columns, "size").schema).parquet(path)
-        parts.append(level.where(F.col("size") <= LEAF).select(columns))
-        large = level.where(F.col("size") > LEAF)
+        rows.write.parquet(path)
+        level = spark.read.schema(rows.schema).parquet(path)
+        small, few = F.col("size") <= LEAF, F.col("minor") <= LEAF
+        parts += [level.where(small).select(columns), _around_major(level.where(~small & few)).select(columns)]
+        large = level.where(~small & ~few)
         if large.isEmpty():
             break
         if depth == DEEPEST:
             parts.append(_in_pairs_of_parts(large).select(columns))
             break
-        chosen = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)) for i in range(BRANCHES)]))
+        first, step = (F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS // BRANCHES)) for i in range(2))
+        chosen = F.explode(F.array(*[F.pmod(first * BRANCHES + step * BRANCHES * i + i, F.lit(TOKENS)) for i in range(BRANCHES)]))
         child = F.xxhash64("node", "place", F.element_at("tokens", (F.col("place") + 1).cast("int")))
-        rows = _open_nodes(large.drop("size").withColumn("place", chosen).withColumn("node", child).drop("place"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+        rows = _open_nodes(large.select(*columns, chosen.alias("place")).withColumn("node", child).select(columns))
+    return reduce(DataFrame.union, parts)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -23,7 +23,7 @@ from vaultline.llm.words import mix, slices, text_bytes, words
 BITS = 18
 #: Rated documents that the model learns from, at most; they are chosen by a hash of doc_id.
 SAMPLE = 8_000
-TURNS, RATE, DECAY, SCALE = 150, 0.3, 1e-6, 20.0
+TURNS, RATE, DECAY, SCALE = 300, 0.3, 1e-6, 60.0
 
 
 class Model(NamedTuple):
@@ -105,7 +105,7 @@ def _tails(batch: pa.RecordBatch, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(model.thresholds - _means(row, model.weights[feature], len(batch))[:, None]))
 
 
-def grades(docs: DataFrame, model: Model | None, wanted: int = 2, least: float = 0.5) -> DataFrame:
+def grades(docs: DataFrame, model: Model | None, wanted: int = 2, least: float = 0.4) -> DataFrame:
     """Each document's expected grade, and whether it reaches the wanted grade with a probability of least or more.
 
     Returns doc_id, expected_grade, p_wanted and kept for each row. A text
@@ -125,7 +125,7 @@ def grades(docs: DataFrame, model: Model | None, wanted: int = 2, least: float =
     return texts.mapInArrow(run, "doc_id long, expected_grade double, p_wanted double, kept boolean")
 
 
-def good_documents(docs: DataFrame, model: Model | None, wanted: int = 2, least: float = 0.5) -> DataFrame:
+def good_documents(docs: DataFrame, model: Model | None, wanted: int = 2, least: float = 0.4) -> DataFrame:
     """docs, all columns, without those that grades rejects."""
     if model is None:
         return docs

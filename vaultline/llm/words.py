@@ -1,7 +1,7 @@
 """Words and word shingles of whole Arrow batches, hashed with numpy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; A-Z count as a-z. Hashes are 64 bits and depend on
+feed and carriage return. Hashes are 64 bits and depend on
 the text alone, so every task and every run gets the same ones.
 """
 
@@ -18,10 +18,11 @@ SPACES = [9, 10, 11, 12, 13, 32]
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[SPACES] = False
 _ODD = np.random.default_rng(11).integers(0, 2**63, 4352, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Value of each byte, with A-Z as a-z and white space as nothing; factor of each place in a shingle.
-_BYTE, _PLACE = _ODD[:256].copy(), _ODD[256:]
+#: Value of each byte, white space as nothing; the same with A-Z as a-z; factor of each place in a shingle.
+_AS_WRITTEN, _PLACE = _ODD[:256].copy(), _ODD[256:]
+_AS_WRITTEN[SPACES] = 0
+_BYTE = _AS_WRITTEN.copy()
 _BYTE[65:91] = _BYTE[97:123]
-_BYTE[SPACES] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 19
 
@@ -63,8 +64,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2_000_000
             yield batch.slice(a, b - a)
 
 
-def words(data: np.ndarray, at: np.ndarray) -> Words:
-    """Split the texts data[at[i]:at[i + 1]] into words and hash these."""
+def words(data: np.ndarray, at: np.ndarray, fold: bool = True) -> Words:
+    """Split the texts data[at[i]:at[i + 1]] into words and hash these; fold takes A-Z as a-z."""
+    value = _BYTE if fold else _AS_WRITTEN
     inside = _IS_WORD[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -80,7 +82,7 @@ def words(data: np.ndarray, at: np.ndarray) -> Words:
         first = s[a:b] - low
         place = np.arange(high - low) - np.repeat(first, np.diff(np.append(first, high - low)))
         powers = np.multiply.accumulate(np.full(place.max() + 1, _STEP))
-        hashes[a:b] = np.add.reduceat(_BYTE[data[low:high]] * powers[place], first)
+        hashes[a:b] = np.add.reduceat(value[data[low:high]] * powers[place], first)
     return Words(mix(hashes), s, e, np.searchsorted(s, at))
 
 

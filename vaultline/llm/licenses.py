@@ -29,16 +29,16 @@ SHINGLE, HALF, HASHES, PERCENT = 2, 8, 24, 80
 _TURNS = [random.Random(k).getrandbits(63) for k in range(HASHES)]
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of every two words in a row; case and punctuation don't count."""
-    said = F.filter(F.split(F.translate(F.lower(text), ".,;:\"'()[]!?", ""), r"\s+"), lambda w: w != "")
-    return F.when(F.size(said) >= SHINGLE, F.zip_with(F.slice(said, F.lit(1), F.size(said) - 1), F.slice(said, F.lit(2), F.size(said)), lambda a, b: F.xxhash64(a, b))) \
-        .otherwise(F.array().cast("array<bigint>"))
+def _with_shingles(texts: DataFrame, name: str) -> DataFrame:
+    """Add the hashes of every two words in a row of column text, and a null; case and punctuation don't count."""
+    second = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(0)))
+    pairs = F.zip_with("words", second, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return texts.withColumn("words", F.split(F.translate(F.lower("text"), ".,;:\"'()[]!?", ""), r"\s+")).withColumn(name, pairs).drop("words")
 
 
 def _least(part: Column) -> Column:
     """The minwise hashes of some shingles."""
-    return F.array(*[F.array_min(F.transform(part, lambda h, t=t: h.bitwiseXOR(F.lit(t)))) for t in _TURNS])
+    return F.transform(F.array(*map(F.lit, _TURNS)), lambda t: F.array_min(F.transform(part, lambda h: h.bitwiseXOR(t))))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, percent: int = PERCENT) -> DataFrame:
@@ -50,9 +50,8 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
     """
     spark = docs.sparkSession
     rows = [(name, text) for name, texts in (notices or NOTICES).items() for text in texts]
-    templates = spark.createDataFrame(rows, "license string, notice string").withColumn("own", F.array_distinct(_shingles(F.col("notice")))) \
-        .withColumn("bands", _least(F.col("own")))
-    found = [r for r in templates.select("license", "own", "bands").collect() if r.own]
+    templates = _with_shingles(spark.createDataFrame(rows, "license string, text string"), "own").withColumn("own", F.array_distinct(F.array_compact("own")))
+    found = [r for r in templates.select("license", "own", _least(F.col("own")).alias("bands")).collect() if r.own]
     if any(len(r.own) > HALF for r in found):
         raise ValueError(f"a notice has at most {HALF} shingles")
     keys = sorted({b for r in found for b in r.bands})
@@ -62,7 +61,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
     # A window is a half and the next; the last one has none after it.
     windows = F.transform("mins", lambda m, i: F.struct(
         i.alias("i"), F.filter(F.zip_with(m, F.coalesce(F.get("mins", i + 1), m), lambda a, b: F.least(a, b)), lambda v: v.isin(keys)).alias("bands")))
-    hits = (docs.select("doc_id", _shingles(F.col("text").cast("string")).alias("h")).where(F.size("h") > 0)
+    hits = (_with_shingles(docs.select("doc_id", F.col("text").cast("string").alias("text")), "h").drop("text")
             .withColumn("mins", F.transform(halves, _least))
             .withColumn("hit", F.explode(F.filter(windows, lambda w: F.size(w["bands"]) > 0)))
             .select("doc_id", F.slice("h", F.col("hit.i") * HALF + 1, F.lit(2 * HALF)).alias("window"), F.explode("hit.bands").alias("band")))

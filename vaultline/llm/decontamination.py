@@ -60,8 +60,8 @@ def _index(rows: list) -> _Index:
         own, bands = np.flatnonzero(blocks == c), []
         for f in _FACTORS:
             least = np.array([((sets[i] >> np.uint64(32)).astype(np.uint32) * f).min() for i in own])
-            order, maybe = np.argsort(least, kind="stable"), np.zeros(1 << 20, bool)
-            maybe[least >> np.uint32(12)] = True
+            order, maybe = np.argsort(least, kind="stable"), np.zeros(1 << 16, bool)
+            maybe[least >> np.uint32(16)] = True
             bands.append(_Band(least[order], own[order], maybe))
         classes[int(c)] = bands
     return _Index([r.item_id for r in rows], sets, classes)
@@ -90,7 +90,7 @@ def _found(batch: pa.RecordBatch, index: _Index, shingle: int, percent: int) ->
             own, begin, goes_on = halves[c]
             half = np.minimum.reduceat(least, begin) if c > 1 else least
             window = np.where(goes_on, np.minimum(half, np.append(half[1:], half[-1])), half)
-            at_hit = np.flatnonzero(bands[k].maybe[window >> np.uint32(12)])
+            at_hit = np.flatnonzero(bands[k].maybe[window >> np.uint32(16)])
             low, high = (np.searchsorted(bands[k].values, window[at_hit], side) for side in ("left", "right"))
             for i in np.flatnonzero(high > low):
                 pairs.update((int(own[at_hit[i]]), int(x)) for x in bands[k].items[low[i]:high[i]])

@@ -29,7 +29,7 @@ from vaultline.llm.words import mix, shingles, slices, text_bytes, words
 from vaultline.session import work_dir
 
 TOKENS = 64
-LEAF = 256
+LEAF = 1024
 FIRST_TREES, TREES = 2, 10
 BRANCHES = 2
 DEEPEST = 8

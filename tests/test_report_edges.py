@@ -63,3 +63,32 @@ def test_shared_account_counts_once_in_products_and_per_holder_in_customers(spar
     assert rows["I.1 Tiền gửi không kỳ hạn bằng VND"].opening_amount == Decimal("10.00")
     assert rows["TIỀN GỬI CỦA CÁC CÁ NHÂN"].opening_amount == Decimal("20.00")
     assert rows["III.2 Công ty cổ phần"].opening_amount == Decimal("10.00")
+
+
+def test_only_types_with_customers_lend_their_name_to_a_label(spark):
+    # Type 2 has no customers; its name holds type 1's, so its label takes type 1's total.
+    t = make_tables(
+        spark, ledger=[(1, 101, "VND", "2023-12-01 00:00:00", "40.00")],
+        term=[(1, 1, "USD", "2.00", "2023-01-01", "2025-01-01")], customers=[(1, 101, "DN", "LH1")],
+        types=[(1, "LH1", "Hợp tác xã"), (2, "LH2", "Hợp tác xã liên hiệp")])
+    total = Decimal("50040.00")
+    rows = as_written.deposits_by_business_type_as_written(t, "2024-01-01", "2024-02-01").collect()
+    assert [(r.copy, r.type_id, r.opening_amount, r.closing_amount) for r in rows] == [
+        (1, 1, total, total), (1, 2, total, total), (2, 1, Z, total), (2, 2, Z, total)]
+    lines = [r for r in as_written.deposit_report_as_written(t, "2024-01-01", "2024-02-01").collect() if r.item.startswith("III.")]
+    assert [(r.opening_amount, r.closing_amount) for r in lines] == [(total, total), (total, total), (Z, total), (Z, total)]
+    labels = {r.type_id: r.matched_name for r in as_written.type_label_match(t).collect()}
+    assert labels == {1: "Hợp tác xã", 2: "Hợp tác xã liên hiệp"}
+
+
+def test_a_label_matches_its_own_name_despite_case_and_trailing_blanks(spark):
+    t = make_tables(spark, types=[(1, "LH1", "Abc "), (2, "LH2", "abc")])
+    assert {r.type_id: r.matches for r in as_written.type_label_match(t).collect()} == {1: 1, 2: 1}
+
+
+def test_sections_read_only_their_own_deposits(spark, sf_small):
+    from vaultline.sources.tables import load_tables
+    t = load_tables(spark, sf_small)
+    for plan, absent in ((report.individual_deposits, "term_deposits"), (report.deposits_by_business_type, "savings_deposits")):
+        text = plan(t, "2024-01-01", "2024-02-01")._jdf.queryExecution().executedPlan().toString()
+        assert f"{absent}.parquet" not in text

@@ -93,3 +93,15 @@ def test_incremental_merge_resumes_and_replays_harmlessly(spark, data_root, scra
     expected = ledger_load(load_tables(spark, source)).select(*cols).collect()
     assert len(got) == len(expected)
     assert_same_rows(got, expected)
+
+
+def test_incremental_merge_takes_postings_that_arrive_later_on_a_merged_day(spark, scratch):
+    from vaultline.sources.schemas import LEDGER
+    from bank import make_tables
+    rows = [(i, 7, "VND", "2024-05-01 08:00:00", "1.00", f"2024-05-02 {8 + i:02d}:00:00") for i in range(1, 7)]
+    ledger = make_tables(spark, ledger=rows).ledger
+    assert ledger.schema == LEDGER
+    for name, n in (("noon", 3), ("night", 6)):
+        ledger.where(f"txn_id <= {n}").write.parquet(f"{scratch}/{name}/ledger.parquet")
+        run_incremental_merge(spark, f"{scratch}/{name}", f"{scratch}/postings", f"{scratch}/state")
+        assert sorted(r.txn_id for r in spark.read.parquet(f"{scratch}/postings").collect()) == list(range(1, n + 1))

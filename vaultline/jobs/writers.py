@@ -35,7 +35,7 @@ def written_values(spark: SparkSession, target: str, column: str) -> set:
 
 
 def _overwrite_partitions(df: DataFrame, target: str, *cols: str) -> None:
-    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(target))
 
 

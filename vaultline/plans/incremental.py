@@ -5,7 +5,8 @@ loaded_at). Batches are applied in date order; each is upserted by txn_id:
 an unseen txn_id is inserted, a seen one is left unchanged, rows without a
 business time are skipped. The last committed batch date is recorded after
 every commit, so a stopped run resumes after it, and re-applying a batch is
-harmless because the anti-join on txn_id makes it a no-op.
+harmless because the anti-join on txn_id makes it a no-op. The last committed
+day is applied again on every run, since more of its rows may have arrived.
 
 Several consecutive days may be merged in one commit (`days_per_commit`):
 insert-if-unseen gives the same table whether the days go one by one or
@@ -57,7 +58,7 @@ def merge_batch_range(spark: SparkSession, rows: DataFrame, target_dir: str) ->
         new = clean
         if existing is not None:
             new = clean.join(existing.where(F.col("txn_date").isin(dates)).select("txn_id"), "txn_id", "left_anti")
-        new.repartition("txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
+        new.hint("rebalance", "txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
     finally:
         clean.unpersist()
 
@@ -71,7 +72,7 @@ def run_incremental_merge(spark: SparkSession, source_dir: str, target_dir: str,
     """
     ledger = read_table(spark, source_dir, "ledger").withColumn("_day", F.to_date("loaded_at"))
     done = last_committed(spark, state_dir)
-    pending = ledger if done is None else ledger.where(F.col("_day") > F.lit(done))
+    pending = ledger if done is None else ledger.where(F.col("_day") >= F.lit(done))
     days = sorted(r[0] for r in pending.select("_day").distinct().collect())
     commits = 0
     for i in range(0, len(days), max(1, int(days_per_commit))):

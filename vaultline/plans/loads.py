@@ -73,7 +73,7 @@ def write_ledger(spark: SparkSession, source_dir: str, target_dir: str) -> None:
     Overwrites both tables, so re-running a load adds no rows.
     """
     t = load_tables(spark, source_dir)
-    ledger_load(t).write.mode("overwrite").partitionBy("txn_date").parquet(f"{target_dir}/postings")
+    ledger_load(t).hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(f"{target_dir}/postings")
     ledger_quarantine(t).write.mode("overwrite").parquet(f"{target_dir}/postings_quarantine")
 
 

@@ -124,7 +124,7 @@ def type_label() -> F.Column:
 def business_type_amounts(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
                           parts: DataFrame | None = None) -> DataFrame:
     """as_of, type_id, item, amount: term deposits plus demand balance per type."""
-    parts = parts if parts is not None else _customer_parts(tables, dates, rates)
+    parts = parts if parts is not None else _customer_parts(tables, dates, rates, live=live_deposits_at(tables, dates, rates, ("term",)))
     sums = (parts.where(F.col("type_id").isNotNull())
             .groupBy("as_of", "type_id")
             .agg(F.sum(F.col("term_vnd") + F.col("demand_vnd")).alias("amount")))
@@ -145,7 +145,7 @@ def deposits_by_business_type(tables: Tables, opening, closing, rates: Rates = S
 def individual_amounts(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
                        parts: DataFrame | None = None) -> DataFrame:
     """as_of, amount: individuals' live savings plus demand balance, per date."""
-    parts = parts if parts is not None else _customer_parts(tables, dates, rates)
+    parts = parts if parts is not None else _customer_parts(tables, dates, rates, live=live_deposits_at(tables, dates, rates, ("savings",)))
     sums = (parts.where(F.col("customer_kind") == "CN")
             .groupBy("as_of").agg(F.sum(F.col("savings_vnd") + F.col("demand_vnd")).alias("amount")))
     grid = _date_grid(tables, dates, [(INDIVIDUALS,)], "item string")

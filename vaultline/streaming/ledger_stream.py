@@ -64,7 +64,7 @@ def _append_new_postings(batch: DataFrame, target_dir: str) -> list:
         if existing is not None:
             seen = existing.where(F.col("txn_date").isin(dates)).select("txn_id")
             new = clean.join(seen, "txn_id", "left_anti")
-        new.repartition("txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
+        new.hint("rebalance", "txn_date").write.mode("append").partitionBy("txn_date").parquet(target_dir)
         return dates
     finally:
         clean.unpersist()

@@ -33,7 +33,7 @@ from vaultline.session import work_dir
 VOCABULARY = "word_bpe_49k.json"
 LONGEST, BLOCK = 16, 1024
 END = 2
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 @lru_cache(1)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import STANDARD_FALLBACK, STANDARD_RATES
+from vaultline.jobs import run
 from vaultline.operators.snapshot import latest_as_of
 from vaultline.plans import analytics, asof, loads, report, series
 from vaultline.sources.tables import load_tables
@@ -36,6 +37,50 @@ def test_balance_quantiles_within_rank_bound(spark, data_root):
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1, (r.bucket, r.q)
 
 
+def test_deposit_percentiles_are_amounts_within_the_rank_bound(spark, data_root):
+    t = _tables(spark, data_root)
+    groups = {}
+    for r in loads.deposits_load(t).where("amount is not null").collect():
+        rate = STANDARD_RATES.get(r.currency, STANDARD_FALLBACK)
+        groups.setdefault((r["product"], "VND" if r.currency == "VND" else "FOREIGN"), []).append(r.amount * Decimal(rate))
+    got = analytics.deposit_amount_percentiles_approx(t).collect()
+    assert len(got) == 4 * len(groups)
+    for r in got:
+        vs = groups[r["product"], r.bucket]
+        assert r["count"] == len(vs) and r.sum_vnd == sum(vs) and r.value in vs
+        low, high = sum(v < r.value for v in vs), sum(v <= r.value for v in vs)
+        assert low - 0.001 * len(vs) - 1 <= r.q * len(vs) <= high + 0.001 * len(vs) + 1
+
+
+def test_quantiles_of_large_amounts_are_true_amounts(spark):
+    # Made-up amounts with more digits than a double holds.
+    t = make_tables(spark, ledger=[(1, 1, "VND", "2024-01-01 10:00:00", "1999999999999999.98")],
+                    term=[(1, 1, "VND", "1999999999999999.98", "2024-01-01", "2025-01-01")])
+    for rows in (analytics.balance_quantiles_approx(t), analytics.deposit_amount_percentiles_approx(t)):
+        assert {r.value for r in rows.collect()} == {Decimal("1999999999999999.98")}
+
+
+def test_report_at_the_end_of_the_day_counts_that_day(spark):
+    t = make_tables(spark, ledger=[(1, 1, "VND", "2024-01-01 10:00:00", "5.00"), (2, 1, "VND", "2024-06-30 23:00:00", "7.00"),
+                                   (3, 1, "VND", "2024-07-01 00:00:00", "9.00")])
+    for end_of_day, amount in ((False, 5), (True, 7)):
+        lines = report.deposit_report(t, "2024-06-30", "2024-01-31", end_of_day=end_of_day).collect()
+        assert (lines[0].opening_amount, lines[0].closing_amount) == (amount, 5)
+        series_of_dates = report.report_lines(t, ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-06-30"],
+                                              end_of_day=end_of_day)
+        assert series_of_dates.where("line_no = 1 and as_of = '2024-06-30'").first().amount == amount
+
+
+def test_command_line_passes_parameters_to_any_job(spark, data_root, scratch):
+    run.main(["balance_as_of", f"{data_root}/odd", "--set", "d=2023-03-31", "--out", f"{scratch}/out"])
+    expected = asof.balance_as_of(_tables(spark, data_root), "2023-03-31")
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == sorted(map(str, expected.collect()))
+    run.main(["deposit_report", f"{data_root}/odd", "--opening", "2024-03-31", "--table", f"{scratch}/reports"])
+    assert {(str(r.opening), str(r.closing)) for r in spark.read.parquet(f"{scratch}/reports").collect()} == {
+        ("2024-03-31", report.DEFAULT_CLOSING)}
+    assert run.parameter("qs=[0.5]") == ("qs", [0.5]) and run.parameter("d=2024-10-30") == ("d", "2024-10-30")
+
+
 def test_active_accounts_within_two_percent(spark, data_root):
     t = _tables(spark, data_root)
     got = {(r.month, r.bucket): r.accounts for r in analytics.active_accounts_approx(t).collect()}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from vaultline.plans.incremental import last_committed, run_incremental_merge
 from vaultline.plans.loads import ledger_load
 from vaultline.sources.tables import load_tables
-from vaultline.streaming.ledger_stream import (current_balances, run_daily_stream, run_dedup_stream,
+from vaultline.operators.snapshot import latest_as_of
+from vaultline.streaming.ledger_stream import (_upsert_latest, run_daily_stream, run_dedup_stream,
                                                run_latest_balance_stream)
 
 from helpers import assert_same_rows
@@ -60,23 +61,40 @@ def test_dedup_stream_with_restart_equals_batch_load(spark, data_root, scratch):
     assert_same_rows(got, expected)
 
 
-def test_daily_and_latest_streams_equal_batch(spark, data_root, scratch):
+def test_daily_and_latest_streams_with_restart_and_late_postings_equal_batch(spark, data_root, scratch):
     source = os.path.join(data_root, "odd")
     ledger, files = _land(spark, source, f"{scratch}/parts", 4)
-    landing, moved = f"{scratch}/landing", []
-    _move_in(files, landing, moved)
+    landing, balances, moved = f"{scratch}/landing", f"{scratch}/balances", []
     glob = f"{landing}/ledger*.parquet"
-    run_daily_stream(spark, glob, f"{scratch}/p", f"{scratch}/daily", f"{scratch}/cp1", max_files_per_trigger=1)
-    run_latest_balance_stream(spark, glob, f"{scratch}/changes", f"{scratch}/cp2", max_files_per_trigger=1)
+    # The earliest arrivals come last, after a restart.
+    for some in (files[2:], files[:2]):
+        _move_in(some, landing, moved)
+        run_daily_stream(spark, glob, f"{scratch}/p", f"{scratch}/daily", f"{scratch}/cp1", max_files_per_trigger=1)
+        run_latest_balance_stream(spark, glob, balances, f"{scratch}/cp2", max_files_per_trigger=1, slots=4)
     t = load_tables(spark, source)
     clean = ledger_load(t)
     daily = (clean.groupBy("txn_date", F.when(F.col("currency") == "VND", "VND").otherwise("FOREIGN").alias("bucket"))
              .agg(F.count(F.lit(1)), F.count_distinct("account_id")))
     assert_same_rows(spark.read.parquet(f"{scratch}/daily").select("txn_date", "bucket", "postings", "accounts")
                      .collect(), daily.collect())
-    from vaultline.operators.snapshot import latest_as_of
-    latest = latest_as_of(t.postings(), ["2100-01-01"]).select("account_id", "currency", "txn_id", "txn_time", "balance")
-    assert_same_rows(current_balances(spark, f"{scratch}/changes").collect(), latest.collect())
+    columns = ["account_id", "currency", "txn_id", "txn_time", "balance"]
+    latest = latest_as_of(t.postings(), ["2100-01-01"]).select(columns)
+    assert_same_rows(spark.read.parquet(balances).select(columns).collect(), latest.collect())
+
+
+def test_latest_balances_survive_a_stop_while_slots_are_replaced(spark, scratch):
+    from bank import make_tables
+    rows = [(i, i, "VND", "2024-05-01 08:00:00", f"{i}.00", "2024-05-02 08:00:00") for i in range(1, 9)]
+    ledger = make_tables(spark, ledger=rows).ledger
+    table, staging = f"{scratch}/balances", f"{scratch}/staged"
+    _upsert_latest(ledger.where("txn_id <= 6"), 0, table, staging, 2)
+    _upsert_latest(ledger.where("txn_id > 4"), 1, table, staging, 2)
+    # What a stop leaves behind: a table with one of its two slots gone.
+    half = f"{scratch}/half"
+    spark.read.parquet(table).where("slot = 0").write.partitionBy("slot").parquet(half)
+    assert spark.read.parquet(half).count() < 8
+    _upsert_latest(ledger.where("txn_id > 4"), 1, half, staging, 2)
+    assert sorted(r.account_id for r in spark.read.parquet(half).collect()) == list(range(1, 9))
 
 
 def test_incremental_merge_resumes_and_replays_harmlessly(spark, data_root, scratch):

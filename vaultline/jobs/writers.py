@@ -18,20 +18,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.time import as_date, days as day_list, month_ends
-from vaultline.plans.report import deposit_report
+from vaultline.plans.report import DEFAULT_CLOSING, DEFAULT_OPENING, deposit_report
 from vaultline.plans.series import customer_month_end_positions, daily_balance_snapshots, month_end_report_series
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, load_tables, read_or_none
 
 
 def written_values(spark: SparkSession, target: str, column: str) -> set:
     """Partition values already present under `target` (empty when it does not exist)."""
-    try:
-        return {r[0] for r in spark.read.parquet(target).select(column).distinct().collect()}
-    except AnalysisException:
-        return set()
+    written = read_or_none(spark, target)
+    return set() if written is None else {r[0] for r in written.select(column).distinct().collect()}
 
 
 def _overwrite_partitions(df: DataFrame, target: str, *cols: str) -> None:
@@ -39,10 +36,11 @@ def _overwrite_partitions(df: DataFrame, target: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(target))
 
 
-def write_report(spark: SparkSession, source_dir: str, target: str, opening, closing) -> None:
+def write_report(spark: SparkSession, source_dir: str, target: str, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,
+                 end_of_day: bool = False) -> None:
     """Write the report of one date pair into its own partition of `target`."""
     o, c = as_date(opening), as_date(closing)
-    rep = deposit_report(load_tables(spark, source_dir), o, c)
+    rep = deposit_report(load_tables(spark, source_dir), o, c, end_of_day=end_of_day)
     _overwrite_partitions(rep.withColumn("opening", F.lit(o)).withColumn("closing", F.lit(c)),
                           target, "opening", "closing")
 

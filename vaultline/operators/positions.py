@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
 from vaultline.functions.time import as_date
 from vaultline.operators.intervals import live_at, live_in_any
-from vaultline.operators.snapshot import latest_as_of, latest_on_grid, visible_at_cutoff
+from vaultline.operators.snapshot import latest_as_of, latest_on_grid, visible_at_cutoff, visible_end_of_day
 from vaultline.sources.tables import Tables
 
 
@@ -28,8 +28,8 @@ def _is_month_end_run(ds: list) -> bool:
 
 
 def balances_at(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("account_id", "currency"),
-                carry: Sequence[str] = ()) -> DataFrame:
-    """Latest posting per key at each date (cut-off d 00:00:00).
+                carry: Sequence[str] = (), end_of_day: bool = False) -> DataFrame:
+    """Latest posting per key at each date (cut-off d 00:00:00, or the end of d).
 
     A few dates use one conditional aggregate; longer lists (a run of month
     ends, or any dates) bin postings to the first listed date they count at,
@@ -37,11 +37,12 @@ def balances_at(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("ac
     """
     ds = sorted({as_date(d) for d in dates})
     if len(ds) <= 4:
-        return latest_as_of(postings, ds, keys, carry=carry)
+        return latest_as_of(postings, ds, keys, carry, end_of_day)
+    visible = visible_end_of_day() if end_of_day else visible_at_cutoff()
     if _is_month_end_run(ds):
-        return latest_on_grid(postings, keys, visible_at_cutoff(), ds[0], ds[-1],
+        return latest_on_grid(postings, keys, visible, ds[0], ds[-1],
                               grid="month_end", carry=carry)
-    return latest_on_grid(postings, keys, visible_at_cutoff(), ds[0], ds[-1], grid="dates",
+    return latest_on_grid(postings, keys, visible, ds[0], ds[-1], grid="dates",
                           carry=carry, dates=ds)
 
 

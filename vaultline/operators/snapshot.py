@@ -11,6 +11,7 @@ date. Re-delivered copies of a posting are identical and need no distinct.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -33,20 +34,25 @@ def _unpack(rec: str, value_cols) -> list:
 
 
 def latest_as_of(postings: DataFrame, dates: Sequence, keys: Sequence[str] = ("account_id", "currency"),
-                 carry: Sequence[str] = ()) -> DataFrame:
+                 carry: Sequence[str] = (), end_of_day: bool = False) -> DataFrame:
     """Latest posting per key at each of a few dates, in one pass.
 
     Returns `as_of, *keys, txn_id, txn_time, balance, *carry` with one row per
-    (date, key) that has a posting at txn_time <= date 00:00:00. Rows after
+    (date, key) that has a posting at txn_time <= date 00:00:00, or with
+    `end_of_day` before the next midnight. Rows after
     the last date are filtered at the scan. One conditional `max` per date over
     the posting struct; use `latest_on_grid` for long series of dates.
     """
     ds = sorted({as_date(d) for d in dates})
     value_cols = list(LATEST_COLS) + [c for c in carry if c not in LATEST_COLS]
     rec = _record(value_cols)
-    per_key = (postings.where(F.col("txn_time") <= cutoff(ds[-1]))
+
+    def seen(d):
+        return F.col("txn_time") < cutoff(d + dt.timedelta(days=1)) if end_of_day else F.col("txn_time") <= cutoff(d)
+
+    per_key = (postings.where(seen(ds[-1]))
                .groupBy(*keys)
-               .agg(*[F.max(F.when(F.col("txn_time") <= cutoff(d), rec)).alias(f"_r{i}")
+               .agg(*[F.max(F.when(seen(d), rec)).alias(f"_r{i}")
                       for i, d in enumerate(ds)]))
     rows = F.array(*[F.struct(F.lit(d).alias("as_of"), F.col(f"_r{i}").alias("_rec"))
                      for i, d in enumerate(ds)])
@@ -63,7 +69,7 @@ def _bin_expr(visible_from, first, grid: str, dates: Sequence | None = None):
         return F.last_day(F.greatest(vis, F.lit(first)))
     if grid == "dates":
         listed = F.array(*[F.lit(d) for d in dates])
-        return F.element_at(F.filter(listed, lambda d: d >= vis), 1)
+        return F.get(F.filter(listed, lambda d: d >= vis), 0)
     raise ValueError(f"unknown grid {grid!r}")
 
 

@@ -22,7 +22,7 @@ from vaultline.plans.loads import clean_ledger_rows, deposits_load
 from vaultline.plans.report import DEFAULT_CLOSING, DEFAULT_OPENING, deposit_report, report_lines
 from vaultline.plans.series import grid_totals
 from vaultline.operators.snapshot import visible_at_cutoff
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, job
 
 DEFAULT_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 DEPOSIT_QUANTILES = (0.1, 0.5, 0.9, 0.99)
@@ -41,14 +41,22 @@ SENSITIVITY_SCENARIOS = {
 
 
 def _quantile_rows(grouped_keys, values_col: str, qs: Sequence[float], df: DataFrame) -> DataFrame:
+    """grouped_keys, q, value, count, sum_vnd: one row per group and quantile.
+
+    The sketch keeps doubles, which round amounts of more than 15 digits. The
+    few doubles found are looked up among the amounts, so that every value is
+    a real one.
+    """
     qs = [float(q) for q in qs]
+    near = F.col(values_col).cast("double")
     agg = df.groupBy(*grouped_keys).agg(
-        F.percentile_approx(values_col, qs, PERCENTILE_ACCURACY).alias("_vals"),
-        F.count(F.lit(1)).alias("count"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_vals").alias("value"))
-    return (agg.select(*grouped_keys, F.explode(pairs).alias("_p"), "count")
-            .select(*grouped_keys, F.col("_p.q").alias("q"), F.col("_p.value").cast(AMOUNT).alias("value"),
-                    "count"))
+        F.percentile_approx(near, qs, PERCENTILE_ACCURACY).alias("_vals"),
+        F.count(F.lit(1)).alias("count"), F.sum(values_col).cast(AMOUNT).alias("sum_vnd"))
+    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_vals").alias("near"))
+    found = agg.select(*grouped_keys, F.inline(pairs), "count", "sum_vnd")
+    return (df.select(*grouped_keys, values_col, near.alias("near"))
+            .join(F.broadcast(found), [*grouped_keys, "near"])
+            .groupBy(*grouped_keys, "q", "count", "sum_vnd").agg(F.max(values_col).cast(AMOUNT).alias("value")))
 
 
 def balance_quantiles_approx(tables: Tables, d=DEFAULT_AS_OF, qs: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
@@ -56,7 +64,7 @@ def balance_quantiles_approx(tables: Tables, d=DEFAULT_AS_OF, qs: Sequence[float
     snap = latest_as_of(tables.postings(), [d]).where(F.col("balance").isNotNull())
     pop = snap.select(bucket(F.col("currency")).alias("bucket"),
                       STANDARD.to_base(F.col("balance"), F.col("currency")).alias("v"))
-    return _quantile_rows(["bucket"], "v", qs, pop)
+    return _quantile_rows(["bucket"], "v", qs, pop).select("bucket", "q", "value", "count")
 
 
 def deposit_amount_percentiles_approx(tables: Tables, qs: Sequence[float] = DEPOSIT_QUANTILES) -> DataFrame:
@@ -64,9 +72,7 @@ def deposit_amount_percentiles_approx(tables: Tables, qs: Sequence[float] = DEPO
     v = (deposits_load(tables).where(F.col("amount").isNotNull())
          .select("product", bucket(F.col("currency")).alias("bucket"),
                  STANDARD.to_base(F.col("amount"), F.col("currency")).alias("v")))
-    q = _quantile_rows(["product", "bucket"], "v", qs, v)
-    sums = v.groupBy("product", "bucket").agg(F.sum("v").cast(AMOUNT).alias("sum_vnd"))
-    return q.join(sums, ["product", "bucket"]).select("product", "bucket", "q", "value", "count", "sum_vnd")
+    return _quantile_rows(["product", "bucket"], "v", qs, v).select("product", "bucket", "q", "value", "count", "sum_vnd")
 
 
 def active_accounts_approx(tables: Tables, rsd: float = 0.01) -> DataFrame:
@@ -80,11 +86,10 @@ def heavy_hitter_accounts_approx(tables: Tables, share: float = 0.001) -> DataFr
     """Accounts holding more than `share` of all ledger rows (repeats counted), with their counts.
 
     Counts are exact (a partial-aggregated count per account), which is within
-    any approximation bound; the total row count comes from Parquet metadata.
+    any approximation bound; their sum is the total row count.
     """
-    n = tables.ledger.count()
     counts = tables.ledger.groupBy("account_id").agg(F.count(F.lit(1)).alias("est_postings"))
-    return counts.where(F.col("est_postings") > F.lit(share * n))
+    return counts.where(F.col("est_postings") > F.lit(share) * counts.agg(F.sum("est_postings")).scalar())
 
 
 def related_customer_groups(tables: Tables) -> DataFrame:
@@ -188,8 +193,8 @@ def customer_segments(tables: Tables, d=DEFAULT_AS_OF, k: int = 5, seed: int = 4
     """Cluster customers by deposit mix at d (k-means on scaled features).
 
     Features: shares of demand, term and savings in the total, foreign share of
-    the position, and log10(1 + total). Customers with no position form their
-    own segment 0; the others get segments 1..k.
+    the position, and log10(1 + total). Customers without a positive total form
+    their own segment 0; the others get segments 1..k.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -219,22 +224,14 @@ def customer_segments(tables: Tables, d=DEFAULT_AS_OF, k: int = 5, seed: int = 4
                     "customer_kind", "total_vnd", *cols))
 
 
-def _job(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(load_tables(spark, source_dir))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-balance_quantiles_approx_job = _job(balance_quantiles_approx)
-deposit_amount_percentiles_approx_job = _job(deposit_amount_percentiles_approx)
-active_accounts_approx_job = _job(active_accounts_approx)
-heavy_hitter_accounts_approx_job = _job(heavy_hitter_accounts_approx)
-related_customer_groups_job = _job(related_customer_groups)
-group_positions_job = _job(group_positions)
-report_at_custom_rates_job = _job(report_at_custom_rates)
-balance_jumps_job = _job(balance_jumps)
-rate_sensitivity_grid_job = _job(rate_sensitivity_grid)
-demand_balance_forecast_job = _job(demand_balance_forecast)
-customer_segments_job = _job(customer_segments)
+balance_quantiles_approx_job = job(balance_quantiles_approx)
+deposit_amount_percentiles_approx_job = job(deposit_amount_percentiles_approx)
+active_accounts_approx_job = job(active_accounts_approx)
+heavy_hitter_accounts_approx_job = job(heavy_hitter_accounts_approx)
+related_customer_groups_job = job(related_customer_groups)
+group_positions_job = job(group_positions)
+report_at_custom_rates_job = job(report_at_custom_rates)
+balance_jumps_job = job(balance_jumps)
+rate_sensitivity_grid_job = job(rate_sensitivity_grid)
+demand_balance_forecast_job = job(demand_balance_forecast)
+customer_segments_job = job(customer_segments)

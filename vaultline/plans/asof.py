@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
-from vaultline.functions.text import clean_code, clean_kind
+from vaultline.functions.text import clean_code, clean_kind, clean_name
 from vaultline.functions.time import as_date, cutoff, instant, posting_order
 from vaultline.operators.dimensions import bounded_broadcast
 from vaultline.operators.positions import customer_position_parts, demand_by_account, live_deposits_at
@@ -22,7 +22,7 @@ from vaultline.plans.report import (DEFAULT_CLOSING, DEFAULT_OPENING, HEADING_DE
                                     HEADING_TERM, INDIVIDUALS, report_lines)
 
 HEADING_ITEMS = (HEADING_DEMAND, HEADING_TERM, HEADING_ORGANISATIONS, INDIVIDUALS)
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, job
 
 # Default as-of date of the single-date views: the report's default opening date.
 DEFAULT_AS_OF = DEFAULT_OPENING
@@ -159,12 +159,12 @@ def customer_position_changes(tables: Tables, opening=DEFAULT_OPENING, closing=D
 def top_depositors(tables: Tables, d=DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The k customers with the largest total position at d (ties by customer_id)."""
     pos = customer_positions_as_of(tables, d)
-    names = tables.clean_customers(with_names=True).select("customer_id", "customer_name")
+    names = tables.customers.select("customer_id", "customer_name")
     top = pos.orderBy(F.col("total_vnd").desc(), F.col("customer_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total_vnd").desc(), F.col("customer_id").asc())).cast("int"))
-    return ranked.join(names, "customer_id").select("rank", "customer_id", "customer_name", "customer_kind",
-                                                   "total_vnd")
+    return ranked.join(names, "customer_id").select(
+        "rank", "customer_id", clean_name("customer_name").alias("customer_name"), "customer_kind", "total_vnd")
 
 
 def deposit_concentration(tables: Tables, d=DEFAULT_AS_OF) -> DataFrame:
@@ -262,27 +262,19 @@ def section_reconciliation(tables: Tables, d=DEFAULT_AS_OF, rates: Rates = STAND
                       (F.col("p") - F.col("c")).cast(AMOUNT).alias("difference_vnd"))
 
 
-def _job(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(load_tables(spark, source_dir))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-balance_as_of_job = _job(balance_as_of)
-balance_as_of_by_currency_job = _job(balance_as_of_by_currency)
-balance_as_known_at_job = _job(balance_as_known_at)
-live_deposits_as_of_job = _job(live_deposits_as_of)
-ledger_in_base_currency_job = _job(ledger_in_base_currency)
-overdrawn_accounts_job = _job(overdrawn_accounts)
-dormant_accounts_job = _job(dormant_accounts)
-unowned_positions_as_of_job = _job(unowned_positions_as_of)
-currency_mix_as_of_job = _job(currency_mix_as_of)
-customer_positions_as_of_job = _job(customer_positions_as_of)
-customer_position_changes_job = _job(customer_position_changes)
-top_depositors_job = _job(top_depositors)
-deposit_concentration_job = _job(deposit_concentration)
-segment_totals_as_of_job = _job(segment_totals_as_of)
-deposits_cube_job = _job(deposits_cube)
-section_reconciliation_job = _job(section_reconciliation)
+balance_as_of_job = job(balance_as_of)
+balance_as_of_by_currency_job = job(balance_as_of_by_currency)
+balance_as_known_at_job = job(balance_as_known_at)
+live_deposits_as_of_job = job(live_deposits_as_of)
+ledger_in_base_currency_job = job(ledger_in_base_currency)
+overdrawn_accounts_job = job(overdrawn_accounts)
+dormant_accounts_job = job(dormant_accounts)
+unowned_positions_as_of_job = job(unowned_positions_as_of)
+currency_mix_as_of_job = job(currency_mix_as_of)
+customer_positions_as_of_job = job(customer_positions_as_of)
+customer_position_changes_job = job(customer_position_changes)
+top_depositors_job = job(top_depositors)
+deposit_concentration_job = job(deposit_concentration)
+segment_totals_as_of_job = job(segment_totals_as_of)
+deposits_cube_job = job(deposits_cube)
+section_reconciliation_job = job(section_reconciliation)

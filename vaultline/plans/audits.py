@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.text import clean_code, literal_code, trim_space
 from vaultline.functions.time import posting_order
 from vaultline.operators.dimensions import bounded_broadcast
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, job
 
 LISTED = ("VND", "USD", "EUR")
 
@@ -181,21 +181,13 @@ def business_type_name_overlap(tables: Tables) -> DataFrame:
                     .alias("relation")))
 
 
-def _job(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(load_tables(spark, source_dir))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-ledger_quality_summary_job = _job(ledger_quality_summary)
-currency_code_audit_job = _job(currency_code_audit)
-duplicate_postings_job = _job(duplicate_postings)
-late_posting_summary_job = _job(late_posting_summary)
-posting_time_ties_job = _job(posting_time_ties)
-multi_currency_accounts_job = _job(multi_currency_accounts)
-shared_accounts_job = _job(shared_accounts)
-referential_integrity_check_job = _job(referential_integrity_check)
-business_type_membership_job = _job(business_type_membership)
-business_type_name_overlap_job = _job(business_type_name_overlap)
+ledger_quality_summary_job = job(ledger_quality_summary)
+currency_code_audit_job = job(currency_code_audit)
+duplicate_postings_job = job(duplicate_postings)
+late_posting_summary_job = job(late_posting_summary)
+posting_time_ties_job = job(posting_time_ties)
+multi_currency_accounts_job = job(multi_currency_accounts)
+shared_accounts_job = job(shared_accounts)
+referential_integrity_check_job = job(referential_integrity_check)
+business_type_membership_job = job(business_type_membership)
+business_type_name_overlap_job = job(business_type_name_overlap)

@@ -5,7 +5,7 @@ WITH post AS (
 snap AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT g.d, p.*, row_number() OVER (PARTITION BY g.d, account_id, currency ORDER BY txn_time DESC, txn_id DESC) AS rn
-    FROM post p JOIN (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)) g ON p.txn_time < CAST(g.d + INTERVAL 1 DAY AS TIMESTAMP)) WHERE rn = 1)
+    FROM post p JOIN (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)) g ON p.txn_time < CAST(g.d + INTERVAL 1 DAY AS TIMESTAMP)) WHERE rn = 1)
 SELECT account_id, currency, date_trunc('month', d)::DATE AS month,
        CAST(day(last_day(d)) AS INTEGER) AS days,
        CAST(sum(COALESCE(balance, 0)) AS DOUBLE) / day(last_day(min(d))) AS avg_balance

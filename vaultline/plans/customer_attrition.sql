@@ -1,13 +1,13 @@
--- Customers with a positive total at one month end of 2023-12..2024-11 and no
+-- Customers with a positive total at one month end of 2022-12..2024-11 and no
 -- position (zero total, no live deposit) at the next, with what they held.
 WITH post AS (
   SELECT DISTINCT txn_id, account_id, NULLIF(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')), '') AS currency, txn_time, balance, loaded_at
   FROM ledger WHERE txn_time IS NOT NULL),
-g AS (SELECT CAST(last_day(m) AS DATE) AS d FROM generate_series(DATE '2023-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+g AS (SELECT CAST(last_day(m) AS DATE) AS d FROM generate_series(DATE '2022-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
 snap AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT g.d, p.*, row_number() OVER (PARTITION BY g.d, account_id, currency ORDER BY txn_time DESC, txn_id DESC) AS rn
-    FROM post p JOIN (SELECT CAST(last_day(m) AS DATE) AS d FROM generate_series(DATE '2023-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)) g ON p.txn_time <= CAST(g.d AS TIMESTAMP)) WHERE rn = 1),
+    FROM post p JOIN (SELECT CAST(last_day(m) AS DATE) AS d FROM generate_series(DATE '2022-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)) g ON p.txn_time <= CAST(g.d AS TIMESTAMP)) WHERE rn = 1),
 acct AS (SELECT d, account_id, sum(COALESCE(CAST(balance AS DECIMAL(38,2)) * CASE currency WHEN 'VND' THEN 1 WHEN 'USD' THEN 25000 WHEN 'EUR' THEN 33000 ELSE 20000 END, 0)) AS v FROM snap GROUP BY ALL),
 dep AS (
   SELECT DISTINCT product, deposit_id, customer_id, NULLIF(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')), '') AS currency, amount, start_date, maturity_date

@@ -2,7 +2,7 @@
 WITH v AS (
   SELECT DISTINCT product, deposit_id, NULLIF(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')), '') AS currency, amount, start_date, maturity_date
   FROM (SELECT 'term' AS product, * FROM term_deposits UNION ALL SELECT 'savings', * FROM savings_deposits)),
-g AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
+g AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
 c AS (SELECT * FROM g, (VALUES ('term'), ('savings')) p(product), (VALUES ('VND'), ('FOREIGN')) b(bucket)),
 live AS (
   SELECT g.d, v.product, CASE WHEN currency = 'VND' THEN 'VND' ELSE 'FOREIGN' END AS bucket, v.deposit_id,

@@ -18,13 +18,11 @@ from vaultline.functions.time import as_date
 from vaultline.operators.positions import live_deposits_at
 from vaultline.plans.asof import DEFAULT_AS_OF
 from vaultline.plans.loads import deposits_load
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, job
 
 # Default maturity bands of the ladder, in days to maturity.
 DEFAULT_LADDER_LIMITS = (30, 90, 180, 365)
 # Default window and threshold of the large-placement report.
-DEFAULT_PLACEMENT_FROM = "2024-01-01"
-DEFAULT_PLACEMENT_TO = "2024-12-31"
 DEFAULT_PLACEMENT_THRESHOLD = 1_000_000_000
 
 
@@ -77,10 +75,17 @@ def deposit_rollovers(tables: Tables) -> DataFrame:
         "rollover_date", (F.col("n_amt") - F.col("o_amt")).alias("amount_change"))
 
 
-def large_placements(tables: Tables, from_day=DEFAULT_PLACEMENT_FROM, to_day=DEFAULT_PLACEMENT_TO,
+def large_placements(tables: Tables, from_day=None, to_day=None,
                      threshold=DEFAULT_PLACEMENT_THRESHOLD) -> DataFrame:
-    """Placements starting in the window at or above the dong threshold, with the customer kind."""
-    v = deposits_load(tables).where(F.col("start_date").between(as_date(from_day), as_date(to_day)))
+    """Placements at or above the dong threshold, with the customer kind.
+
+    Those that start from from_day to to_day; without a day, that side is open.
+    """
+    v = deposits_load(tables)
+    if from_day is not None:
+        v = v.where(F.col("start_date") >= F.lit(as_date(from_day)))
+    if to_day is not None:
+        v = v.where(F.col("start_date") <= F.lit(as_date(to_day)))
     v = v.withColumn("amount_vnd", STANDARD.to_base(F.col("amount"), F.col("currency"), null_as_zero=False))
     big = v.where(F.col("amount_vnd") >= F.lit(threshold))
     kinds = tables.customers.select("customer_id", clean_kind("customer_kind").alias("customer_kind"))
@@ -167,18 +172,10 @@ def deposit_flow_bridge(tables: Tables, from_day=DEFAULT_BRIDGE_FROM, to_day=DEF
         *[F.coalesce(c, zero()).cast(AMOUNT).alias(c) for c in money_cols])
 
 
-def _job(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(load_tables(spark, source_dir))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-maturities_by_month_job = _job(maturities_by_month)
-new_deposits_by_month_job = _job(new_deposits_by_month)
-deposit_term_mix_job = _job(deposit_term_mix)
-deposit_rollovers_job = _job(deposit_rollovers)
-large_placements_job = _job(large_placements)
-deposit_maturity_ladder_job = _job(deposit_maturity_ladder)
-deposit_flow_bridge_job = _job(deposit_flow_bridge)
+maturities_by_month_job = job(maturities_by_month)
+new_deposits_by_month_job = job(new_deposits_by_month)
+deposit_term_mix_job = job(deposit_term_mix)
+deposit_rollovers_job = job(deposit_rollovers)
+large_placements_job = job(large_placements)
+deposit_maturity_ladder_job = job(deposit_maturity_ladder)
+deposit_flow_bridge_job = job(deposit_flow_bridge)

@@ -19,25 +19,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vaultline.plans.loads import LEDGER_COLUMNS, clean_ledger_rows
 from vaultline.session import work_dir
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import read_or_none, read_table
 
-DEFAULT_DAYS_PER_COMMIT = 92
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+# A first load of years of arrivals commits a quarter at a time: same table, far fewer commits.
+BACKFILL_DAYS_PER_COMMIT = 92
 
 
 def last_committed(spark: SparkSession, state_dir: str) -> dt.date | None:
     """The arrival date of the last committed batch, or None before the first."""
-    marker = _read_or_none(spark, f"{state_dir}/committed")
+    marker = read_or_none(spark, f"{state_dir}/committed")
     if marker is None:
         return None
     row = marker.agg(F.max("batch_date")).first()
@@ -54,7 +47,7 @@ def merge_batch_range(spark: SparkSession, rows: DataFrame, target_dir: str) ->
         dates = [r[0] for r in clean.select("txn_date").distinct().collect()]
         if not dates:
             return
-        existing = _read_or_none(spark, target_dir)
+        existing = read_or_none(spark, target_dir)
         new = clean
         if existing is not None:
             new = clean.join(existing.where(F.col("txn_date").isin(dates)).select("txn_id"), "txn_id", "left_anti")
@@ -64,7 +57,7 @@ def merge_batch_range(spark: SparkSession, rows: DataFrame, target_dir: str) ->
 
 
 def run_incremental_merge(spark: SparkSession, source_dir: str, target_dir: str, state_dir: str,
-                          days_per_commit: int = DEFAULT_DAYS_PER_COMMIT, stop_after_commits: int | None = None) -> int:
+                          days_per_commit: int = 1, stop_after_commits: int | None = None) -> int:
     """Apply every pending arrival-day batch, resuming after the last committed one.
 
     Returns the number of commits made. `stop_after_commits` stops early (as a
@@ -86,8 +79,9 @@ def run_incremental_merge(spark: SparkSession, source_dir: str, target_dir: str,
     return commits
 
 
-def ledger_incremental_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def ledger_incremental_merge_job(spark: SparkSession, source_dir: str,
+                                 days_per_commit: int = BACKFILL_DAYS_PER_COMMIT) -> DataFrame:
     """Merge all arrival-day batches of `source_dir` into a fresh target and return it."""
     w = work_dir(spark, "ledger_incremental_merge")
-    run_incremental_merge(spark, source_dir, f"{w}/postings", f"{w}/state")
+    run_incremental_merge(spark, source_dir, f"{w}/postings", f"{w}/state", int(days_per_commit))
     return spark.read.parquet(f"{w}/postings").select(*LEDGER_COLUMNS)

@@ -171,7 +171,7 @@ def _in_scenarios(scenarios: Sequence, amount: str, currency: str = "currency")
     return expr
 
 
-def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence) -> DataFrame:
+def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence, end_of_day: bool) -> DataFrame:
     """One row per (scenario, date, account holder) and per (scenario, date, deposit owner).
 
     Demand rows carry `in_products`: true for exactly one row per account (its
@@ -188,7 +188,7 @@ def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence) -> DataF
     first = (cust.where(F.col("account_id").isNotNull()).groupBy("account_id")
              .agg(F.min("customer_id").alias("_first")))
     holders = cust.where(F.col("account_id").isNotNull()).join(first, "account_id")
-    lines = balances_at(tables.postings(), dates).select("as_of", "account_id", "currency", "balance", names)
+    lines = balances_at(tables.postings(), dates, end_of_day=end_of_day).select("as_of", "account_id", "currency", "balance", names)
     demand = (lines.withColumn("bucket", bucket(F.col("currency")))
               .groupBy("scenario", "as_of", "account_id", "bucket")
               .agg(F.sum(_in_scenarios(scenarios, "balance")).alias("amount")))
@@ -208,7 +208,7 @@ def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence) -> DataF
 
 
 def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
-                 scenarios: Sequence | None = None) -> DataFrame:
+                 scenarios: Sequence | None = None, end_of_day: bool = False) -> DataFrame:
     """as_of, line_no, section, item, amount, pct for every report line and date.
 
     Headings I-III hold the sum of their details; a detail's share is its
@@ -218,11 +218,12 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
     line and its section heading) and a single aggregation sums them all, so
     no upstream plan is evaluated twice. With `scenarios` (a list of
     (name, Rates)), every line is produced per scenario and a `scenario`
-    column leads the output.
+    column leads the output. With `end_of_day`, balances include the date's own
+    postings; by default they stop at midnight at its start.
     """
     named = scenarios is not None
     scenarios = list(scenarios) if named else [("", rates)]
-    facts = _report_facts(tables, dates, scenarios)
+    facts = _report_facts(tables, dates, scenarios, end_of_day)
     sub_bucket = F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2)
     is_demand = F.col("product") == "demand"
     typed = F.col("type_id").isNotNull() & (is_demand | (F.col("product") == "term"))
@@ -267,10 +268,13 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
 
 
 def deposit_report(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,
-                   rates: Rates = STANDARD) -> DataFrame:
-    """The two-date report: line_no, section, item, opening/closing amount and pct."""
+                   rates: Rates = STANDARD, end_of_day: bool = False) -> DataFrame:
+    """The two-date report: line_no, section, item, opening/closing amount and pct.
+
+    `end_of_day` counts the postings of the dates themselves, which the report leaves out by default.
+    """
     o, c = as_date(opening), as_date(closing)
-    lines = report_lines(tables, [o, c], rates)
+    lines = report_lines(tables, [o, c], rates, end_of_day=end_of_day)
     return (lines.groupBy("line_no", "section", "item").agg(
         F.max(F.when(F.col("as_of") == F.lit(o), F.col("amount"))).alias("opening_amount"),
         F.max(F.when(F.col("as_of") == F.lit(o), F.col("pct"))).alias("opening_pct"),
@@ -293,8 +297,8 @@ def deposit_shares_job(spark: SparkSession, source_dir: str, opening=DEFAULT_OPE
 
 
 def deposit_report_job(spark: SparkSession, source_dir: str, opening=DEFAULT_OPENING,
-                       closing=DEFAULT_CLOSING) -> DataFrame:
-    return deposit_report(load_tables(spark, source_dir), opening, closing)
+                       closing=DEFAULT_CLOSING, end_of_day: bool = False) -> DataFrame:
+    return deposit_report(load_tables(spark, source_dir), opening, closing, end_of_day=end_of_day)
 
 
 def demand_by_currency_job(spark: SparkSession, source_dir: str, opening=DEFAULT_OPENING,

@@ -20,16 +20,13 @@ from vaultline.operators.positions import customer_position_parts
 from vaultline.operators.snapshot import carried_bins, latest_on_grid, visible_at_cutoff, visible_end_of_day
 from vaultline.plans.loads import deposits_load
 from vaultline.plans.report import report_lines
-from vaultline.sources.tables import Tables, load_tables
+from vaultline.sources.tables import Tables, job
 
-# Default ranges: the ledger spans 2023-2024; daily views default to 2024,
-# and the full per-line daily snapshot to the report month of June 2024.
+# Default ranges: the years that the ledger spans.
 DEFAULT_FIRST_MONTH = "2023-01-01"
 DEFAULT_LAST_MONTH = "2024-12-01"
-DEFAULT_FROM_DAY = "2024-01-01"
+DEFAULT_FROM_DAY = "2023-01-01"
 DEFAULT_TO_DAY = "2024-12-31"
-DEFAULT_SNAPSHOT_FROM = "2024-06-01"
-DEFAULT_SNAPSHOT_TO = "2024-06-30"
 KEYS = ["account_id", "currency"]
 
 
@@ -55,7 +52,7 @@ def month_end_balances(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_mon
                        rates.to_base(F.col("balance"), F.col("currency")).alias("amount_vnd"))
 
 
-def daily_balance_snapshots(tables: Tables, from_day=DEFAULT_SNAPSHOT_FROM, to_day=DEFAULT_SNAPSHOT_TO,
+def daily_balance_snapshots(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=DEFAULT_TO_DAY,
                             rates: Rates = STANDARD) -> DataFrame:
     """End-of-day balance of every line for each day, carried over days without postings."""
     snap = latest_on_grid(tables.postings(), KEYS, visible_end_of_day(), from_day, to_day, grid="day")
@@ -111,7 +108,7 @@ def demand_totals_rolling(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=DEFA
     t = grid_totals(tables.postings(), visible_end_of_day(), start, to_day, "day")
     w = Window.partitionBy("bucket").orderBy("as_of").rowsBetween(-(window_days - 1), 0)
     return (t.select(F.col("as_of").alias("day"), "bucket",
-                     F.avg(F.col("amount_vnd").cast("double")).over(w).alias("avg_vnd"),
+                     (F.sum("amount_vnd").over(w).cast("double") / F.count("amount_vnd").over(w)).alias("avg_vnd"),
                      F.min("amount_vnd").over(w).alias("min_vnd"), F.max("amount_vnd").over(w).alias("max_vnd"))
             .where(F.col("day") >= F.lit(as_date(from_day))))
 
@@ -147,7 +144,7 @@ def demand_net_change_by_month(tables: Tables, first_month=DEFAULT_FIRST_MONTH,
             .where(F.col("month_end") >= F.lit(ends[0])))
 
 
-def average_daily_balance(tables: Tables, first_month=DEFAULT_FROM_DAY, last_month=DEFAULT_LAST_MONTH) -> DataFrame:
+def average_daily_balance(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_month=DEFAULT_LAST_MONTH) -> DataFrame:
     """Average end-of-day balance per line and month (days before the first posting as 0)."""
     start, end = _month_range(first_month, last_month)
     carried = carried_bins(tables.postings(), KEYS, visible_end_of_day(), start, end, "day")
@@ -187,7 +184,7 @@ def daily_live_deposit_totals(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=
                     F.sum(F.coalesce("amt", zero())).over(running).cast(AMOUNT).alias("amount_vnd")))
 
 
-def customer_month_end_positions(tables: Tables, first_month=DEFAULT_FROM_DAY, last_month=DEFAULT_LAST_MONTH,
+def customer_month_end_positions(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_month=DEFAULT_LAST_MONTH,
                                  rates: Rates = STANDARD) -> DataFrame:
     """Every customer's position at each month end (rows with money or a live deposit)."""
     ends = month_ends(first_month, last_month)
@@ -199,7 +196,7 @@ def customer_month_end_positions(tables: Tables, first_month=DEFAULT_FROM_DAY, l
                     "total_vnd"))
 
 
-def customer_attrition(tables: Tables, first_month=DEFAULT_FROM_DAY, last_month=DEFAULT_LAST_MONTH,
+def customer_attrition(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_month=DEFAULT_LAST_MONTH,
                        rates: Rates = STANDARD) -> DataFrame:
     """Customers who held a positive position at one month end and nothing at the next.
 
@@ -234,23 +231,15 @@ def month_end_report_series(tables: Tables, first_month=DEFAULT_FIRST_MONTH, las
         F.col("as_of").alias("month_end"), "line_no", "section", "item", "amount", "pct")
 
 
-def _job(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(load_tables(spark, source_dir))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-account_activity_monthly_job = _job(account_activity_monthly)
-month_end_balances_job = _job(month_end_balances)
-daily_balance_snapshots_job = _job(daily_balance_snapshots)
-daily_demand_totals_job = _job(daily_demand_totals)
-demand_totals_rolling_job = _job(demand_totals_rolling)
-demand_restatement_job = _job(demand_restatement)
-demand_net_change_by_month_job = _job(demand_net_change_by_month)
-average_daily_balance_job = _job(average_daily_balance)
-daily_live_deposit_totals_job = _job(daily_live_deposit_totals)
-customer_month_end_positions_job = _job(customer_month_end_positions)
-month_end_report_series_job = _job(month_end_report_series)
-customer_attrition_job = _job(customer_attrition)
+account_activity_monthly_job = job(account_activity_monthly)
+month_end_balances_job = job(month_end_balances)
+daily_balance_snapshots_job = job(daily_balance_snapshots)
+daily_demand_totals_job = job(daily_demand_totals)
+demand_totals_rolling_job = job(demand_totals_rolling)
+demand_restatement_job = job(demand_restatement)
+demand_net_change_by_month_job = job(demand_net_change_by_month)
+average_daily_balance_job = job(average_daily_balance)
+daily_live_deposit_totals_job = job(daily_live_deposit_totals)
+customer_month_end_positions_job = job(customer_month_end_positions)
+month_end_report_series_job = job(month_end_report_series)
+customer_attrition_job = job(customer_attrition)

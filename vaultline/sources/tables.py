@@ -10,8 +10,10 @@ job that only needs "the latest posting" never pays for a distinct.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +102,22 @@ class Tables:
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """Read the five source tables from `source_dir` (one Parquet file or folder each)."""
     return Tables(**{name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS})
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where nothing was written yet. Other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A plan over Tables as a job over a folder: (spark, source_dir, **parameters of the plan)."""
+    def run(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
+        return plan(load_tables(spark, source_dir), **parameters)
+    run.__name__ = f"{plan.__name__}_job"
+    run.__doc__ = plan.__doc__
+    return run

@@ -10,9 +10,9 @@ restartable streams consume them:
 * `run_daily_stream` does the same and then recomputes the daily counts of
   exactly the dates the batch touched, overwriting only those partitions:
   late postings update the earlier days they belong to.
-* `run_latest_balance_stream` keeps the latest posting per (account,
-  currency) in Spark's state store (a streaming aggregation that survives
-  restarts through its checkpoint) and writes each batch's changed lines.
+* `run_latest_balance_stream` upserts the latest posting per (account,
+  currency) into a current-balance table, rewriting only the slots (hashed
+  groups of lines) that a batch touches.
 
 Every stream uses the available-now trigger by default: it processes what
 has landed, in micro-batches, then stops; run it again to continue.
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.money import bucket
 from vaultline.functions.text import clean_code
@@ -30,6 +29,7 @@ from vaultline.functions.time import posting_order
 from vaultline.plans.loads import LEDGER_COLUMNS, clean_ledger_rows
 from vaultline.session import work_dir
 from vaultline.sources.schemas import LEDGER
+from vaultline.sources.tables import read_or_none
 
 
 def landing_glob(source_dir: str) -> str:
@@ -44,13 +44,6 @@ def posting_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append_new_postings(batch: DataFrame, target_dir: str) -> list:
     """Append the batch's unseen postings; return the txn_dates it touched."""
     spark = batch.sparkSession
@@ -59,7 +52,7 @@ def _append_new_postings(batch: DataFrame, target_dir: str) -> list:
         dates = [r[0] for r in clean.select("txn_date").distinct().collect()]
         if not dates:
             return []
-        existing = _read_or_none(spark, target_dir)
+        existing = read_or_none(spark, target_dir)
         new = clean
         if existing is not None:
             seen = existing.where(F.col("txn_date").isin(dates)).select("txn_id")
@@ -109,40 +102,57 @@ def run_daily_stream(spark: SparkSession, source_path: str, postings_dir: str, d
     return query
 
 
-def run_latest_balance_stream(spark: SparkSession, source_path: str, changes_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Maintain each line's latest posting; write every batch's changed lines.
+def _latest_lines(rows: DataFrame) -> DataFrame:
+    """The latest posting of each line: slot, account_id, currency, txn_id, txn_time, balance."""
+    posting = F.max_by(F.struct("txn_id", "txn_time", "balance"), posting_order())
+    return rows.groupBy("slot", "account_id", "currency").agg(posting.alias("p")).select(
+        "slot", "account_id", "currency", "p.*")
+
 
-    The running maximum of (txn_time, txn_id) per line lives in the state
-    store, so a late posting replaces the current one only if it is later.
+def _upsert_latest(batch: DataFrame, batch_id: int, table_dir: str, staging_dir: str, slots: int) -> None:
+    """Merge a batch into the table's slots.
+
+    The merged slots are staged in full before any slot is replaced. A batch
+    that is replayed after a stop in the middle of the replacement finds its
+    id there and only replaces again, so no line is lost.
+    """
+    spark = batch.sparkSession
+    staged = read_or_none(spark, f"{staging_dir}/complete")
+    if staged is None or staged.first()["batch_id"] != batch_id:
+        lines = _latest_lines(
+            batch.where(F.col("txn_time").isNotNull())
+            .select("account_id", clean_code("currency").alias("currency"), "txn_id", "txn_time", "balance")
+            .withColumn("slot", F.pmod(F.xxhash64("account_id", "currency"), F.lit(slots)).cast("int")))
+        current = read_or_none(spark, table_dir)
+        if current is not None:
+            touched = [r[0] for r in lines.select("slot").distinct().collect()]
+            lines = _latest_lines(lines.unionByName(current.where(F.col("slot").isin(touched))))
+        lines.write.mode("overwrite").parquet(f"{staging_dir}/lines")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{staging_dir}/complete")
+    (spark.read.parquet(f"{staging_dir}/lines").hint("rebalance", "slot").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(table_dir))
+
+
+def run_latest_balance_stream(spark: SparkSession, source_path: str, table_dir: str, checkpoint_dir: str,
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              slots: int = 64):
+    """Keep the current-balance table in `table_dir` up to date as postings stream in.
+
+    A late posting replaces the current one only if it is later by business
+    time. `slots` is fixed for the life of a table; choose it so that a slot
+    stays small enough to rewrite.
     """
-    p = (posting_stream(spark, source_path, max_files_per_trigger)
-         .where(F.col("txn_time").isNotNull())
-         .select("account_id", clean_code("currency").alias("currency"), "txn_id", "txn_time", "balance")
-         .withColumn("_ord", posting_order()))
-    latest = p.groupBy("account_id", "currency").agg(
-        F.max("_ord").alias("_ord"), F.max_by("txn_id", "_ord").alias("txn_id"),
-        F.max_by("txn_time", "_ord").alias("txn_time"), F.max_by("balance", "_ord").alias("balance"))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(write_changes)
-              .option("checkpointLocation", checkpoint_dir))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _upsert_latest(batch, batch_id, table_dir, f"{checkpoint_dir}/staged", slots)
+
+    writer = (posting_stream(spark, source_path, max_files_per_trigger).writeStream
+              .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def current_balances(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current-balance table: the latest change written for each line."""
-    ch = spark.read.parquet(changes_dir)
-    return ch.groupBy("account_id", "currency").agg(
-        F.max_by("txn_id", "_ord").alias("txn_id"), F.max_by("txn_time", "_ord").alias("txn_time"),
-        F.max_by("balance", "_ord").alias("balance"))
-
-
 # ------------------------------------------------- entry points (spark, dir)
 def ledger_stream_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the ledger files of `source_dir` into a fresh clean posting table and return it."""
@@ -162,5 +172,5 @@ def daily_postings_stream_job(spark: SparkSession, source_dir: str) -> DataFrame
 def latest_balance_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the ledger files into the current-balance table and return it."""
     w = work_dir(spark, "latest_balance_stream")
-    run_latest_balance_stream(spark, landing_glob(source_dir), f"{w}/changes", f"{w}/checkpoint")
-    return current_balances(spark, f"{w}/changes")
+    run_latest_balance_stream(spark, landing_glob(source_dir), f"{w}/balances", f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/balances").drop("slot")

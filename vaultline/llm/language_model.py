@@ -56,36 +56,39 @@ def _tokens(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np
         place = np.searchsorted(frequent, w.hashes).clip(0, len(frequent) - 1)
         token = np.where(frequent[place] == w.hashes, place, token)
     row, i = np.repeat(np.arange(len(batch)), np.diff(w.bounds)), np.arange(len(token))
-    near = np.full((len(token), len(PLACES)), TOKENS)
+    near = np.full((len(token), len(PLACES)), TOKENS, np.uint8)
     for k, d in enumerate(PLACES):
         j = (i + d).clip(0, len(token) - 1)
         near[:, k] = np.where((i + d == j) & (row[j] == row), token[j], TOKENS)
     return token, near, w.bounds
 
 
-def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and the log-probability of every token."""
+def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hidden layer, and of every token (a row each) its score and its exponential, shifted alike for each word."""
     inward, outward, bias = parts
-    hidden = np.tanh(sum(inward[k][near[:, k]] for k in range(len(PLACES))))
-    logits = hidden @ outward.T + bias
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return hidden, logits
+    hidden = inward[0].take(near[:, 0], 0)
+    for k in range(1, len(PLACES)):
+        hidden += inward[k].take(near[:, k], 0)
+    np.tanh(hidden, hidden)
+    logits = outward @ hidden.T
+    logits += bias[:, None]
+    logits -= logits.max(0)
+    return hidden, logits, np.exp(logits)
 
 
 def _learn(token: np.ndarray, near: np.ndarray, values: np.ndarray, past: np.ndarray) -> None:
     """One step down the slope of the mean log-probability (AdaGrad), in place."""
     parts, slope = _parts(values), np.zeros_like(values)
     inward, outward, bias = _parts(slope)
-    hidden, logs = _forward(near, parts)
-    error = np.exp(logs)
-    error[np.arange(len(token)), token] -= 1
-    error /= len(token)
-    outward[:], bias[:] = error.T @ hidden, error.sum(0)
-    back = (error @ parts[1]) * (1 - hidden**2)
+    hidden, _, error = _forward(near, parts)
+    error /= error.sum(0) * np.float32(len(token))
+    error[token, np.arange(len(token))] -= np.float32(1 / len(token))
+    outward[:], bias[:] = error @ hidden, error.sum(1)
+    back = (error.T @ parts[1]) * (1 - hidden**2)
     for k in range(len(PLACES)):
-        cells = near[:, k, None] * WIDTH + np.arange(WIDTH)
-        inward[k] = np.bincount(cells.ravel(), back.ravel(), inward[k].size).reshape(inward[k].shape)
+        order = np.argsort(near[:, k], kind="stable")
+        first = np.flatnonzero(np.diff(near[order, k], prepend=-1))
+        inward[k, near[order[first], k]] = np.add.reduceat(back.take(order, 0), first, 0)
     past += slope**2
     values -= RATE * slope / np.sqrt(past)
 
@@ -141,7 +144,8 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
             logs = np.zeros(len(token) + 1)
             for i in range(0, len(token), BATCH):
                 t = token[i:i + BATCH]
-                logs[i + 1:i + 1 + len(t)] = _forward(near[i:i + BATCH], parts)[1][np.arange(len(t)), t]
+                _, logits, each = _forward(near[i:i + BATCH], parts)
+                logs[i + 1:i + 1 + len(t)] = logits[t, np.arange(len(t))] - np.log(each.sum(0))
             sums = np.cumsum(logs)
             total, n = sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds)
             mean = pa.array(total / np.maximum(n, 1), mask=n == 0)

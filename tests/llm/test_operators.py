@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from vaultline.llm import (byte_bpe, decontamination, language_model, licenses, line_quality, near_duplicates,
                            personal_data, quality, secrets, token_files)
@@ -78,10 +79,11 @@ def test_benchmark_items_in_short_and_long_documents(spark):
 
 def test_token_files_round_trip(spark, scratch):
     source = token_files.vocabulary()
-    texts = ODD + [(20, "The end <|endoftext|> it's 12 o'clock")]
+    texts = ODD + [(20, "The end <|endoftext|> it's 12 o'clock"), (21, "Été. ÉTÉ!! été.'s İ> x\u0301, a\t'LL\u3000b's,")]
     token_files.write_tokens(documents(spark, texts), source, f"{scratch}/tokens")
     rows = sorted(token_files.read_tokens(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
-    tokenizer, _ = token_files._tokenizer(source)
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.encode_special_tokens = True
     expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [token_files.END] for i, t in texts}
     assert [r.doc_id for r in rows] == sorted((i for i, _ in texts), key=lambda i: -1 if i is None else i)
     start = 0

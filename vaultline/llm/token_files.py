@@ -17,6 +17,8 @@ without the others. Spark writes the files, so a task that is lost is done again
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vaultline.llm.words import slices
 from vaultline.session import work_dir
@@ -36,25 +39,50 @@ END = 2
 REMEMBERED = 1_000_000
 
 
+#: How VOCABULARY splits lower-case ASCII text, white space left out.
+_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+#: A word that ends in a Latin letter, and ASCII punctuation after it: always separate pieces.
+_LETTERS_AND_MARKS = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])([!-&(-/:-@\[-`{-~]+)")
+
+
+class _Encoder:
+    """VOCABULARY's tokenizer with a memory of words and of their pieces.
+
+    No token crosses a space or a piece, so each piece is encoded once and found
+    again in other words.
+    """
+
+    def __init__(self, source: str) -> None:
+        self.whole = Tokenizer.from_str(source)
+        self.whole.encode_special_tokens = True
+        self.plain = Tokenizer(self.whole.model)
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as unsigned 16-bit integers."""
+        cut = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        self._learn(list({w for x in cut for w in x if w not in self.words}))
+        return [b"".join(map(self.words.__getitem__, x)) for x in cut]
+
+    def _learn(self, new: list[str]) -> None:
+        split = [_ASCII_PIECES.findall(w.lower()) if w.isascii() else m.groups() if (m := _LETTERS_AND_MARKS.fullmatch(w)) else (w,) for w in new]
+        unknown = {p for x in split for p in x if p not in self.pieces}
+        for tokenizer, pieces in ((self.plain, [p for p in unknown if p.isascii()]), (self.whole, [p for p in unknown if not p.isascii()])):
+            for p, e in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+                self.pieces[p] = array("H", e.ids).tobytes()
+        for w, x in zip(new, split):
+            self.words[w] = b"".join(map(self.pieces.__getitem__, x))
+
+
 @lru_cache(1)
-def _tokenizer(source: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    t = Tokenizer.from_str(source)
-    t.encode_special_tokens = True
-    return t, {"": b""}
-
-
-def _ids(texts: list[str], source: str) -> list[bytes]:
-    """Each text's ids as unsigned 16-bit integers. No token crosses a space, so each word is encoded once."""
-    tokenizer, known = _tokenizer(source)
-    cut = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for x in cut for w in x if w not in known})
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        known[""] = b""
-        new = list({w for x in cut for w in x if w})
-    for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[w] = np.array(e.ids, np.uint16).tobytes()
-    return [b"".join(map(known.__getitem__, x)) for x in cut]
+def _encoder(source: str) -> _Encoder:
+    return _Encoder(source)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -134,7 +162,7 @@ def _checkpoints(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> None:
-    """Encode documents (doc_id, text) by a tokenizers vocabulary (its JSON text) and write them to folder.
+    """Encode documents (doc_id, text) by VOCABULARY (tokenizer holds its JSON text) and write them to folder.
 
     Each document ends with the id END; one without text holds only that.
     Documents without doc_id come first. Rows that share a doc_id all stay, in a
@@ -146,7 +174,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> None:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END], np.uint16).tobytes()
         for b in slices(batches, "text"):
-            blobs = [x + end for x in _ids(b.column("text").fill_null("").to_pylist(), source.value)]
+            blobs = [x + end for x in _encoder(source.value).ids(b.column("text").fill_null("").to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(blobs, pa.binary())], ["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

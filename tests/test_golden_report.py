@@ -58,6 +58,19 @@ def test_as_written_report(spark):
     assert got == expected
 
 
+def test_as_written_sections_alone(spark):
+    """Each section by itself gives the amounts that the report shows."""
+    t = golden(spark)
+    demand = rows(as_written.demand_by_currency_as_written(t, OPENING, CLOSING))
+    assert [r[-2:] for r in demand] == [dec("5000000.50", "6000000.50"), dec("2500000.00", "5330000.00")]
+    term = rows(as_written.term_by_currency_as_written(t, OPENING, CLOSING))
+    assert {r[0]: r[-2:] for r in term} == {"VND": dec("19000000.00", "0.00"), "USD": dec("11000000.00", "11000000.00"),
+                                            "EUR": dec("0.00", "8250000.00")}
+    assert rows(as_written.individual_deposits_as_written(t, OPENING, CLOSING)) == [dec("11000071.00", "2650080.00")]
+    shares = {r[0]: r[-2:] for r in rows(as_written.deposit_shares_as_written(t, OPENING, CLOSING))}
+    assert len(shares) == 15 and shares[9] == dec("80.00", "100.00") and shares[2] == dec("0.00", "0.00")
+
+
 def test_swapping_dates_swaps_columns(spark):
     t = golden(spark)
     a = rows(report.deposit_report(t, OPENING, CLOSING))

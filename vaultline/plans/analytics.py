@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
-from vaultline.functions.time import as_date, month_ends
+from vaultline.functions.time import as_date, cutoff, month_ends
 from vaultline.operators.positions import demand_by_account, live_deposits_at
 from vaultline.operators.sequence import with_predecessor
 from vaultline.operators.snapshot import latest_as_of
@@ -166,6 +166,34 @@ def balance_jumps(tables: Tables, k: int = 1000) -> DataFrame:
                       "txn_id", "account_id", "currency", "txn_time", "change", "change_vnd")
 
 
+def account_turnover(tables: Tables, from_day="2023-12-31", to_day="2024-06-30") -> DataFrame:
+    """Opening balance, money in, money out and closing balance per account and currency.
+
+    Movements are differences of consecutive balances after from_day up to
+    to_day; those next to an unknown balance count as unexplained. Of the
+    postings before the period only each line's latest is compared, so the
+    sequence covers the period alone.
+    """
+    f, t = as_date(from_day), as_date(to_day)
+    if f > t:
+        raise ValueError("from_day must not be after to_day")
+    columns, line = ["account_id", "currency", "txn_time", "txn_id", "balance"], ["account_id", "currency"]
+    postings = clean_ledger_rows(tables.ledger).select(columns).where(F.col("txn_time") <= cutoff(t))
+    inside = F.col("txn_time") > cutoff(f)
+    rows = latest_as_of(postings, [f]).select(columns).unionByName(postings.where(inside).distinct())
+    seq = with_predecessor(rows, line, ["txn_time", "txn_id"], F.date_trunc("hour", F.col("txn_time")), ["balance"])
+    known = lambda c: F.coalesce(F.col(c), F.lit(0).cast("decimal(18,2)"))
+    move = known("balance") - known("prev_balance")
+    unknown = F.col("balance").isNull() | (F.col("has_prev") & F.col("prev_balance").isNull())
+    total = lambda when, value: F.coalesce(F.sum(F.when(inside & when, value)), F.lit(0)).cast("decimal(38,2)")
+    last = lambda when: F.max(F.when(when, F.struct("txn_time", "txn_id", known("balance").alias("balance"))))["balance"]
+    return seq.groupBy(*line).agg(
+        F.coalesce(last(~inside), F.lit(0)).cast("decimal(18,2)").alias("opening_balance"),
+        total(~unknown & (move > 0), move).alias("credits"), total(~unknown & (move < 0), -move).alias("debits"),
+        total(unknown, move).alias("unexplained"), last(F.lit(True)).alias("closing_balance"),
+        F.count(F.when(inside, 1)).alias("postings"))
+
+
 def demand_balance_forecast(tables: Tables, first_month="2023-01-01", last_month="2024-12-01",
                             horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of month-end demand totals per bucket for the next months.
@@ -235,3 +263,4 @@ balance_jumps_job = job(balance_jumps)
 rate_sensitivity_grid_job = job(rate_sensitivity_grid)
 demand_balance_forecast_job = job(demand_balance_forecast)
 customer_segments_job = job(customer_segments)
+account_turnover_job = job(account_turnover)

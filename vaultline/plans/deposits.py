@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import AMOUNT, STANDARD, Rates, bucket, zero
@@ -172,6 +172,53 @@ def deposit_flow_bridge(tables: Tables, from_day=DEFAULT_BRIDGE_FROM, to_day=DEF
         *[F.coalesce(c, zero()).cast(AMOUNT).alias(c) for c in money_cols])
 
 
+def split_placements(tables: Tables, threshold=DEFAULT_PLACEMENT_THRESHOLD, window_days: int = 7) -> DataFrame:
+    """Customers whose placements below the threshold reach it together within a few days.
+
+    A row per customer and day on which such a window ends with a placement.
+    Placements are added up per customer and day first, so the window holds one
+    row per day however many deposits a customer places.
+    """
+    small = _valid(tables).where(F.col("customer_id").isNotNull() & (F.col("amount_vnd") > 0)
+                                 & (F.col("amount_vnd") < F.lit(threshold)))
+    daily = small.groupBy("customer_id", F.col("start_date").alias("window_end")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_vnd").alias("vnd"))
+    recent = (Window.partitionBy("customer_id").orderBy(F.unix_date("window_end"))
+              .rangeBetween(1 - int(window_days), Window.currentRow))
+    return (daily.select("customer_id", "window_end", F.min("window_end").over(recent).alias("first_start"),
+                         F.sum("n").over(recent).alias("placements"),
+                         F.sum("vnd").over(recent).cast(AMOUNT).alias("amount_vnd"))
+            .where((F.col("placements") > 1) & (F.col("amount_vnd") >= F.lit(threshold))))
+
+
+def customer_cohort_retention(tables: Tables, last_month="2024-12-01") -> DataFrame:
+    """Of the customers who placed their first deposit in a month, how many hold one at later month ends.
+
+    A row per cohort (first day of its month) and number of months after it, up
+    to last_month. Deposits are spread over the month ends at which they are
+    live and added up per customer before the cohort is looked up.
+    """
+    end = as_date(last_month)
+    last = end.year * 12 + end.month
+    number = lambda c: F.year(c) * 12 + F.month(c)
+    held = _valid(tables).where(F.col("customer_id").isNotNull() & (number("start_date") <= last))
+    first = held.groupBy("customer_id").agg(F.min(number("start_date")).alias("first"))
+    # A deposit is live at the end of its first month, and of the others before the month in which it matures.
+    until = F.least(number("maturity_date") - 1, F.lit(last))
+    live = (held.where(number("start_date") <= until)
+            .select("customer_id", "amount_vnd", F.explode(F.sequence(number("start_date"), until)).alias("month"))
+            .groupBy("customer_id", "month").agg(F.sum("amount_vnd").alias("vnd")))
+    active = (live.join(first, "customer_id").groupBy("first", (F.col("month") - F.col("first")).alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("vnd").alias("vnd")))
+    cells = (first.groupBy("first").agg(F.count(F.lit(1)).alias("customers"))
+             .withColumn("months_after", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("first")))))
+    month = F.col("first") - 1
+    return cells.join(active, ["first", "months_after"], "left").select(
+        F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("cohort"), "months_after", "customers",
+        F.coalesce("active", F.lit(0).cast("bigint")).alias("active"), F.coalesce("vnd", zero()).cast(AMOUNT).alias("amount_vnd"),
+        (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("retention"))
+
+
 maturities_by_month_job = job(maturities_by_month)
 new_deposits_by_month_job = job(new_deposits_by_month)
 deposit_term_mix_job = job(deposit_term_mix)
@@ -179,3 +226,5 @@ deposit_rollovers_job = job(deposit_rollovers)
 large_placements_job = job(large_placements)
 deposit_maturity_ladder_job = job(deposit_maturity_ladder)
 deposit_flow_bridge_job = job(deposit_flow_bridge)
+split_placements_job = job(split_placements)
+customer_cohort_retention_job = job(customer_cohort_retention)

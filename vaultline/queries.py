@@ -62,6 +62,8 @@ QUERIES = {
     "large_placements": deposits.large_placements_job,
     "deposit_maturity_ladder": deposits.deposit_maturity_ladder_job,
     "deposit_flow_bridge": deposits.deposit_flow_bridge_job,
+    "split_placements": deposits.split_placements_job,
+    "customer_cohort_retention": deposits.customer_cohort_retention_job,
     "account_activity_monthly": series.account_activity_monthly_job,
     "month_end_balances": series.month_end_balances_job,
     "daily_balance_snapshots": series.daily_balance_snapshots_job,
@@ -83,6 +85,7 @@ QUERIES = {
     "report_at_custom_rates": analytics.report_at_custom_rates_job,
     "rate_sensitivity_grid": analytics.rate_sensitivity_grid_job,
     "balance_jumps": analytics.balance_jumps_job,
+    "account_turnover": analytics.account_turnover_job,
     "demand_balance_forecast": analytics.demand_balance_forecast_job,
     "customer_segments": analytics.customer_segments_job,
     "ledger_incremental_merge": incremental.ledger_incremental_merge_job,

@@ -184,6 +184,23 @@ def test_language_model_prefers_what_it_has_seen(spark):
     assert language_model.scores(docs.limit(0), language_model.fit(docs.limit(0))).count() == 0
 
 
+def test_language_model_scores_every_word(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 90)
+    monkeypatch.setattr(language_model, "PART", 1000)
+    text = made_up(3000, 1)
+    docs = documents(spark, [(i, text) for i in range(3)] + ODD)
+    model = language_model.fit(docs)
+    words = text.split()
+    seen = max(words[2000:], key=len)
+    other = text.replace(seen, "zzz" + seen[-2:])
+    got = {r.doc_id: r for r in language_model.scores(documents(spark, [(1, text), (2, other), (2, other), (3, text.upper())]), model).collect()}
+    n = words.count(seen)
+    count = {r.word: r.n for r in model.counts.collect()}
+    assert sum(count.values()) == sum(len((t or "").encode().split()) for _, t in [(0, text)] * 3 + ODD)
+    assert got[1].log_likelihood - got[2].log_likelihood == pytest.approx(n * np.log(3 * n + 1))
+    assert got[3].log_likelihood == pytest.approx(got[1].log_likelihood)
+
+
 def test_license_notices(spark):
     texts = [(i * 10 + k, f"{made_up(40 + i, i)} {notice} {made_up(30, k)}") for i, (_, notices) in enumerate(licenses.NOTICES.items()) for k, notice in enumerate(notices)]
     expected = {(i * 10 + k, name) for i, (name, notices) in enumerate(licenses.NOTICES.items()) for k in range(len(notices))}

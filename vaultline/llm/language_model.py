@@ -4,7 +4,12 @@ Each word is predicted from the two words on either side; a document's score is
 the sum of the log-probabilities of all its words (its pseudo-log-likelihood).
 The network adds up an embedding for each neighbour, applies tanh and gives
 every token a probability. Tokens are the most frequent words of the corpus;
-other words share tokens by their ending.
+other words share tokens by their ending. Among the words of an ending, each has
+the share that it has in the corpus, and words that the corpus lacks have that of
+one more word seen once. So the score depends on every word.
+
+The counts of all words stay in Spark. Only the COMMON ones are sent to every
+task; the other words of the documents go to where their counts are.
 
 Training reads the whole corpus ROUNDS times. Every task trains on its own
 documents, then the parameters are averaged by the tasks' word counts; Spark
@@ -22,18 +27,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.words import mix, slices, text_bytes, words
+from vaultline.session import work_dir
 
 FREQUENT, ENDINGS = 80, 48
 TOKENS, WIDTH = FREQUENT + ENDINGS, 16
 PLACES = (-2, -1, 1, 2)
 ROUNDS, RATE, BATCH = 2, 0.05, 2048
+#: Words whose counts every task holds; running words of the corpus for each part that the other counts are split into.
+COMMON, PART = 10_000, 4_000_000
+#: The lowest bits of a word's hash give way to its ending.
+_LOW = np.uint64(63)
+_FOLD = np.arange(256, dtype=np.uint64)
+_FOLD[65:91] += np.uint64(32)
 
 
 class Model(NamedTuple):
-    """Hashes of the frequent words; neighbour embeddings (one more token stands for no word), output weights and biases, end to end."""
+    """Hashes of the frequent words; neighbour embeddings (one more token stands for no word), output weights and biases, end to end.
+
+    Then hashes of the common words with log(count + 1), the logarithm of each
+    ending's sum of these, the number of parts, and all counts (word, n).
+    """
 
     frequent: np.ndarray
     values: np.ndarray
+    common: np.ndarray
+    common_logs: np.ndarray
+    ending_logs: np.ndarray
+    parts: int
+    counts: DataFrame | None
 
 
 SHAPES = [(len(PLACES), TOKENS + 1, WIDTH), (TOKENS, WIDTH), (TOKENS,)]
@@ -44,23 +65,37 @@ def _parts(values: np.ndarray) -> list[np.ndarray]:
     return [x.reshape(s) for x, s in zip(np.split(values, np.cumsum([np.prod(s) for s in SHAPES])[:-1]), SHAPES)]
 
 
-def _tokens(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's token, its neighbours' tokens, and where each text's words begin."""
+def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash with its ending, and where each text's words begin; A-Z count as a-z."""
     data, at = text_bytes(batch.column("text"))
     w = words(data, at)
     if not len(w.hashes):
-        return np.zeros(0, np.int64), np.zeros((0, len(PLACES)), np.int64), w.bounds
-    last = data[w.ends - 1].astype(np.uint64) + data[np.maximum(w.ends - 2, w.starts)].astype(np.uint64) * np.uint64(256)
-    token = FREQUENT + (mix(last) % np.uint64(ENDINGS)).astype(np.int64)
-    if len(frequent):
-        place = np.searchsorted(frequent, w.hashes).clip(0, len(frequent) - 1)
-        token = np.where(frequent[place] == w.hashes, place, token)
-    row, i = np.repeat(np.arange(len(batch)), np.diff(w.bounds)), np.arange(len(token))
+        return w.hashes, w.bounds
+    last = _FOLD[data[w.ends - 1]] + _FOLD[data[np.maximum(w.ends - 2, w.starts)]] * np.uint64(256)
+    return w.hashes & ~_LOW | mix(last) % np.uint64(ENDINGS), w.bounds
+
+
+def _find(word: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's place in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(word), np.int64), np.zeros(len(word), bool)
+    place = np.searchsorted(table, word).clip(0, len(table) - 1)
+    return place, table[place] == word
+
+
+def _tokens(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word, its token, its neighbours' tokens, and where each text's words begin."""
+    word, bounds = _words(batch)
+    if not len(word):
+        return word, np.zeros(0, np.int64), np.zeros((0, len(PLACES)), np.int64), bounds
+    place, there = _find(word, frequent)
+    token = np.where(there, place, FREQUENT + (word & _LOW).astype(np.int64))
+    row, i = np.repeat(np.arange(len(batch)), np.diff(bounds)), np.arange(len(token))
     near = np.full((len(token), len(PLACES)), TOKENS, np.uint8)
     for k, d in enumerate(PLACES):
         j = (i + d).clip(0, len(token) - 1)
         near[:, k] = np.where((i + d == j) & (row[j] == row), token[j], TOKENS)
-    return token, near, w.bounds
+    return word, token, near, bounds
 
 
 def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,24 +134,31 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches, "text"):
-        h, n = np.unique(words(*text_bytes(b.column("text"))).hashes, return_counts=True)
+        h, n = np.unique(_words(b)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def fit(docs: DataFrame) -> Model:
     """Train on all documents (doc_id, text). Without any words the model is left as it starts."""
     spark, texts = docs.sparkSession, _texts(docs)
-    counts = texts.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    model = Model(np.sort(np.array([r.word for r in top], np.int64).view(np.uint64)),
-                  np.random.default_rng(3).normal(0, 0.1, SIZE).astype(np.float32))
+    path = f"{work_dir(spark, 'words')}/counts"
+    texts.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    common = np.array([r.word for r in top], np.int64).view(np.uint64)
+    order = np.argsort(common)
+    rest = counts.where(~F.col("word").isin([r.word for r in top[:FREQUENT]])).groupBy(F.col("word").bitwiseAND(int(_LOW)).alias("ending"))
+    sums = {r.ending: r.n for r in rest.agg((F.sum("n") + F.count("n")).alias("n")).collect()}
+    model = Model(np.sort(common[:FREQUENT]), np.random.default_rng(3).normal(0, 0.1, SIZE).astype(np.float32),
+                  common[order], np.log1p([r.n for r in top])[order], np.log1p([sums.get(e, 0) for e in range(ENDINGS)]),
+                  (counts.agg(F.sum("n")).first()[0] or 0) // PART + 1, counts)
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast(model._replace(counts=None))
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             values, past, n = shared.value.values.copy(), np.full(SIZE, 1e-4, np.float32), 0
             for b in slices(batches, "text"):
-                token, near, _ = _tokens(b, shared.value.frequent)
+                _, token, near, _ = _tokens(b, shared.value.frequent)
                 for i in range(0, len(token), BATCH):
                     _learn(token[i:i + BATCH], near[i:i + BATCH], values, past)
                 n += len(token)
@@ -130,27 +172,70 @@ def fit(docs: DataFrame) -> Model:
     return model
 
 
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of values between every two edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _add_counts(sent: pa.Table, counts: pa.Table) -> pa.Table:
+    """Of one part: its documents as they are, and for each text key the sum of log(count + 1) of the words sent."""
+    columns = ["key", "doc_id", "n_words", "total"]
+    word, key = (np.frombuffer(b"".join(sent[c].drop_null().to_pylist()), t) for c, t in (("words", np.uint64), ("keys", np.int64)))
+    table = counts["word"].to_numpy().view(np.uint64)
+    order = np.argsort(table)
+    place, there = _find(word, table[order])
+    logs = np.zeros(len(word))
+    logs[there] = np.log1p(counts["n"].to_numpy()[order[place[there]]])
+    key, own = np.unique(key, return_inverse=True)
+    none = pa.nulls(len(key), pa.int64())
+    return pa.concat_tables([sent.filter(sent["n_words"].is_valid()).select(columns),
+                             pa.table([pa.array(key), none, none, pa.array(np.bincount(own, logs, len(key)).astype(float))], columns)])
+
+
 def scores(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_words, log_likelihood (the sum over all words) and mean_log_likelihood of each document row.
 
     Texts without words have a sum of 0 and no mean. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None))
+    schema = pa.schema([("part", pa.int64()), ("key", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
+                        ("total", pa.float64()), ("words", pa.binary()), ("keys", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _parts(shared.value.values)
+        m, number = shared.value, np.uint64(shared.value.parts)
+        parts = _parts(m.values)
         for b in slices(batches, "text"):
-            token, near, bounds = _tokens(b, shared.value.frequent)
+            word, token, near, bounds = _tokens(b, m.frequent)
             logs = np.zeros(len(token) + 1)
             for i in range(0, len(token), BATCH):
                 t = token[i:i + BATCH]
                 _, logits, each = _forward(near[i:i + BATCH], parts)
                 logs[i + 1:i + 1 + len(t)] = logits[t, np.arange(len(t))] - np.log(each.sum(0))
+            rare = np.flatnonzero(token >= FREQUENT)
+            place, there = _find(word[rare], m.common)
+            logs[rare + 1] += np.where(there, m.common_logs[place] if len(m.common) else 0, 0) - m.ending_logs[token[rare] - FREQUENT]
             sums = np.cumsum(logs)
             total, n = sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds)
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(n), pa.array(total), mean], ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-    return _texts(docs).mapInArrow(run, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+            key = b.column("key").to_numpy()
+            none = pa.nulls(len(b), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array((key.view(np.uint64) % number).astype(np.int64)), b.column("key"), b.column("doc_id"), pa.array(n), pa.array(total), none, none], schema=schema)
+            rare = rare[~there]
+            part = ((word[rare] >> np.uint64(32)) % number).astype(np.min_scalar_type(m.parts))
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(m.parts + 1))
+            none = [pa.nulls(m.parts, schema.field(c).type) for c in ("key", "doc_id", "n_words", "total")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(m.parts)), *none, _packed(word[rare[order]], edges), _packed(np.repeat(key, n)[rare[order]], edges)], schema=schema)
+
+    texts = _texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    sent = texts.mapInArrow(run, "part long, key long, doc_id long, n_words long, total double, words binary, keys binary")
+    counts = model.counts.select(F.pmod(F.shiftrightunsigned("word", 32), F.lit(model.parts)).alias("part"), "word", "n")
+    sums = sent.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        _add_counts, "key long, doc_id long, n_words long, total double")
+    # Repeated rows share a key, and each gets its part of their sum.
+    rows = sums.groupBy("key").agg(F.first("doc_id", True).alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("total").alias("total"),
+                                   F.count("n_words").alias("copies")).where("copies > 0")
+    return (rows.select("doc_id", "n_words", (F.col("total") / F.col("copies")).alias("log_likelihood"), F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood")))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

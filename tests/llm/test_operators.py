@@ -175,6 +175,19 @@ def test_secrets_are_found_and_masked(spark):
     assert all('"[SECRET]"' in rows[i].text and rows[i].n_chars == len(rows[i].text) for i in range(8, 40))
 
 
+def test_secrets_of_many_kinds(spark):
+    # Every credential here is made up for the test.
+    rng = random.Random(5)
+    key = lambda n: "".join(rng.choice("0123456789abcdefghijkABCDEFGHIJK") for _ in range(n - 2)) + "a1"
+    kinds = [lambda: ("aws_secret_access_key = ", key(40), ""), lambda: ("", "sk_" + "live_" + key(24), ""), lambda: ("Authorization: Bearer ", key(32), ""),
+             lambda: ("", f"-----BEGIN RSA PRIVATE KEY-----\n{key(64)}\n{key(30)}==\n-----END RSA PRIVATE KEY-----", ""), lambda: ("", f"eyJ{key(20)}.eyJ{key(30)}.{key(43)}", "")]
+    planted = [(100 * k + i, *kind()) for k, kind in enumerate(kinds) for i in range(5)]
+    harmless = [(5000 + i, f"{made_up(20, i)} 41115555{i:08d} src/main/{made_up(1, i)}/settings_of_{made_up(1, i + 9)} the password is secret: the door") for i in range(40)]
+    docs = documents(spark, [(i, f"{made_up(20, i)} {a}{s}{b} {made_up(9, i)}") for i, a, s, b in planted] + harmless)
+    found = {(r.doc_id, r.secret) for r in secrets.secrets(docs).collect()}
+    assert found == {(i, s) for i, _, s, _ in planted}
+
+
 def test_language_model_prefers_what_it_has_seen(spark):
     usual = "the cat sat on the mat and the dog lay by the door "
     docs = documents(spark, [(100 + i, usual * 40) for i in range(30)] + ODD + [(900, " ".join(random.Random(1).sample((usual * 9).split(), 100)))])

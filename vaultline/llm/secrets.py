@@ -1,10 +1,12 @@
 """Find credentials in texts, with Spark's own functions and Spark ML only.
 
-Candidates are long tokens that could be keys. Most are not: numbers, names,
-long words. A random forest removes these by the candidate's length, its changes
+Candidates are long tokens that could be keys, and private key
+blocks. Most are not credentials: numbers, names, long
+words. A random forest removes these by the candidate's length, its changes
 between kinds of characters, how much of it the corpus's frequent words cover,
 the path it came from and the words beside it. It learns from labelled findings;
-without any, those in published formats stand for them (known_formats).
+without any, candidates that are clearly credentials or clearly harmless stand
+for them (known_formats), and the forest decides on the others.
 """
 
 from __future__ import annotations
@@ -17,11 +19,20 @@ from pyspark.sql import functions as F
 
 from vaultline.session import work_dir
 
+#: Formats that providers publish: AWS, GitHub, Slack, Google and Stripe keys, web tokens and private key blocks.
+FORMATS = (r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|[rs]k_(live|test)_[A-Za-z0-9]{16,}"
+           r"|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*|-----BEGIN [\s\S]+)$")
+_NAMES = r"(?:password|passwd|passphrase|pwd|secret|token|api_?key|accesskey|[_-]key|credential)s?[\"']?"
+ASSIGNED = rf"(?i)({_NAMES}\s*(:|=>?)\s*[\"']?|\bbearer\s+)$"
+#: Numbers, and plain words alone or joined as in names and paths.
+HARMLESS = r"^(?:[0-9+/_-]++|[/_-]*+(?:(?:[A-Z]++|[A-Z]?+[a-z]++)[0-9]{0,4}+(?:[/_-]++|$|(?=[A-Z][a-z]{2}))){1,500}+)$"
+#: Stands for a value that is filled in elsewhere.
+PLACEHOLDER = r"^(?:\$?[{(<\[].*|\$[A-Z_]+|\*+|[\w.]+[(\[].*)$"
+_PEM = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s{0,4}[A-Za-z0-9+/=]{16,}+){1,200})"
+_WEB = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+"
 #: A token of 12 characters or more with a digit, or of 20 or more.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|[A-Za-z0-9+/_-]{20,}+)"
-#: Formats that providers publish: AWS, GitHub, Slack and Google keys.
-FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key|credential)s?[\"']?\s*[:=]\s*[\"']?$"
+_TOKEN = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|[A-Za-z0-9+/_-]{20,}+)"
+CANDIDATE = f"{_PEM}|{_WEB}|{_TOKEN}"
 NAMED = r"(?i)(password|passwd|pwd|secret|token|key|credential|auth)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|\.lock)"
 NEAR = 40
@@ -40,7 +51,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), path.alias("path")).where(F.col("text").rlike(CANDIDATE))
     cut = (texts.withColumn("pieces", F.split("text", CANDIDATE, -1)).withColumn("found", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
            .select("doc_id", "path", F.xxhash64("text").alias("text_hash"), F.zip_with(
-               "found", F.transform("pieces", lambda p, i: F.struct(F.length(p).alias("gap"), F.right(p, F.lit(NEAR)).alias("before"), F.left(F.get("pieces", i + 1), F.lit(NEAR)).alias("after"))),
+               "found", F.transform("pieces", lambda p, i: F.struct(F.length(p).alias("gap"), F.right(F.concat(F.coalesce(F.right(F.get("found", i - 1), F.lit(NEAR)), F.lit("")), F.right(p, F.lit(NEAR))), F.lit(NEAR)).alias("before"), F.left(F.get("pieces", i + 1), F.lit(NEAR)).alias("after"))),
                lambda f, p: F.struct(f.alias("candidate"), p["gap"].alias("gap"), p["before"].alias("before"), p["after"].alias("after"))).alias("all")))
     rows = cut.select("doc_id", "path", "text_hash", F.posexplode("all").alias("place", "c")).where("c.candidate is not null").select(
         "doc_id", "path", "text_hash", "place", "c.*").dropDuplicates(["doc_id", "text_hash", "place"])
@@ -72,8 +83,11 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 
 def known_formats(found: DataFrame) -> DataFrame:
-    """Label candidates: 1 for published formats and values assigned to a name such as password, 0 for all others."""
-    return found.withColumn("label", (F.col("candidate").rlike(FORMATS) | (F.col("before").rlike(ASSIGNED) & F.col("candidate").rlike("[0-9]"))).cast("double"))
+    """Label candidates with FEATURES: 1 for credentials by format or by the name before them, 0 for harmless ones, null for unclear ones."""
+    text, assigned = F.col("candidate"), F.col("assigned") > 0
+    sure = text.rlike(FORMATS) | (assigned & (F.col("length") >= 6) & text.rlike(r"[^A-Za-z\s]") & ~text.rlike(PLACEHOLDER) & ~text.rlike(r"^[A-Za-z]+[.!?:)]+$"))
+    harmless = (~assigned & text.rlike(HARMLESS)) | (F.col("covered") >= 0.9)
+    return found.withColumn("label", F.when(sure, 1.0).when(harmless, 0.0))
 
 
 def _vectors(found: DataFrame) -> DataFrame:
@@ -99,11 +113,14 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     path = f"{work_dir(docs.sparkSession, 'secrets')}/candidates"
     with_features(candidates(docs), words).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    forest = fit(known_formats(found) if labelled is None else labelled)
+    known = known_formats(found)
+    forest = fit(known if labelled is None else labelled)
     if forest is None:
-        scored = known_formats(found).withColumn("probability", F.col("label"))
+        scored = known.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
-        scored = forest.transform(_vectors(found)).withColumn("probability", vector_to_array("probability")[1])
+        scored = forest.transform(_vectors(known)).withColumn("probability", vector_to_array("probability")[1])
+        if labelled is None:
+            scored = scored.withColumn("probability", F.coalesce("label", "probability"))
     return scored.where("probability >= 0.5").select(
         "doc_id", "start", (F.col("start") + F.length("candidate")).alias("end"), F.col("candidate").alias("secret"), "probability", "text_hash")
 

@@ -180,7 +180,8 @@ def test_secrets_of_many_kinds(spark):
     rng = random.Random(5)
     key = lambda n: "".join(rng.choice("0123456789abcdefghijkABCDEFGHIJK") for _ in range(n - 2)) + "a1"
     kinds = [lambda: ("aws_secret_access_key = ", key(40), ""), lambda: ("", "sk_" + "live_" + key(24), ""), lambda: ("Authorization: Bearer ", key(32), ""),
-             lambda: ("", f"-----BEGIN RSA PRIVATE KEY-----\n{key(64)}\n{key(30)}==\n-----END RSA PRIVATE KEY-----", ""), lambda: ("", f"eyJ{key(20)}.eyJ{key(30)}.{key(43)}", "")]
+             lambda: ("", f"-----BEGIN RSA PRIVATE KEY-----\n{key(64)}\n{key(30)}==\n-----END RSA PRIVATE KEY-----", ""), lambda: ("", f"eyJ{key(20)}.eyJ{key(30)}.{key(43)}", ""),
+             lambda: ('password = "', key(8), '"'), lambda: ("password: ", f"{key(4)}!{key(3)}$", ""), lambda: ("pwd='", f"a b,{key(3)}!", "'")]
     planted = [(100 * k + i, *kind()) for k, kind in enumerate(kinds) for i in range(5)]
     harmless = [(5000 + i, f"{made_up(20, i)} 41115555{i:08d} src/main/{made_up(1, i)}/settings_of_{made_up(1, i + 9)} the password is secret: the door") for i in range(40)]
     docs = documents(spark, [(i, f"{made_up(20, i)} {a}{s}{b} {made_up(9, i)}") for i, a, s, b in planted] + harmless)

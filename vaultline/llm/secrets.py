@@ -1,7 +1,7 @@
 """Find credentials in texts, with Spark's own functions and Spark ML only.
 
-Candidates are long tokens that could be keys, and private key
-blocks. Most are not credentials: numbers, names, long
+Candidates are long tokens that could be keys, private key blocks, and any value
+given to a name such as password. Most are not credentials: numbers, names, long
 words. A random forest removes these by the candidate's length, its changes
 between kinds of characters, how much of it the corpus's frequent words cover,
 the path it came from and the words beside it. It learns from labelled findings;
@@ -30,9 +30,12 @@ HARMLESS = r"^(?:[0-9+/_-]++|[/_-]*+(?:(?:[A-Z]++|[A-Z]?+[a-z]++)[0-9]{0,4}+(?:[
 PLACEHOLDER = r"^(?:\$?[{(<\[].*|\$[A-Z_]+|\*+|[\w.]+[(\[].*)$"
 _PEM = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s{0,4}[A-Za-z0-9+/=]{16,}+){1,200})"
 _WEB = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+"
+#: Whatever follows a name such as password: up to the closing quote, or unbroken.
+_VALUE = (rf"(?<=[ \t:=>\"'])(?<=[:=>][ \t]{{0,3}}[\"']?)(?<=(?i:{_NAMES})[ \t]{{0,3}}(?::|=>?)[ \t]{{0,3}}[\"']?)"
+          r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|[^\s\"'>=]\S*(?<![,;\"']))")
 #: A token of 12 characters or more with a digit, or of 20 or more.
 _TOKEN = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|[A-Za-z0-9+/_-]{20,}+)"
-CANDIDATE = f"{_PEM}|{_WEB}|{_TOKEN}"
+CANDIDATE = f"{_PEM}|{_WEB}|{_VALUE}|{_TOKEN}"
 NAMED = r"(?i)(password|passwd|pwd|secret|token|key|credential|auth)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|\.lock)"
 NEAR = 40

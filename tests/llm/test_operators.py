@@ -220,3 +220,9 @@ def test_license_notices(spark):
     expected = {(i * 10 + k, name) for i, (name, notices) in enumerate(licenses.NOTICES.items()) for k in range(len(notices))}
     got = {(r.doc_id, r.license) for r in licenses.license_notices(documents(spark, texts + [(None, None), (800, ""), (801, "MIT")])).collect()}
     assert got == expected
+
+
+def test_license_notices_whatever_their_hashes(spark):
+    notice = "Licensed under CC0 1.0."
+    docs = documents(spark, [(i, f"{made_up(40 + i % 9, i)} {notice} {made_up(30, 500 + i)}") for i in range(300)])
+    assert licenses.license_notices(docs, {"CC0-1.0": [notice]}).count() >= 299

@@ -9,8 +9,6 @@ then checked by exact shingle containment.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ NOTICES = {
     "CC-BY-4.0": ["This work is licensed under CC BY 4.0."],
 }
 SHINGLE, HALF, HASHES, PERCENT = 2, 8, 24, 80
-_TURNS = [random.Random(k).getrandbits(63) for k in range(HASHES)]
 
 
 def _with_shingles(texts: DataFrame, name: str) -> DataFrame:
@@ -38,7 +35,7 @@ def _with_shingles(texts: DataFrame, name: str) -> DataFrame:
 
 def _least(part: Column) -> Column:
     """The minwise hashes of some shingles."""
-    return F.transform(F.array(*map(F.lit, _TURNS)), lambda t: F.array_min(F.transform(part, lambda h: h.bitwiseXOR(t))))
+    return F.transform(F.array(*map(F.lit, range(HASHES))), lambda k: F.array_min(F.transform(part, lambda h: F.when(h.isNotNull(), F.xxhash64(h, k)))))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, percent: int = PERCENT) -> DataFrame:

@@ -148,6 +148,15 @@ def test_personal_data(spark):
     assert found[1].spans == "" and found[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_bank_accounts_before_other_capitals():
+    # Published example accounts.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    text = f"IBAN {german} BIC COBADEFFXXX, account {british} {german} 12"
+    found = [text[s.start:s.end] for s in personal_data.spans(text) if personal_data.KINDS[s.kind] == "iban"]
+    assert found == [german, british, german]
+    assert not personal_data.spans("IBAN DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX")
+
+
 def test_line_quality(spark):
     good = lambda i: "\n".join(made_up(12, 100 * i + k) + "." for k in range(8))
     poor = lambda i: "\n".join(" | ".join(made_up(12, 100 * i + k).split()) for k in range(8))

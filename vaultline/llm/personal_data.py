@@ -40,7 +40,15 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: What follows these four signs, by the length that each country gives its accounts; other codes take all that follows.
+_REST = {c[:2]: re.compile(rf"(?: ?[A-Z0-9]){{{int(c[2:]) - 4}}}(?![A-Za-z0-9])") for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
+_ANY_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _WORD = re.compile(r"[\w-]+")
 
@@ -81,6 +89,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Each IBAN, whatever capitals and digits come after it."""
+    free = 0
+    for m in _IBAN.finditer(text):
+        rest = _REST.get(m[0][:2], _ANY_REST).match(text, m.end())
+        if m.start() >= free and rest and mod97((m[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield m.start(), free
+
+
 def _score(text: str, start: int, end: int, kind: str) -> float:
     near = {w.lower() for w in _WORD.findall(text[max(0, start - NEAR): start] + " " + text[end: end + NEAR])}
     return round(min(1.0, max(0.0, BASE[kind] + 0.3 * bool(near & FOR[kind]) - 0.3 * bool(near & AGAINST))), 2)
@@ -98,7 +116,7 @@ def spans(text: str) -> list[Span]:
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     out = [Span(a, KINDS.index(k), b, _score(text, a, b, k)) for k, a, b in found]
-    more = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more = [("iban", a, b) for a, b in _accounts(text)]
     more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
     for k, a, b in more:
         if (score := _score(text, a, b, k)) >= ENOUGH and not any(s.start < b and a < s.end for s in out):

@@ -198,6 +198,15 @@ def test_secrets_of_many_kinds(spark):
     assert found == {(i, s) for i, _, s, _ in planted}
 
 
+def test_secrets_learn_from_each_finding_once(spark):
+    # Made-up findings: one is repeated more often than the sample has room.
+    rows = [("same", 40.0, 0.9, 1.0)] * 300 + [(f"k{i}", 12.0 + i, 0.5, 1.0) for i in range(20)] + [(f"n{i}", 12.0 + i, 0.0, 0.0) for i in range(20)]
+    other = [f for f in secrets.FEATURES if f not in ("length", "changes")]
+    found = spark.createDataFrame(rows, "candidate string, length double, changes double, label double").selectExpr("*", *(f"0D AS {f}" for f in other))
+    assert secrets.fit(found, 40).summary.predictions.count() == 40
+    assert secrets.fit(found, 40).summary.predictions.where("length = 40").count() <= 1
+
+
 def test_language_model_prefers_what_it_has_seen(spark):
     usual = "the cat sat on the mat and the dog lay by the door "
     docs = documents(spark, [(100 + i, usual * 40) for i in range(30)] + ODD + [(900, " ".join(random.Random(1).sample((usual * 9).split(), 100)))])

@@ -98,8 +98,8 @@ def _vectors(found: DataFrame) -> DataFrame:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> RandomForestClassificationModel | None:
-    """A forest from labelled findings (candidate, FEATURES, label); as many of either label as there are, up to half the sample. None if a label is missing."""
-    halves = [labelled.where(F.col("label") == k).select("label", *FEATURES, "candidate").orderBy(F.xxhash64("candidate"), "length").limit(sample // 2) for k in (0.0, 1.0)]
+    """A forest from labelled findings (candidate, FEATURES, label); as many of either label as there are, up to half the sample. Repeated ones count once. None if a label is missing."""
+    halves = [labelled.where(F.col("label") == k).select("label", *FEATURES, "candidate").distinct().orderBy(F.xxhash64("candidate", *FEATURES)).limit(sample // 2) for k in (0.0, 1.0)]
     if any(h.isEmpty() for h in halves):
         return None
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="all", subsamplingRate=0.7).fit(_vectors(halves[0].union(halves[1])))

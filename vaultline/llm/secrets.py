@@ -35,7 +35,8 @@ _VALUE = (rf"(?<=[ \t:=>\"'])(?<=[:=>][ \t]{{0,3}}[\"']?)(?<=(?i:{_NAMES})[ \t]{
           r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|[^\s\"'>=]\S*(?<![,;\"']))")
 #: A token of 12 characters or more with a digit, or of 20 or more.
 _TOKEN = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|[A-Za-z0-9+/_-]{20,}+)"
-CANDIDATE = f"{_PEM}|{_WEB}|{_VALUE}|{_TOKEN}"
+#: All start after another kind of sign, which rules out most places at once.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{_PEM}|{_WEB}|{_VALUE}|{_TOKEN})"
 NAMED = r"(?i)(password|passwd|pwd|secret|token|key|credential|auth)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|\.lock)"
 NEAR = 40
@@ -56,7 +57,8 @@ def candidates(docs: DataFrame) -> DataFrame:
            .select("doc_id", "path", F.xxhash64("text").alias("text_hash"), F.zip_with(
                "found", F.transform("pieces", lambda p, i: F.struct(F.length(p).alias("gap"), F.right(F.concat(F.coalesce(F.right(F.get("found", i - 1), F.lit(NEAR)), F.lit("")), F.right(p, F.lit(NEAR))), F.lit(NEAR)).alias("before"), F.left(F.get("pieces", i + 1), F.lit(NEAR)).alias("after"))),
                lambda f, p: F.struct(f.alias("candidate"), p["gap"].alias("gap"), p["before"].alias("before"), p["after"].alias("after"))).alias("all")))
-    rows = cut.select("doc_id", "path", "text_hash", F.posexplode("all").alias("place", "c")).where("c.candidate is not null").select(
+    # The outer form keeps Spark from splitting every text once more to filter out empty arrays.
+    rows = cut.select("doc_id", "path", "text_hash", F.posexplode_outer("all").alias("place", "c")).where("c.candidate is not null").select(
         "doc_id", "path", "text_hash", "place", "c.*").dropDuplicates(["doc_id", "text_hash", "place"])
     so_far = Window.partitionBy("doc_id", "text_hash").orderBy("place")
     end = F.sum(F.col("gap") + F.length("candidate")).over(so_far)

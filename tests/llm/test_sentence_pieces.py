@@ -31,6 +31,12 @@ def test_ids_equal_the_librarys(model, library):
     assert ids == library.encode(texts, add_eos=True)
 
 
+def test_cuts_only_where_no_piece_goes_on():
+    cut = sentence_pieces.word_pattern(["▁ab", "bc", "▁", "..", ".)", "x"]).findall
+    assert cut("▁▁abca..)▁.xyz▁") == ["▁▁abca", "..)", "▁.", "xyz", "▁"]
+    assert sentence_pieces.word_pattern(["a▁b"]).findall("a▁\nb c") == ["a▁\nb c"]
+
+
 def test_full_memory_changes_nothing(model, library, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "REMEMBERED", 2000)
     small = sentence_pieces.Pieces(model)
@@ -42,8 +48,8 @@ def test_full_memory_changes_nothing(model, library, monkeypatch):
 
 def test_memory_keeps_what_it_is_asked_for():
     known = memory.Memory(300)
-    for keys in (["a", "b"], ["b", "c"], ["c", "d", "a"]):
-        known.learn(keys, lambda new: [k.encode() for k in new])
+    for keys in ({"a", "b"}, {"b", "c"}, {"c", "d", "a"}):
+        known.learn(keys, lambda new: [(k, k.encode()) for k in new])
         assert all(known[k] == k.encode() for k in keys)
 
 

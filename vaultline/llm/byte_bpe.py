@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from vaultline.llm.memory import Memory
 from vaultline.llm.words import slices
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Pieces that a process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes of pieces that a process remembers.
+REMEMBERED = 64_000_000
 
 
 def byte_characters() -> list[str]:
@@ -51,19 +53,18 @@ class Codec:
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         byte_of = {c: b for b, c in enumerate(characters)}
         self.bytes_of = {i: bytes(byte_of[c] for c in name[t]) for t, i in of.items()}
-        self.known: dict[str, bytes] = {}
+        self.known = Memory(REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [PATTERN.findall(t) for t in texts]
-        new = list({p for pieces in cut for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({p for pieces in cut for p in pieces})
-        for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(e.ids, "<u4").tobytes()
+        self.known.learn(set().union(*cut), self._ids)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _ids(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            yield piece, array("I", e.ids).tobytes()
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 

@@ -113,7 +113,6 @@ class Best:
         self.length = np.array([r[0] for r in self.rest])
         self.inside = np.zeros(len(items.vocabulary), bool)
         self.hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in items.ids]
-        self.scored = 0
 
     def search(self, doc: np.ndarray, length: np.ndarray, at: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> None:
         """Search a bucket: document i has impacts[at[i]:at[i + 1]] for terms."""
@@ -143,7 +142,6 @@ class Best:
                 self.add(i, doc[able], self.exact(own, at, terms, impacts, able))
 
     def exact(self, own: np.ndarray, at: np.ndarray, terms: np.ndarray, impacts: np.ndarray, able: np.ndarray) -> np.ndarray:
-        self.scored += len(able)
         sizes = at[able + 1] - at[able]
         of = _spans(at[able], sizes)
         self.inside[own] = True
@@ -152,7 +150,8 @@ class Best:
         return score
 
     def add(self, i: int, doc: np.ndarray, score: np.ndarray) -> None:
-        doc, score = np.append(self.hits[i][0], doc), np.append(self.hits[i][1], score)
+        good = score >= self.floor[i]
+        doc, score = np.append(self.hits[i][0], doc[good]), np.append(self.hits[i][1], score[good])
         best = np.lexsort((doc, -score))[: self.top]
         self.hits[i] = doc[best], score[best]
         if len(best) == self.top:

@@ -16,20 +16,18 @@ class Memory(dict):
         super().__init__()
         self.limit, self.used = limit, 0
 
-    def learn(self, keys: Iterable[str], results: Callable[[list[str]], Iterable[bytes]]) -> None:
-        """Make sure that all keys are held; results gives those of the keys that aren't.
+    def learn(self, keys: set[str], results: Callable[[list[str]], Iterable[tuple[str, bytes]]]) -> None:
+        """Make sure that all keys are held; results gives (key, result) for those that aren't.
 
         One call's keys are held together whatever they take, so calls should
         cover a bounded piece of text.
         """
-        keys = set(keys)
         if self.used > self.limit:
             kept = {k: self[k] for k in keys if k in self}
             self.clear()
             self.used = 0
             self._add(kept.items())
-        new = [k for k in keys if k not in self]
-        self._add(zip(new, results(new)))
+        self._add(results(list(keys.difference(self))))
 
     def _add(self, items: Iterable[tuple[str, bytes]]) -> None:
         for k, v in items:

@@ -6,9 +6,11 @@ piece of the vocabulary, highest score first, the leftmost among equals. The
 best pair merges and offers its new neighbours, until the agenda is empty.
 Characters that no piece holds are written as pieces of single bytes.
 
-No piece goes on past a word into the next U+2581, so each distinct word is
-merged once and remembered. The sentencepiece library normalises and decodes;
-piece_digests also compares every document's ids with the library's own.
+Texts are cut into words where no piece of the vocabulary can go on, so each
+distinct word is merged once and remembered. Short words are merged together:
+each turn takes the first pair off every word's agenda. The sentencepiece library
+normalises and decodes; piece_digests also compares every document's ids with the
+library's own.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +36,31 @@ from vaultline.llm.words import slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Longer words are merged one by one.
+SHORT = 48
 #: Bytes of words that a process remembers.
-REMEMBERED = 64_000_000
+REMEMBERED = 128_000_000
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a normalised text between characters that are neighbours in no piece, so no merge crosses a cut.
+
+    Characters that are neighbours in some piece are of one kind, and so are
+    neighbours of these; a word is a run of one kind after any white space.
+    """
+    kind: dict[str, set[str]] = {}
+    for piece in pieces:
+        piece = piece.lstrip(SPACE)
+        if SPACE in piece:
+            return re.compile(".+", re.DOTALL)
+        for a, b in pairwise(piece):
+            one, other = kind.setdefault(a, {a}), kind.setdefault(b, {b})
+            if one is not other:
+                one |= other
+                kind |= dict.fromkeys(other, one)
+    kinds = ["".join(map(re.escape, sorted(k))) for k in {id(k): k for k in kind.values()}.values()]
+    runs = "|".join([*(f"[{k}]+" for k in kinds), f"[^{SPACE}{''.join(kinds)}]+"])
+    return re.compile(f"{SPACE}*(?:{runs})|{SPACE}+")
 
 
 class Pieces:
@@ -48,10 +75,16 @@ class Pieces:
         self.id_of = {p.id_to_piece(i): i for i in merged}
         self.cost = {p.id_to_piece(i): -p.get_score(i) for i in merged}
         self.byte_ids = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.id_of)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else ".+", re.DOTALL)
+        self.words = word_pattern(self.id_of)
         self.decimal = [str(i) for i in ids]
         self.known = Memory(REMEMBERED)
+        self.character = np.full(0x110000, -1, np.int64)
+        for piece, i in self.id_of.items():
+            if len(piece) == 1:
+                self.character[ord(piece)] = i
+        pairs = sorted((self.id_of[t[:k]] * len(ids) + self.id_of[t[k:]], i) for t, i in self.id_of.items() for k in range(1, len(t)) if t[:k] in self.id_of and t[k:] in self.id_of)
+        self.pairs, self.joined = np.array(pairs + [(2**62, 0)], np.int64).T
+        self.rank = np.unique([self.cost.get(p.id_to_piece(i), 0) for i in ids], return_inverse=True)[1]
 
     def merge(self, word: str) -> list[str]:
         """The pieces of a normalised word."""
@@ -75,19 +108,60 @@ class Pieces:
                 heappush(agenda, (cost[new], h, new))
         return [s for s in symbols if s]
 
-    def _ids(self, words: list[str]) -> Iterator[bytes]:
-        for w in words:
-            ids = []
-            for s in self.merge(w):
-                i = self.id_of.get(s)
-                ids.extend([self.byte_ids[b] for b in s.encode()] if i is None else [i])
-            yield array("i", ids).tobytes()
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two symbols form, or -1."""
+        key = left * len(self.decimal) + right
+        at = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[at] == key, self.joined[at], -1)
+
+    def merge_together(self, words: list[str]) -> list[bytes]:
+        """Ids of short words; none for words with a character that is no piece itself."""
+        symbol = self.character[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        known = np.bincount(word, symbol < 0) == 0
+        symbol, word = symbol[known[word]], word[known[word]]
+        place = np.arange(len(symbol))
+        pair = np.append(np.where(word[1:] == word[:-1], self._pair(symbol[:-1], symbol[1:]), -1), -1)
+        done = []
+        while len(symbol):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            agenda = np.where(pair >= 0, self.rank[pair], len(self.rank)) * len(pair) + np.arange(len(pair))
+            rank, best = np.divmod(np.minimum.reduceat(agenda, starts), len(pair))
+            merges = rank < len(self.rank)
+            ended = np.repeat(~merges, np.diff(np.append(starts, len(word))))
+            done.append((place[ended], word[ended], symbol[ended]))
+            best = best[merges]
+            symbol[best] = pair[best]
+            stays = ~ended
+            stays[best + 1] = False
+            best = (np.cumsum(stays) - 1)[best]
+            symbol, word, place, pair = symbol[stays], word[stays], place[stays], pair[stays]
+            for left in (best[best > 0] - 1, best):
+                right = np.minimum(left + 1, len(word) - 1)
+                pair[left] = np.where((word[left] == word[right]) & (left < right), self._pair(symbol[left], symbol[right]), -1)
+        if not done:
+            return [b""] * len(words)
+        place, word, symbol = map(np.concatenate, zip(*done))
+        order = np.argsort(place)
+        ids, size = symbol[order].astype(np.int32).tobytes(), np.bincount(word, minlength=len(words))
+        ends = (4 * np.cumsum(size)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        words.sort(key=len)
+        n = bisect_right(words, SHORT, key=len)
+        together = self.merge_together(words[:n]) if n else []
+        return zip(words, chain((x or self._one(w) for w, x in zip(words, together)), map(self._one, words[n:])))
+
+    def _one(self, word: str) -> bytes:
+        ids = ([i] if (i := self.id_of.get(s)) is not None else [self.byte_ids[b] for b in s.encode()] for s in self.merge(word))
+        return array("i", chain.from_iterable(ids)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, the end id last."""
         end = array("i", [self.library.eos_id()]).tobytes()
         cut = [self.words.findall(t) for t in self.library.normalize(texts)]
-        self.known.learn((w for x in cut for w in x), self._ids)
+        self.known.learn(set().union(*cut), self._ids)
         return [b"".join(map(self.known.__getitem__, x)) + end for x in cut]
 
     def decode(self, ids: list[list[int]]) -> list[str]:

@@ -30,13 +30,15 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from vaultline.llm.memory import Memory
 from vaultline.llm.words import slices
 from vaultline.session import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 LONGEST, BLOCK = 16, 1024
 END = 2
-REMEMBERED = 1_000_000
+#: Bytes of words, and of their pieces, that a process remembers.
+REMEMBERED = 96_000_000
 
 
 #: How VOCABULARY splits lower-case ASCII text, white space left out.
@@ -57,27 +59,24 @@ class _Encoder:
         self.whole.encode_special_tokens = True
         self.plain = Tokenizer(self.whole.model)
         self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Memory(REMEMBERED), Memory(REMEMBERED)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 16-bit integers."""
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        self._learn(list({w for x in cut for w in x if w not in self.words}))
+        self.words.learn(set().union(*cut), self._words)
         return [b"".join(map(self.words.__getitem__, x)) for x in cut]
 
-    def _learn(self, new: list[str]) -> None:
+    def _words(self, new: list[str]) -> Iterator[tuple[str, bytes]]:
         split = [_ASCII_PIECES.findall(w.lower()) if w.isascii() else m.groups() if (m := _LETTERS_AND_MARKS.fullmatch(w)) else (w,) for w in new]
-        unknown = {p for x in split for p in x if p not in self.pieces}
-        for tokenizer, pieces in ((self.plain, [p for p in unknown if p.isascii()]), (self.whole, [p for p in unknown if not p.isascii()])):
-            for p, e in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                self.pieces[p] = array("H", e.ids).tobytes()
+        self.pieces.learn(set().union(*split), self._pieces)
         for w, x in zip(new, split):
-            self.words[w] = b"".join(map(self.pieces.__getitem__, x))
+            yield w, b"".join(map(self.pieces.__getitem__, x))
+
+    def _pieces(self, new: list[str]) -> Iterator[tuple[str, bytes]]:
+        for tokenizer, pieces in ((self.plain, [p for p in new if p.isascii()]), (self.whole, [p for p in new if not p.isascii()])):
+            for p, e in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+                yield p, array("H", e.ids).tobytes()
 
 
 @lru_cache(1)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("ledger", "term_deposits", "savings_deposits", "customers", "business_types")
+SOURCE_TABLES = ("ledger", "term_deposits", "savings_deposits", "customers", "business_types", "exchange_rates")
 
 
 def duck(sql: str, source_dir: str) -> list[tuple]:

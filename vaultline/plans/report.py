@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.money import (AMOUNT, DOMESTIC, FOREIGN, STANDARD, Rates, bucket, money, percent_of,
+from vaultline.functions.money import (AMOUNT, DOMESTIC, FOREIGN, MONEY, STANDARD, Rates, bucket, money, percent_of,
                                        zero)
 from vaultline.functions.time import as_date
 from vaultline.operators.dimensions import bounded_broadcast
@@ -171,15 +171,28 @@ def _in_scenarios(scenarios: Sequence, amount: str, currency: str = "currency")
     return expr
 
 
-def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence, end_of_day: bool) -> DataFrame:
+def _quoted_amount(amount: str) -> F.Column:
+    """The exact amount at the row's quoted rate, or at the standard one where there is none."""
+    rate = F.coalesce("rate", STANDARD.rate(F.col("currency")).cast(MONEY))
+    return F.coalesce(F.col(amount) * rate, F.lit(0)).cast("decimal(38,4)")
+
+
+def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence, end_of_day: bool, quotes: DataFrame | None) -> DataFrame:
     """One row per (scenario, date, account holder) and per (scenario, date, deposit owner).
 
     Demand rows carry `in_products`: true for exactly one row per account (its
     first holder, or the only row of an unowned account), so section I counts
     each account once while sections III and IV count it per holder. Amounts
     are converted at each scenario's rates; the sources are read once however
-    many scenarios there are.
+    many scenarios there are. With `quotes` (as_of, currency, rate), amounts are
+    converted at each date's own rates instead.
     """
+    def priced(rows: DataFrame) -> DataFrame:
+        return rows if quotes is None else rows.join(bounded_broadcast(quotes), ["as_of", "currency"], "left")
+
+    def in_dong(amount: str) -> F.Column:
+        return _in_scenarios(scenarios, amount) if quotes is None else _quoted_amount(amount)
+
     names = (F.lit(scenarios[0][0]) if len(scenarios) == 1
              else F.explode(F.array(*[F.lit(n) for n, _ in scenarios]))).alias("scenario")
     types = bounded_broadcast(tables.clean_business_types().select("type_id", "business_type_code"))
@@ -189,18 +202,18 @@ def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence, end_of_d
              .agg(F.min("customer_id").alias("_first")))
     holders = cust.where(F.col("account_id").isNotNull()).join(first, "account_id")
     lines = balances_at(tables.postings(), dates, end_of_day=end_of_day).select("as_of", "account_id", "currency", "balance", names)
-    demand = (lines.withColumn("bucket", bucket(F.col("currency")))
+    demand = (priced(lines).withColumn("bucket", bucket(F.col("currency")))
               .groupBy("scenario", "as_of", "account_id", "bucket")
-              .agg(F.sum(_in_scenarios(scenarios, "balance")).alias("amount")))
+              .agg(F.sum(in_dong("balance")).alias("amount")))
     demand_rows = demand.join(holders, "account_id", "left").select(
         "scenario", "as_of", F.lit("demand").alias("product"), "bucket", "amount", "customer_kind", "type_id",
         (F.col("customer_id").isNull() | (F.col("customer_id") == F.col("_first"))).alias("in_products"))
     # Deposits are summed per owner before meeting the customer table, so a
     # customer with a large share of all deposits arrives as a few rows.
-    live = (live_deposits_at(tables, dates).select("as_of", "product", "bucket", "customer_id", "currency",
-                                                   "amount", names)
+    live = (priced(live_deposits_at(tables, dates).select("as_of", "product", "bucket", "customer_id", "currency",
+                                                          "amount", names))
             .groupBy("scenario", "as_of", "product", "bucket", "customer_id")
-            .agg(F.sum(_in_scenarios(scenarios, "amount")).alias("amount")))
+            .agg(F.sum(in_dong("amount")).alias("amount")))
     deposit_rows = live.join(cust.drop("account_id"), "customer_id", "left").select(
         "scenario", "as_of", "product", "bucket", "amount", "customer_kind", "type_id",
         F.lit(True).alias("in_products"))
@@ -208,22 +221,25 @@ def _report_facts(tables: Tables, dates: Sequence, scenarios: Sequence, end_of_d
 
 
 def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
-                 scenarios: Sequence | None = None, end_of_day: bool = False) -> DataFrame:
+                 scenarios: Sequence | None = None, end_of_day: bool = False,
+                 quotes: DataFrame | None = None) -> DataFrame:
     """as_of, line_no, section, item, amount, pct for every report line and date.
 
     Headings I-III hold the sum of their details; a detail's share is its
     amount over its heading's (NULL when that is 0); headings and IV show 100.
 
-    One pass: every fact row is exploded into the lines it feeds (its detail
-    line and its section heading) and a single aggregation sums them all, so
-    no upstream plan is evaluated twice. With `scenarios` (a list of
+    One pass: every fact row is exploded into the detail lines it feeds and a
+    single aggregation sums them all, so no upstream plan is evaluated twice. Each
+    line is summed exactly and then rounded; headings add up the rounded lines. With `scenarios` (a list of
     (name, Rates)), every line is produced per scenario and a `scenario`
     column leads the output. With `end_of_day`, balances include the date's own
-    postings; by default they stop at midnight at its start.
+    postings; by default they stop at midnight at its start. With `quotes`
+    (as_of, currency, rate), each date has its own rates; a currency without one
+    keeps the standard rate.
     """
     named = scenarios is not None
     scenarios = list(scenarios) if named else [("", rates)]
-    facts = _report_facts(tables, dates, scenarios, end_of_day)
+    facts = _report_facts(tables, dates, scenarios, end_of_day, quotes)
     sub_bucket = F.when(F.col("bucket") == DOMESTIC, 1).otherwise(2)
     is_demand = F.col("product") == "demand"
     typed = F.col("type_id").isNotNull() & (is_demand | (F.col("product") == "term"))
@@ -232,11 +248,8 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
                                            sub.cast("int").alias("sub"))
     feeds = F.array(
         F.when(is_demand & F.col("in_products"), line("I", False, sub_bucket)),
-        F.when(is_demand & F.col("in_products"), line("I", True, F.lit(0))),
         F.when(~is_demand, line("II", False, sub_bucket)),
-        F.when(~is_demand, line("II", True, F.lit(0))),
         F.when(typed, line("III", False, F.col("type_id"))),
-        F.when(typed, line("III", True, F.lit(0))),
         F.when(individual, line("IV", True, F.lit(0))))
     sums = (facts.select("scenario", "as_of", "amount",
                          F.explode(F.filter(feeds, lambda x: x.isNotNull())).alias("l"))
@@ -256,25 +269,27 @@ def report_lines(tables: Tables, dates: Sequence, rates: Rates = STANDARD,
              .withColumn("amount", F.coalesce("amount", zero()).cast(AMOUNT)))
     sec = F.create_map(*[x for k, v in SECTION_ORDER.items() for x in (F.lit(k), F.lit(v))])
     by_date = Window.partitionBy("scenario", "as_of").orderBy(sec[F.col("section")], F.col("heading").desc(), "sub")
-    total = F.max(F.when(F.col("heading"), F.col("amount"))).over(Window.partitionBy("scenario", "as_of", "section"))
-    out = lines.select(
+    details = F.sum(F.when(~F.col("heading"), F.col("amount"))).over(Window.partitionBy("scenario", "as_of", "section"))
+    total = F.when(F.col("section") == "IV", F.col("amount")).otherwise(F.coalesce(details, zero())).cast(AMOUNT)
+    out = lines.withColumn("total", total).select(
         "scenario", "as_of",
         F.row_number().over(by_date).cast("int").alias("line_no"),
         "section", "item",
-        money(F.col("amount")).alias("amount"),
+        money(F.when(F.col("heading"), F.col("total")).otherwise(F.col("amount"))).alias("amount"),
         F.when(F.col("heading"), F.lit(100).cast("decimal(18,2)"))
-        .otherwise(percent_of(F.col("amount"), total)).alias("pct"))
+        .otherwise(percent_of(F.col("amount"), F.col("total"))).alias("pct"))
     return out if named else out.drop("scenario")
 
 
 def deposit_report(tables: Tables, opening=DEFAULT_OPENING, closing=DEFAULT_CLOSING,
-                   rates: Rates = STANDARD, end_of_day: bool = False) -> DataFrame:
+                   rates: Rates = STANDARD, end_of_day: bool = False, quotes: DataFrame | None = None) -> DataFrame:
     """The two-date report: line_no, section, item, opening/closing amount and pct.
 
     `end_of_day` counts the postings of the dates themselves, which the report leaves out by default.
+    With `quotes` (as_of, currency, rate), each date's amounts are converted at its own rates.
     """
     o, c = as_date(opening), as_date(closing)
-    lines = report_lines(tables, [o, c], rates, end_of_day=end_of_day)
+    lines = report_lines(tables, [o, c], rates, end_of_day=end_of_day, quotes=quotes)
     return (lines.groupBy("line_no", "section", "item").agg(
         F.max(F.when(F.col("as_of") == F.lit(o), F.col("amount"))).alias("opening_amount"),
         F.max(F.when(F.col("as_of") == F.lit(o), F.col("pct"))).alias("opening_pct"),

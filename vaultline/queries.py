@@ -5,7 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
-from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, report, series
+from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, rates, renewals, report, series
 from vaultline.streaming import ledger_stream
 
 QUERIES = {
@@ -64,6 +64,11 @@ QUERIES = {
     "deposit_flow_bridge": deposits.deposit_flow_bridge_job,
     "split_placements": deposits.split_placements_job,
     "customer_cohort_retention": deposits.customer_cohort_retention_job,
+    "renewal_chains": renewals.renewal_chains_job,
+    "exchange_rates_load": rates.exchange_rates_load_job,
+    "exchange_rate_quarantine": rates.exchange_rate_quarantine_job,
+    "historical_rate_report": rates.historical_rate_report_job,
+    "fx_effect_on_deposits": rates.fx_effect_on_deposits_job,
     "account_activity_monthly": series.account_activity_monthly_job,
     "month_end_balances": series.month_end_balances_job,
     "daily_balance_snapshots": series.daily_balance_snapshots_job,

@@ -1,4 +1,4 @@
-"""Declared schemas of the five source tables.
+"""Declared schemas of the source tables.
 
 Reading with these schemas (never inferring) keeps column types stable across
 files and lets Spark push filters on typed columns down to the Parquet scan.
@@ -40,6 +40,13 @@ BUSINESS_TYPES = T.StructType([
     T.StructField("type_name", T.StringType()),
 ])
 
+EXCHANGE_RATES = T.StructType([
+    T.StructField("rate_id", T.LongType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("rate", MONEY),
+])
+
 REPORT = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("section", T.StringType()),
@@ -56,4 +63,5 @@ TABLE_SCHEMAS = {
     "savings_deposits": DEPOSITS,
     "customers": CUSTOMERS,
     "business_types": BUSINESS_TYPES,
+    "exchange_rates": EXCHANGE_RATES,
 }

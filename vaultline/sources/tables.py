@@ -11,7 +11,7 @@ job that only needs "the latest posting" never pays for a distinct.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +101,7 @@ class Tables:
 
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """Read the five source tables from `source_dir` (one Parquet file or folder each)."""
-    return Tables(**{name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS})
+    return Tables(**{f.name: read_table(spark, source_dir, f.name) for f in fields(Tables)})
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

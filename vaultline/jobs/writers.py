@@ -31,7 +31,8 @@ def written_values(spark: SparkSession, target: str, column: str) -> set:
     return set() if written is None else {r[0] for r in written.select(column).distinct().collect()}
 
 
-def _overwrite_partitions(df: DataFrame, target: str, *cols: str) -> None:
+def overwrite_partitions(df: DataFrame, target: str, *cols: str) -> None:
+    """Write the partitions that df has rows for, leaving all others as they are."""
     (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(target))
 
@@ -41,7 +42,7 @@ def write_report(spark: SparkSession, source_dir: str, target: str, opening=DEFA
     """Write the report of one date pair into its own partition of `target`."""
     o, c = as_date(opening), as_date(closing)
     rep = deposit_report(load_tables(spark, source_dir), o, c, end_of_day=end_of_day)
-    _overwrite_partitions(rep.withColumn("opening", F.lit(o)).withColumn("closing", F.lit(c)),
+    overwrite_partitions(rep.withColumn("opening", F.lit(o)).withColumn("closing", F.lit(c)),
                           target, "opening", "closing")
 
 
@@ -65,7 +66,7 @@ def write_month_end_partitions(spark: SparkSession, tables: Tables, target: str,
             runs.append((start, a))
             start = b
     for lo, hi in runs:
-        _overwrite_partitions(build(tables, lo, hi), target, "month_end")
+        overwrite_partitions(build(tables, lo, hi), target, "month_end")
     return pending
 
 
@@ -92,12 +93,12 @@ def write_daily_snapshots(spark: SparkSession, source_dir: str, target: str, fro
     if days:
         chosen = sorted({as_date(d) for d in days})
         for d in chosen:
-            _overwrite_partitions(daily_balance_snapshots(t, d, d), target, "day")
+            overwrite_partitions(daily_balance_snapshots(t, d, d), target, "day")
         return chosen
     done = written_values(spark, target, "day")
     pending = [d for d in day_list(from_day, to_day) if d not in done]
     if not pending:
         return []
-    _overwrite_partitions(daily_balance_snapshots(t, pending[0], pending[-1]).where(
+    overwrite_partitions(daily_balance_snapshots(t, pending[0], pending[-1]).where(
         F.col("day").isin(pending)), target, "day")
     return pending

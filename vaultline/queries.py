@@ -5,6 +5,7 @@ by the tests. Every job reads the source tables under `source_dir` and uses
 its documented default parameters.
 """
 
+from vaultline.jobs import month_end
 from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, rates, renewals, report, series
 from vaultline.streaming import ledger_stream
 
@@ -64,6 +65,7 @@ QUERIES = {
     "deposit_flow_bridge": deposits.deposit_flow_bridge_job,
     "split_placements": deposits.split_placements_job,
     "customer_cohort_retention": deposits.customer_cohort_retention_job,
+    "month_end_close": month_end.month_end_close_job,
     "renewal_chains": renewals.renewal_chains_job,
     "exchange_rates_load": rates.exchange_rates_load_job,
     "exchange_rate_quarantine": rates.exchange_rate_quarantine_job,

@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from vaultline.llm.memory import Memory
+from vaultline.llm.memory import Memory, encoded
 from vaultline.llm.words import slices
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of pieces that a process remembers.
-REMEMBERED = 64_000_000
+REMEMBERED = 48_000_000
 
 
 def byte_characters() -> list[str]:
@@ -62,8 +62,8 @@ class Codec:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def _ids(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            yield piece, array("I", e.ids).tobytes()
+        for piece, ids in encoded(self.tokenizer, pieces):
+            yield piece, array("I", ids).tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))

@@ -1,10 +1,20 @@
-"""Results that a task process keeps for texts it has met before."""
+"""Results that a task process keeps for texts it has met before, and how it gets new ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import os
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from sys import getsizeof
 
+from tokenizers import Tokenizer
+
+# A task has one core, and each further thread of the tokenizers library keeps memory of its own.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+#: Texts that the library encodes at once; it takes about a kilobyte for each.
+_AT_ONCE = 2048
+
 #: What an entry of a dict takes besides its key and value.
 _ENTRY = 100
 
@@ -33,3 +43,9 @@ class Memory(dict):
         for k, v in items:
             self[k] = v
             self.used += getsizeof(k) + getsizeof(v) + _ENTRY
+
+
+def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[tuple[str, list[int]]]:
+    """Each text with its ids, without special tokens."""
+    for some in batched(texts, _AT_ONCE):
+        yield from zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)))

@@ -30,7 +30,7 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from vaultline.llm.memory import Memory
+from vaultline.llm.memory import Memory, encoded
 from vaultline.llm.words import slices
 from vaultline.session import work_dir
 
@@ -75,8 +75,8 @@ class _Encoder:
 
     def _pieces(self, new: list[str]) -> Iterator[tuple[str, bytes]]:
         for tokenizer, pieces in ((self.plain, [p for p in new if p.isascii()]), (self.whole, [p for p in new if not p.isascii()])):
-            for p, e in zip(pieces, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                yield p, array("H", e.ids).tobytes()
+            for p, ids in encoded(tokenizer, pieces):
+                yield p, array("H", ids).tobytes()
 
 
 @lru_cache(1)

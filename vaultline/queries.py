@@ -6,7 +6,7 @@ its documented default parameters.
 """
 
 from vaultline.jobs import month_end
-from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, rates, renewals, report, series
+from vaultline.plans import analytics, as_written, asof, audits, deposits, incremental, loads, peaks, rates, renewals, report, series
 from vaultline.streaming import ledger_stream
 
 QUERIES = {
@@ -66,6 +66,7 @@ QUERIES = {
     "split_placements": deposits.split_placements_job,
     "customer_cohort_retention": deposits.customer_cohort_retention_job,
     "month_end_close": month_end.month_end_close_job,
+    "customer_peak_positions": peaks.customer_peak_positions_job,
     "renewal_chains": renewals.renewal_chains_job,
     "exchange_rates_load": rates.exchange_rates_load_job,
     "exchange_rate_quarantine": rates.exchange_rate_quarantine_job,

@@ -32,5 +32,5 @@ def test_every_query_has_a_check():
     """Queries without a SQL statement are covered by the law and bound tests, as-written ones by hand-worked rows."""
     unchecked = {n for n in set(QUERIES) - set(NAMES) if not n.endswith("_as_written")}
     assert unchecked <= {"section_reconciliation", "month_end_report_series", "balance_quantiles_approx",
-                         "deposit_amount_percentiles_approx", "active_accounts_approx",
+                         "deposit_amount_percentiles_approx", "active_accounts_approx", "report_difference_by_cause",
                          "demand_balance_forecast", "customer_segments"}

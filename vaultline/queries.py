@@ -6,7 +6,7 @@ its documented default parameters.
 """
 
 from vaultline.jobs import month_end
-from vaultline.plans import analytics, as_written, asof, audits, deposits, history, incremental, loads, peaks, rates, renewals, report, series, stored_snapshots
+from vaultline.plans import analytics, as_written, asof, audits, deposits, differences, history, incremental, loads, peaks, rates, renewals, report, series, stored_snapshots
 from vaultline.streaming import ledger_stream
 
 QUERIES = {
@@ -69,6 +69,7 @@ QUERIES = {
     "customer_peak_positions": peaks.customer_peak_positions_job,
     "stored_balance_snapshots": stored_snapshots.stored_balance_snapshots_job,
     "balance_history": history.balance_history_job,
+    "report_difference_by_cause": differences.report_difference_by_cause_job,
     "renewal_chains": renewals.renewal_chains_job,
     "exchange_rates_load": rates.exchange_rates_load_job,
     "exchange_rate_quarantine": rates.exchange_rate_quarantine_job,

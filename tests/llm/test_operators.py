@@ -218,7 +218,6 @@ def test_language_model_prefers_what_it_has_seen(spark):
 
 def test_language_model_scores_every_word(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 90)
-    monkeypatch.setattr(language_model, "PART", 1000)
     text = made_up(3000, 1)
     docs = documents(spark, [(i, text) for i in range(3)] + ODD)
     model = language_model.fit(docs)

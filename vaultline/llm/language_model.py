@@ -9,7 +9,7 @@ the share that it has in the corpus, and words that the corpus lacks have that o
 one more word seen once. So the score depends on every word.
 
 The counts of all words stay in Spark. Only the COMMON ones are sent to every
-task; the other words of the documents go to where their counts are.
+task; the other words of the documents are joined to their counts.
 
 Training reads the whole corpus ROUNDS times. Every task trains on its own
 documents, then the parameters are averaged by the tasks' word counts; Spark
@@ -33,8 +33,8 @@ FREQUENT, ENDINGS = 80, 48
 TOKENS, WIDTH = FREQUENT + ENDINGS, 16
 PLACES = (-2, -1, 1, 2)
 ROUNDS, RATE, BATCH = 2, 0.05, 2048
-#: Words whose counts every task holds; running words of the corpus for each part that the other counts are split into.
-COMMON, PART = 10_000, 4_000_000
+#: Words whose counts every task holds.
+COMMON = 200_000
 #: The lowest bits of a word's hash give way to its ending.
 _LOW = np.uint64(63)
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -45,7 +45,7 @@ class Model(NamedTuple):
     """Hashes of the frequent words; neighbour embeddings (one more token stands for no word), output weights and biases, end to end.
 
     Then hashes of the common words with log(count + 1), the logarithm of each
-    ending's sum of these, the number of parts, and all counts (word, n).
+    ending's sum of count + 1, and all counts (word, n).
     """
 
     frequent: np.ndarray
@@ -53,7 +53,6 @@ class Model(NamedTuple):
     common: np.ndarray
     common_logs: np.ndarray
     ending_logs: np.ndarray
-    parts: int
     counts: DataFrame | None
 
 
@@ -144,14 +143,13 @@ def fit(docs: DataFrame) -> Model:
     path = f"{work_dir(spark, 'words')}/counts"
     texts.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
-    common = np.array([r.word for r in top], np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
-    rest = counts.where(~F.col("word").isin([r.word for r in top[:FREQUENT]])).groupBy(F.col("word").bitwiseAND(int(_LOW)).alias("ending"))
+    rest = counts.where(~F.col("word").isin(top["word"][:FREQUENT].tolist())).groupBy(F.col("word").bitwiseAND(int(_LOW)).alias("ending"))
     sums = {r.ending: r.n for r in rest.agg((F.sum("n") + F.count("n")).alias("n")).collect()}
     model = Model(np.sort(common[:FREQUENT]), np.random.default_rng(3).normal(0, 0.1, SIZE).astype(np.float32),
-                  common[order], np.log1p([r.n for r in top])[order], np.log1p([sums.get(e, 0) for e in range(ENDINGS)]),
-                  (counts.agg(F.sum("n")).first()[0] or 0) // PART + 1, counts)
+                  common[order], np.log1p(top["n"].to_numpy(float))[order], np.log1p([sums.get(e, 0) for e in range(ENDINGS)]), counts)
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model._replace(counts=None))
 
@@ -172,37 +170,16 @@ def fit(docs: DataFrame) -> Model:
     return model
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The bytes of values between every two edges."""
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
-
-
-def _add_counts(sent: pa.Table, counts: pa.Table) -> pa.Table:
-    """Of one part: its documents as they are, and for each text key the sum of log(count + 1) of the words sent."""
-    columns = ["key", "doc_id", "n_words", "total"]
-    word, key = (np.frombuffer(b"".join(sent[c].drop_null().to_pylist()), t) for c, t in (("words", np.uint64), ("keys", np.int64)))
-    table = counts["word"].to_numpy().view(np.uint64)
-    order = np.argsort(table)
-    place, there = _find(word, table[order])
-    logs = np.zeros(len(word))
-    logs[there] = np.log1p(counts["n"].to_numpy()[order[place[there]]])
-    key, own = np.unique(key, return_inverse=True)
-    none = pa.nulls(len(key), pa.int64())
-    return pa.concat_tables([sent.filter(sent["n_words"].is_valid()).select(columns),
-                             pa.table([pa.array(key), none, none, pa.array(np.bincount(own, logs, len(key)).astype(float))], columns)])
-
-
 def scores(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_words, log_likelihood (the sum over all words) and mean_log_likelihood of each document row.
 
     Texts without words have a sum of 0 and no mean. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None))
-    schema = pa.schema([("part", pa.int64()), ("key", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
-                        ("total", pa.float64()), ("words", pa.binary()), ("keys", pa.binary())])
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model._replace(counts=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, number = shared.value, np.uint64(shared.value.parts)
+        m = shared.value
         parts = _parts(m.values)
         for b in slices(batches, "text"):
             word, token, near, bounds = _tokens(b, m.frequent)
@@ -215,27 +192,20 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
             place, there = _find(word[rare], m.common)
             logs[rare + 1] += np.where(there, m.common_logs[place] if len(m.common) else 0, 0) - m.ending_logs[token[rare] - FREQUENT]
             sums = np.cumsum(logs)
-            total, n = sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds)
-            key = b.column("key").to_numpy()
-            none = pa.nulls(len(b), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array((key.view(np.uint64) % number).astype(np.int64)), b.column("key"), b.column("doc_id"), pa.array(n), pa.array(total), none, none], schema=schema)
             rare = rare[~there]
-            part = ((word[rare] >> np.uint64(32)) % number).astype(np.min_scalar_type(m.parts))
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(m.parts + 1))
-            none = [pa.nulls(m.parts, schema.field(c).type) for c in ("key", "doc_id", "n_words", "total")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(m.parts)), *none, _packed(word[rare[order]], edges), _packed(np.repeat(key, n)[rare[order]], edges)], schema=schema)
-
-    texts = _texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-    sent = texts.mapInArrow(run, "part long, key long, doc_id long, n_words long, total double, words binary, keys binary")
-    counts = model.counts.select(F.pmod(F.shiftrightunsigned("word", 32), F.lit(model.parts)).alias("part"), "word", "n")
-    sums = sent.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
-        _add_counts, "key long, doc_id long, n_words long, total double")
-    # Repeated rows share a key, and each gets its part of their sum.
-    rows = sums.groupBy("key").agg(F.first("doc_id", True).alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("total").alias("total"),
-                                   F.count("n_words").alias("copies")).where("copies > 0")
-    return (rows.select("doc_id", "n_words", (F.col("total") / F.col("copies")).alias("log_likelihood"), F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood")))
+            sent = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(word[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), sent],
+                                             ["doc_id", "n_words", "total", "rare"])
+
+    path = f"{work_dir(spark, 'scores')}/scored"
+    scored = _texts(docs).mapInArrow(run, "doc_id long, n_words long, total double, rare array<long>")
+    scored.withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
+    scored = spark.read.parquet(path)
+    counted = (scored.select("key", F.explode("rare").alias("word")).join(model.counts, "word")
+               .groupBy("key").agg(F.sum(F.log1p("n")).alias("more")))
+    sums = scored.drop("rare").join(counted, "key", "left").withColumn("log_likelihood", F.col("total") + F.coalesce("more", F.lit(0.0)))
+    return sums.select("doc_id", "n_words", "log_likelihood",
+                       F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ FREQUENT, ENDINGS = 80, 48
 TOKENS, WIDTH = FREQUENT + ENDINGS, 16
 PLACES = (-2, -1, 1, 2)
 ROUNDS, RATE, BATCH = 2, 0.05, 2048
-#: Words whose counts every task holds.
+#: Most words whose counts every task holds.
 COMMON = 200_000
 #: The lowest bits of a word's hash give way to its ending.
 _LOW = np.uint64(63)
@@ -137,13 +137,25 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many words: all whose count is of a high enough magnitude, which a short list of magnitudes tells."""
+    magnitude = F.floor(8 * F.log2("n"))
+    left, least = most, 0
+    for m, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            least = m + 1
+            break
+    return counts.where(magnitude >= least)
+
+
 def fit(docs: DataFrame) -> Model:
     """Train on all documents (doc_id, text). Without any words the model is left as it starts."""
     spark, texts = docs.sparkSession, _texts(docs)
     path = f"{work_dir(spark, 'words')}/counts"
     texts.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    top = _most_frequent(counts, COMMON).toPandas().sort_values(["n", "word"], ascending=[False, True])
     common = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
     rest = counts.where(~F.col("word").isin(top["word"][:FREQUENT].tolist())).groupBy(F.col("word").bitwiseAND(int(_LOW)).alias("ending"))

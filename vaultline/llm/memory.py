@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
-from sys import getsizeof
 
 from tokenizers import Tokenizer
 
@@ -15,8 +14,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Texts that the library encodes at once; it takes about a kilobyte for each.
 _AT_ONCE = 2048
 
-#: What an entry of a dict takes besides its key and value.
-_ENTRY = 100
+#: What an entry takes besides its characters and bytes.
+_ENTRY = 190
 
 
 class Memory(dict):
@@ -42,7 +41,7 @@ class Memory(dict):
     def _add(self, items: Iterable[tuple[str, bytes]]) -> None:
         for k, v in items:
             self[k] = v
-            self.used += getsizeof(k) + getsizeof(v) + _ENTRY
+            self.used += len(k) + len(v) + _ENTRY
 
 
 def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[tuple[str, list[int]]]:

@@ -38,7 +38,7 @@ VOCABULARY = "word_bpe_49k.json"
 LONGEST, BLOCK = 16, 1024
 END = 2
 #: Bytes of words, and of their pieces, that a process remembers.
-REMEMBERED = 96_000_000
+REMEMBERED = 200_000_000
 
 
 #: How VOCABULARY splits lower-case ASCII text, white space left out.

@@ -97,8 +97,8 @@ def _tokens(batch: pa.RecordBatch, frequent: np.ndarray) -> tuple[np.ndarray, np
     return word, token, near, bounds
 
 
-def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hidden layer, and of every token (a row each) its score and its exponential, shifted alike for each word."""
+def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer, and the score of every token (a row each), shifted alike for each word."""
     inward, outward, bias = parts
     hidden = inward[0].take(near[:, 0], 0)
     for k in range(1, len(PLACES)):
@@ -107,22 +107,24 @@ def _forward(near: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.
     logits = outward @ hidden.T
     logits += bias[:, None]
     logits -= logits.max(0)
-    return hidden, logits, np.exp(logits)
+    return hidden, logits
 
 
 def _learn(token: np.ndarray, near: np.ndarray, values: np.ndarray, past: np.ndarray) -> None:
     """One step down the slope of the mean log-probability (AdaGrad), in place."""
     parts, slope = _parts(values), np.zeros_like(values)
     inward, outward, bias = _parts(slope)
-    hidden, _, error = _forward(near, parts)
-    error /= error.sum(0) * np.float32(len(token))
-    error[token, np.arange(len(token))] -= np.float32(1 / len(token))
-    outward[:], bias[:] = error @ hidden, error.sum(1)
-    back = (error.T @ parts[1]) * (1 - hidden**2)
-    for k in range(len(PLACES)):
-        order = np.argsort(near[:, k], kind="stable")
-        first = np.flatnonzero(np.diff(near[order, k], prepend=-1))
-        inward[k, near[order[first], k]] = np.add.reduceat(back.take(order, 0), first, 0)
+    hidden, error = _forward(near, parts)
+    np.exp(error, error)
+    total = error.sum(0)
+    error[token, np.arange(len(token))] -= total
+    share = 1 / (total * np.float32(len(token)))
+    outward[:], bias[:] = error @ (hidden * share[:, None]), error @ share
+    back = (parts[1].T @ error).T * (share[:, None] * (1 - hidden**2))
+    which = (near + np.arange(len(PLACES), dtype=np.uint16) * np.uint16(TOKENS + 1)).T.ravel()
+    order = np.argsort(which, kind="stable")
+    first = np.flatnonzero(np.diff(which[order].astype(np.int32), prepend=-1))
+    inward.reshape(-1, WIDTH)[which[order[first]]] = np.add.reduceat(back.take(order % len(token), 0), first, 0)
     past += slope**2
     values -= RATE * slope / np.sqrt(past)
 
@@ -198,8 +200,9 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
             logs = np.zeros(len(token) + 1)
             for i in range(0, len(token), BATCH):
                 t = token[i:i + BATCH]
-                _, logits, each = _forward(near[i:i + BATCH], parts)
-                logs[i + 1:i + 1 + len(t)] = logits[t, np.arange(len(t))] - np.log(each.sum(0))
+                _, logits = _forward(near[i:i + BATCH], parts)
+                own = logits[t, np.arange(len(t))]
+                logs[i + 1:i + 1 + len(t)] = own - np.log(np.exp(logits, logits).sum(0))
             rare = np.flatnonzero(token >= FREQUENT)
             place, there = _find(word[rare], m.common)
             logs[rare + 1] += np.where(there, m.common_logs[place] if len(m.common) else 0, 0) - m.ending_logs[token[rare] - FREQUENT]

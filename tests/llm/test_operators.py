@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -170,6 +171,43 @@ def test_line_quality(spark):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == (8, 9, 1, 1, 6, True)
 
 
+def test_line_quality_of_mixed_documents(spark):
+    prose = lambda seed, n: [made_up(12, 1000 * seed + k).capitalize() + "." for k in range(n)]
+    menu = lambda seed, n: [" | ".join(made_up(12, 1000 * seed + 500 + k).split()) for k in range(n)]
+    header = lambda i: [f"Sign up for letter {i % 3}"]
+    known = [(i, header(i) + (prose(i, 6) if i % 2 else menu(i, 6))) for i in range(200)]
+    # 72 words of prose between menus of different lengths. A single line takes its neighbours' label, so menus have two or more.
+    mixed = [(1000 + i, menu(1000 + i, 2 + 8 * (i % 2)) + prose(1000 + i, 6) + menu(2000 + i, 2 * (i % 3))) for i in range(60)]
+    docs = documents(spark, [(i, "\n".join(lines)) for i, lines in known + mixed])
+    model = line_quality.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int"))
+    assert len(model.shared) == 3
+    got = {r.doc_id: r for r in line_quality.line_quality(docs, model).collect()}
+    words_right = [abs(got[i].content_words - 72) <= 12 for i, _ in mixed]
+    assert np.mean(words_right) > 0.9
+    assert np.mean([got[i].kept == (2 * 72 >= got[i].n_words) for i, _ in mixed]) > 0.9
+    assert 0 < sum(got[i].kept for i, _ in mixed) < 60
+
+
+def test_copies_do_not_make_lines_shared(spark):
+    page = "\n".join(made_up(9, k) for k in range(6))
+    texts = [(i, page) for i in range(50)] + [(100 + i, f"{made_up(5, 100 + i)}\nread more here\n{made_up(5, 300 + i)}") for i in range(20)]
+    assert len(line_quality.shared_lines(documents(spark, texts + ODD))) == 1
+    assert len(line_quality.shared_lines(documents(spark, []))) == 0
+
+
+def test_line_counts_equal_plain_ones(spark):
+    rng = random.Random(3)
+    texts = [(i, "".join(rng.choice(["a", "b", "é", "漢", "#", "|", " ", " ", "\n", "\t", "\r", "a b a b "]) for _ in range(rng.randint(0, 90)))) for i in range(300)]
+    for r in line_quality.line_quality(documents(spark, texts), None).collect():
+        text = texts[r.doc_id][1]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        again = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
+
+
 def test_secrets_are_found_and_masked(spark):
     # Every credential here is made up for the test.
     rng = random.Random(2)

@@ -2,11 +2,12 @@
 
 Candidates are long tokens that could be keys, private key blocks, and any value
 given to a name such as password. Most are not credentials: numbers, names, long
-words. A random forest removes these by the candidate's length, its changes
-between kinds of characters, how much of it the corpus's frequent words cover,
-the path it came from and the words beside it. It learns from labelled findings;
-without any, candidates that are clearly credentials or clearly harmless stand
-for them (known_formats), and the forest decides on the others.
+words. A random forest removes these by the candidate's length, the changes
+between its characters, how much of it is words of the corpus, the path it came
+from and the words beside it. It learns from labelled findings; without any,
+candidates that are clearly credentials or clearly harmless stand for them
+(known_formats), each in several lengths and surroundings (variants), so that
+neither gives the answer away. The forest alone decides on every candidate.
 """
 
 from __future__ import annotations
@@ -40,9 +41,13 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{_PEM}|{_WEB}|{_VALUE}|{_TOKEN})"
 NAMED = r"(?i)(password|passwd|pwd|secret|token|key|credential|auth)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|\.lock)"
 NEAR = 40
-#: Frequent words of three letters or more that count as the dictionary; findings that the forest learns from, at most.
-DICTIONARY, SAMPLE = 150, 20_000
-FEATURES = ["length", "changes", "digits", "covered", "test_path", "named", "assigned"]
+#: A word belongs to the dictionary if it occurs this often, and makes up one in WORD_PART of all words or more.
+WORD_TIMES, WORD_PART = 3, 1_000_000
+#: The most frequent pairs of letters in the dictionary's words count as usual; findings that the forest learns from, at most.
+PAIRS, SAMPLE = 300, 20_000
+FEATURES = ["length", "changes", "digits", "usual_pairs", "covered", "test_path", "named", "assigned"]
+#: Lengths and preceding texts in which the forest sees each finding that it learns from.
+LENGTHS, BEFORE = [4, 8, 12, 16, 20, 24, 32, 40, 64], ["", "the key ", "token = "]
 MASK = "[SECRET]"
 
 
@@ -65,26 +70,46 @@ def candidates(docs: DataFrame) -> DataFrame:
     return rows.withColumn("start", end - F.length("candidate")).drop("place", "gap")
 
 
-def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
-    """The most frequent words of three letters or more in all documents."""
+def dictionary(docs: DataFrame) -> DataFrame:
+    """Words of three letters or more that all documents together use often: word, pairs (its letter pairs)."""
     word = F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+"))
-    counts = docs.select(word.alias("word")).where(F.length("word") >= 3).groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    path = f"{work_dir(docs.sparkSession, 'secrets')}/words"
+    docs.select(word.alias("word")).where(F.length("word") >= 3).groupBy("word").count().where(f"count >= {WORD_TIMES}").write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    least = (counts.agg(F.sum("count")).first()[0] or 0) // WORD_PART
+    return counts.where(F.col("count") >= least).select("word", _pairs(F.col("word")).alias("pairs"))
+
+
+def _pairs(text: Column) -> Column:
+    """Every two characters in a row."""
+    signs = F.split(text, "")
+    before_last = F.greatest(F.size(signs) - 1, F.lit(0))
+    return F.zip_with(F.slice(signs, 1, before_last), F.slice(signs, 2, before_last), lambda a, b: F.concat(a, b))
+
+
+def usual_pairs(words: DataFrame) -> list[str]:
+    """The PAIRS letter pairs that most words of a dictionary have."""
+    counts = words.select(F.explode("pairs").alias("pair")).groupBy("pair").count()
+    return [r.pair for r in counts.orderBy(F.desc("count"), "pair").limit(PAIRS).collect()]
 
 
 def _share(part: Column) -> Column:
-    return part / F.length("candidate")
+    return part / F.greatest(F.length("candidate"), F.lit(1))
 
 
-def with_features(found: DataFrame, words: list[str]) -> DataFrame:
-    """Add the columns FEATURES to candidates."""
+def with_features(found: DataFrame, words: DataFrame, pairs: list[str]) -> DataFrame:
+    """Add the columns FEATURES to candidates, by a dictionary and its usual pairs of letters."""
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("candidate", "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0")
     runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
-    rest = F.regexp_replace(F.lower("candidate"), "|".join(sorted(words, key=len, reverse=True)) or "$^", "")
-    return found.withColumns({
+    parts = F.regexp_extract_all("candidate", F.lit(r"\p{Lu}?\p{Ll}{2,}|\p{L}{3,}"), F.lit(0))
+    known = (found.select("candidate").distinct().select("candidate", F.explode(parts).alias("part")).withColumn("word", F.lower("part"))
+             .join(words.select("word"), "word").groupBy("candidate").agg(F.sum(F.length("part")).alias("in_words")))
+    usual = F.size(F.filter(_pairs(F.lower("candidate")), lambda p: p.isin(pairs))) if pairs else F.lit(0)
+    return found.join(known, "candidate", "left").withColumns({
         "length": F.length("candidate").cast("double"), "changes": _share(runs - 1), "digits": _share(F.length(F.regexp_replace("candidate", "[^0-9]", ""))),
-        "covered": 1 - _share(F.length(rest)), "test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"),
-        "named": (F.col("before").rlike(NAMED) | F.coalesce(F.col("after").rlike(NAMED), F.lit(False))).cast("double"), "assigned": F.col("before").rlike(ASSIGNED).cast("double")})
+        "usual_pairs": _share(usual), "covered": _share(F.coalesce("in_words", F.lit(0))), "test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"),
+        "named": (F.col("before").rlike(NAMED) | F.coalesce(F.col("after").rlike(NAMED), F.lit(False))).cast("double"),
+        "assigned": F.col("before").rlike(ASSIGNED).cast("double")}).drop("in_words")
 
 
 def known_formats(found: DataFrame) -> DataFrame:
@@ -95,6 +120,24 @@ def known_formats(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(sure, 1.0).when(harmless, 0.0))
 
 
+def variants(known: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Labelled candidates in LENGTHS and after BEFORE: candidate, path, before, after, label.
+
+    Longer ones repeat the candidate. Under 12 characters only assigned values are
+    candidates at all. Harmless ones with digits are never shown as assigned: a
+    number may well be a password. At most sample rows, half of each label.
+    """
+    one = known.where("label is not null").select("label", "candidate", "path").distinct()
+    each = len(LENGTHS) * len(BEFORE)
+    halves = [one.where(F.col("label") == k).orderBy(F.xxhash64("candidate", "path")).limit(max(1, sample // 2 // each)) for k in (0.0, 1.0)]
+    shown = (halves[0].union(halves[1]).withColumn("size", F.explode(F.array(*map(F.lit, LENGTHS)))).withColumn("before", F.explode(F.array(*map(F.lit, BEFORE))))
+             .withColumn("candidate", F.expr("left(repeat(left(candidate, size), CAST(ceil(size / length(candidate)) AS INT)), size)")))
+    assigned = F.col("before").rlike(ASSIGNED)
+    possible = (assigned | (F.col("size") >= 12)) & ((F.col("label") == 1) | ~assigned | ~F.col("candidate").rlike("[0-9]"))
+    mixed = (F.col("label") == 0) | F.col("candidate").rlike("[^A-Za-z]")
+    return shown.where(possible & mixed).select("candidate", "path", "before", F.lit("").alias("after"), "label")
+
+
 def _vectors(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
 
@@ -104,7 +147,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> RandomForestClassification
     halves = [labelled.where(F.col("label") == k).select("label", *FEATURES, "candidate").distinct().orderBy(F.xxhash64("candidate", *FEATURES)).limit(sample // 2) for k in (0.0, 1.0)]
     if any(h.isEmpty() for h in halves):
         return None
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="all", subsamplingRate=0.7).fit(_vectors(halves[0].union(halves[1])))
+    return RandomForestClassifier(numTrees=40, maxDepth=6, seed=7, featureSubsetStrategy="onethird", subsamplingRate=0.7).fit(_vectors(halves[0].union(halves[1])))
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -115,17 +158,15 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     both labels to learn from, the known formats themselves decide.
     """
     words = dictionary(docs)
+    pairs = usual_pairs(words)
     path = f"{work_dir(docs.sparkSession, 'secrets')}/candidates"
-    with_features(candidates(docs), words).write.parquet(path)
+    with_features(candidates(docs), words, pairs).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    known = known_formats(found)
-    forest = fit(known if labelled is None else labelled)
+    forest = fit(with_features(variants(known_formats(found)), words, pairs) if labelled is None else labelled)
     if forest is None:
-        scored = known.withColumn("probability", F.coalesce("label", F.lit(0.0)))
+        scored = known_formats(found).withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
-        scored = forest.transform(_vectors(known)).withColumn("probability", vector_to_array("probability")[1])
-        if labelled is None:
-            scored = scored.withColumn("probability", F.coalesce("label", "probability"))
+        scored = forest.transform(_vectors(found)).withColumn("probability", vector_to_array("probability")[1])
     return scored.where("probability >= 0.5").select(
         "doc_id", "start", (F.col("start") + F.length("candidate")).alias("end"), F.col("candidate").alias("secret"), "probability", "text_hash")
 

@@ -159,10 +159,14 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """
     words = dictionary(docs)
     pairs = usual_pairs(words)
-    path = f"{work_dir(docs.sparkSession, 'secrets')}/candidates"
-    with_features(candidates(docs), words, pairs).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    forest = fit(with_features(variants(known_formats(found)), words, pairs) if labelled is None else labelled)
+    folder = work_dir(docs.sparkSession, "secrets")
+    with_features(candidates(docs), words, pairs).write.parquet(f"{folder}/candidates")
+    found = docs.sparkSession.read.parquet(f"{folder}/candidates")
+    if labelled is None:
+        # Written once, as the training reads them many times.
+        with_features(variants(known_formats(found)), words, pairs).write.parquet(f"{folder}/variants")
+        labelled = docs.sparkSession.read.parquet(f"{folder}/variants")
+    forest = fit(labelled)
     if forest is None:
         scored = known_formats(found).withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from vaultline.plans import as_written, report
 
 from bank import GOLDEN_TYPES, make_tables
@@ -81,6 +83,16 @@ def test_only_types_with_customers_lend_their_name_to_a_label(spark):
     assert labels == {1: "Hợp tác xã", 2: "Hợp tác xã liên hiệp"}
 
 
+def test_the_report_as_written_holds_amounts_beyond_18_digits(spark):
+    # Made-up balances: each of two accounts counts once for each of the other date's two.
+    balance = Decimal("9000000000000000.00")
+    t = make_tables(spark, ledger=[(i, i, "VND", "2023-12-01 00:00:00", str(balance)) for i in (1, 2)], types=GOLDEN_TYPES)
+    lines = as_written.deposit_report_as_written(t, "2024-01-01", "2024-02-01").collect()
+    assert [(r.opening_amount, r.closing_amount) for r in lines[:2]] == [(4 * balance, 4 * balance)] * 2
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        as_written.demand_by_currency_as_written(t, "2024-01-01", "2024-02-01").collect()
+
+
 def test_a_label_matches_its_own_name_despite_case_and_trailing_blanks(spark):
     t = make_tables(spark, types=[(1, "LH1", "Abc "), (2, "LH2", "abc")])
     assert {r.type_id: r.matches for r in as_written.type_label_match(t).collect()} == {1: 1, 2: 1}

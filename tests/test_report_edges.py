@@ -89,6 +89,8 @@ def test_the_report_as_written_holds_amounts_beyond_18_digits(spark):
     t = make_tables(spark, ledger=[(i, i, "VND", "2023-12-01 00:00:00", str(balance)) for i in (1, 2)], types=GOLDEN_TYPES)
     lines = as_written.deposit_report_as_written(t, "2024-01-01", "2024-02-01").collect()
     assert [(r.opening_amount, r.closing_amount) for r in lines[:2]] == [(4 * balance, 4 * balance)] * 2
+    shares = as_written.deposit_shares_as_written(t, "2024-01-01", "2024-02-01").collect()
+    assert [(r.line_no, r.opening_pct) for r in shares[:2]] == [(1, 100), (2, 0)]
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         as_written.demand_by_currency_as_written(t, "2024-01-01", "2024-02-01").collect()
 

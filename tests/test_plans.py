@@ -2,7 +2,7 @@
 
 import os
 
-from vaultline.plans import report
+from vaultline.plans import peaks, report
 from vaultline.sources.tables import load_tables
 
 
@@ -24,3 +24,9 @@ def test_snapshot_reads_only_needed_columns(spark, data_root):
     t = load_tables(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(report.demand_by_currency(t, "2024-06-30", "2023-12-31"))
     assert "ReadSchema: struct<txn_id:bigint,account_id:bigint,currency:string,txn_time:timestamp_ntz,balance:decimal(18,2)>" in plan
+
+
+def test_peaks_sort_each_customers_days_once(spark, data_root):
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    sorts = [x for x in _plan(peaks.customer_peak_positions(t)).splitlines() if " Sort [customer_id" in x]
+    assert len(sorts) == 1

@@ -1,8 +1,9 @@
 """Each customer's highest total deposit position over a period.
 
 Positions change only where a posting becomes visible, a deposit starts or one
-matures. These changes are added up per customer and day, which the calendar
-bounds for any customer, and a running sum over the days gives every position.
+matures. A running sum over the days gives every position. The calendar bounds
+the changes of any customer: an account has one a day and currency, and deposits are
+added up per customer and day. They are sorted once, by customer and day; all later steps follow that order.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ def _demand_changes(tables: Tables, first, last, rates: Rates) -> DataFrame:
     held = carried_bins(tables.postings(), keys, visible_at_cutoff(), first, last).withColumn(
         "vnd", rates.to_base(F.col("balance"), F.col("currency")))
     before = F.lag("vnd", 1, 0).over(Window.partitionBy(*keys).orderBy("_bin"))
-    by_account = held.select("account_id", F.col("_bin").alias("day"), (F.col("vnd") - before).alias("change")).groupBy(
-        "account_id", "day").agg(F.sum("change").alias("demand_vnd"))
+    changes = held.select("account_id", F.col("_bin").alias("day"), (F.col("vnd") - before).cast(AMOUNT).alias("demand_vnd"))
     holders = tables.customers.where("account_id is not null").select("customer_id", "account_id")
-    return by_account.join(holders, "account_id").select(
+    return changes.join(holders, "account_id").select(
         "customer_id", "day", "demand_vnd", zero().alias("term_vnd"), zero().alias("savings_vnd"))
 
 
@@ -49,19 +49,20 @@ def customer_peak_positions(tables: Tables, from_day="2023-01-01", to_day="2024-
     Every day of the period counts, and every customer has a row.
     """
     first, last = as_date(from_day), as_date(to_day)
-    customers = tables.customers.select("customer_id", F.lit(first).alias("day"), *[zero().alias(p) for p in PARTS])
-    changes = (customers.unionByName(_demand_changes(tables, first, last, rates)).unionByName(_deposit_changes(tables, first, last, rates))
-               .groupBy("customer_id", "day").agg(*[F.sum(p).alias(p) for p in PARTS]))
-    days = Window.partitionBy("customer_id").orderBy("day")
-    held = changes.select("customer_id", "day", F.coalesce(F.lead("day").over(days), F.date_add(F.lit(last), 1)).alias("until"),
+    customers = tables.customers.where("customer_id is not null").select(
+        "customer_id", F.lit(first).alias("day"), *[zero().alias(p) for p in PARTS], F.lit(True).alias("listed"))
+    changes = (_demand_changes(tables, first, last, rates).unionByName(_deposit_changes(tables, first, last, rates))
+               .withColumn("listed", F.lit(False)).unionByName(customers))
+    # Changes of one day are peers: each has the sum after all of them, and only the last lasts until the next day.
+    whole = Window.partitionBy("customer_id")
+    days = whole.orderBy("day")
+    held = changes.select("customer_id", "day", "listed", F.coalesce(F.lead("day").over(days), F.date_add(F.lit(last), 1)).alias("until"),
                           *[F.sum(p).over(days).cast(AMOUNT).alias(p) for p in PARTS])
     held = held.withColumn("peak_vnd", sum((F.col(p) for p in PARTS[1:]), F.col(PARTS[0])).cast(AMOUNT))
-    levels = held.groupBy("customer_id", "peak_vnd").agg(
-        F.min(F.struct(F.col("day").alias("peak_day"), *PARTS)).alias("first"),
-        F.sum(F.datediff("until", "day")).cast("int").alias("peak_days"))
-    best = levels.groupBy("customer_id").agg(F.max(F.struct("peak_vnd", "peak_days", "first")).alias("best"))
-    return best.join(tables.customers.select("customer_id"), "customer_id", "left_semi").select(
-        "customer_id", "best.peak_vnd", "best.first.peak_day", "best.peak_days", *[f"best.first.{p}" for p in PARTS])
+    best = held.select("*", F.max("peak_vnd").over(whole).alias("most"), F.max("listed").over(whole).alias("known"))
+    return best.where("known and peak_vnd = most").groupBy("customer_id").agg(
+        F.min(F.struct("day", "peak_vnd", *PARTS)).alias("first"), F.sum(F.datediff("until", "day")).cast("int").alias("peak_days")).select(
+        "customer_id", "first.peak_vnd", F.col("first.day").alias("peak_day"), "peak_days", *[f"first.{p}" for p in PARTS])
 
 
 customer_peak_positions_job = job(customer_peak_positions)

@@ -2,7 +2,7 @@
 
 import os
 
-from vaultline.plans import peaks, report
+from vaultline.plans import peaks, report, series
 from vaultline.sources.tables import load_tables
 
 
@@ -26,6 +26,12 @@ def test_snapshot_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<txn_id:bigint,account_id:bigint,currency:string,txn_time:timestamp_ntz,balance:decimal(18,2)>" in plan
 
 
+def test_average_balances_group_nothing_by_month(spark, data_root):
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    # Only the latest posting of each day is aggregated: a group per line and month would grow in memory with both.
+    assert "HashAggregate" not in _plan(series.average_daily_balance(t)).replace("ObjectHashAggregate", "")
+
+
 def test_peaks_sort_each_customers_days_once(spark, data_root):
     t = load_tables(spark, os.path.join(data_root, "sf0.001"))
     sorts = [x for x in _plan(peaks.customer_peak_positions(t)).splitlines() if " Sort [customer_id" in x]

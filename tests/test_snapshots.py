@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators.sequence import with_predecessor
 from vaultline.operators.snapshot import latest_as_of, latest_on_grid, visible_at_cutoff, visible_end_of_day
-from vaultline.plans import report
+from vaultline.plans import report, series
 
 from bank import make_tables
 
@@ -117,3 +117,11 @@ def test_any_date_list_matches_point_snapshots(spark):
     for d in dates:
         mine = {(r.account_id, r.currency): (r.txn_id, r.balance) for r in got if r.as_of == d}
         assert mine == _brute_latest(LEDGER, d), d
+
+
+def test_average_daily_balance_over_months_without_postings(spark):
+    t = make_tables(spark, ledger=[
+        (1, 101, "VND", "2024-01-30 10:00:00", "31.00"), (2, 101, "VND", "2024-01-31 10:00:00", "62.00"),
+        (3, 101, "VND", "2024-04-01 00:00:00", None), (4, 101, "VND", "2024-04-16 09:00:00", "30.00")])
+    rows = series.average_daily_balance(t, "2024-01-01", "2024-05-01").collect()
+    assert {r.month.month: (r.days, r.avg_balance) for r in rows} == {1: (31, 3.0), 2: (29, 62.0), 3: (31, 62.0), 4: (30, 15.0), 5: (31, 30.0)}

@@ -148,15 +148,22 @@ def average_daily_balance(tables: Tables, first_month=DEFAULT_FIRST_MONTH, last_
     """Average end-of-day balance per line and month (days before the first posting as 0)."""
     start, end = _month_range(first_month, last_month)
     carried = carried_bins(tables.postings(), KEYS, visible_end_of_day(), start, end, "day")
-    seg_end = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(end))
-    months = F.sequence(F.trunc("_bin", "month"), F.trunc(seg_end, "month"), F.expr("INTERVAL 1 MONTH"))
-    seg = carried.select(*KEYS, F.col("_bin").alias("s"), seg_end.alias("e"),
-                         F.coalesce("balance", F.lit(0)).alias("v"), F.explode(months).alias("month"))
-    overlap = F.datediff(F.least("e", F.last_day("month")), F.greatest("s", "month")) + 1
+    held = carried.select(*KEYS, F.col("_bin").alias("s"), F.coalesce("_next", F.date_add(F.lit(end), 1)).alias("until"),
+                          F.coalesce("balance", F.lit(0)).alias("v"))
+    # Balance times days since the line's first posting: a month's sum is what it grows by from one month end to the next.
+    # Each balance is spread over the months that end while it holds, so nothing is grouped by month.
+    earlier = Window.partitionBy(*KEYS).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    last_end = F.date_sub(F.trunc("until", "month"), 1)
+    before = F.coalesce(F.sum(F.col("v") * F.datediff("until", "s")).over(earlier), F.lit(0))
+    held = held.select("*", last_end.alias("last_end"), before.alias("before"))
+    at_last_end = F.when(F.col("last_end") >= F.col("s"), F.col("before") + F.col("v") * (F.datediff("last_end", "s") + 1))
+    closed = F.coalesce(F.last(at_last_end, ignorenulls=True).over(earlier), F.lit(0))
+    months = F.sequence(F.trunc("s", "month"), F.trunc("last_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    each = held.withColumn("closed", closed).where(F.col("last_end") >= F.col("s")).select("*", F.explode(months).alias("month"))
     days = F.dayofmonth(F.last_day("month"))
-    return (seg.groupBy(*KEYS, "month").agg(F.sum(F.col("v") * overlap).alias("_sum"))
-            .select(*KEYS, "month", days.cast("int").alias("days"),
-                    (F.col("_sum").cast("double") / days).alias("avg_balance")))
+    first = F.col("before") - F.col("closed") + F.col("v") * (F.datediff(F.last_day("month"), "s") + 1)
+    total = F.when(F.col("month") <= F.col("s"), first).otherwise(F.col("v") * days)
+    return each.select(*KEYS, "month", days.cast("int").alias("days"), (total.cast("double") / days).alias("avg_balance"))
 
 
 def daily_live_deposit_totals(tables: Tables, from_day=DEFAULT_FROM_DAY, to_day=DEFAULT_TO_DAY,

@@ -195,6 +195,14 @@ def test_copies_do_not_make_lines_shared(spark):
     assert len(line_quality.shared_lines(documents(spark, []))) == 0
 
 
+def test_shared_lines_stay_shared_among_many_others(spark):
+    # Made-up documents: ten share a line, and two million other lines come on top.
+    few = spark.range(10).selectExpr("id AS doc_id", "concat('own words ', id, '\nread more here\nlast of ', id) AS text")
+    many = spark.range(1000).selectExpr("id + 10 AS doc_id", "array_join(transform(sequence(1, 2000), x -> 'some line'), concat('\n')) AS text")
+    assert len(line_quality.shared_lines(few)) == 1
+    assert set(line_quality.shared_lines(few)) <= set(line_quality.shared_lines(few.union(many)))
+
+
 def test_line_counts_equal_plain_ones(spark):
     rng = random.Random(3)
     texts = [(i, "".join(rng.choice(["a", "b", "é", "漢", "#", "|", " ", " ", "\n", "\t", "\r", "a b a b "]) for _ in range(rng.randint(0, 90)))) for i in range(300)]

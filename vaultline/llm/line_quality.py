@@ -25,9 +25,9 @@ SAMPLE = 3_000
 LEAST_WORDS, MOST_REPEATED, LEAST_CONTENT = 50, 50, 50
 TURNS, RATE, DECAY = 150, 0.3, 1e-4
 FEATURES = 14
-#: A line is shared if it stands beside this many different neighbours, and one in SHARED_PART of all lines or more
-#: (so there are at most SHARED_PART of them). Copies of a document repeat the neighbours too: one in SHARED_COPIES must differ.
-SHARED, SHARED_PART, SHARED_COPIES = 8, 100_000, 5
+#: A line is shared if it stands beside this many different neighbours, however many documents there are.
+#: Copies of a document repeat the neighbours too: one in SHARED_COPIES must differ.
+SHARED, SHARED_COPIES = 8, 5
 
 
 def _table(characters: bytes) -> np.ndarray:
@@ -43,11 +43,15 @@ _STOP, _FIRST = _table(b".?:;,\"')"), _table(bytes([*range(128), *range(192, 256
 
 
 class Model(NamedTuple):
-    """Scores of content over boilerplate: by feature; scores of each pair of labels in a row. And the hashes of shared lines."""
+    """Scores of content over boilerplate: by feature; scores of each pair of labels in a row.
+
+    shared holds the hashes of the shared lines in the documents learned from, common those of all documents (line).
+    """
 
     weights: np.ndarray
     moves: np.ndarray
-    shared: np.ndarray
+    shared: np.ndarray | None = None
+    common: DataFrame | None = None
 
 
 class Lines(NamedTuple):
@@ -56,6 +60,7 @@ class Lines(NamedTuple):
     features: np.ndarray
     words: np.ndarray
     bounds: np.ndarray
+    hashes: np.ndarray | None = None
 
 
 def _line_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -82,17 +87,29 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_line_hashes(w.hashes, first, last).view(np.int64)), pa.array(beside.view(np.int64))], ["line", "beside"])
 
 
-def shared_lines(docs: DataFrame) -> np.ndarray:
-    """Hashes of the lines that many different documents (doc_id, text) share, in order."""
+def _shared(docs: DataFrame) -> DataFrame:
+    """line: hashes of the lines that many different documents (doc_id, text) share."""
     lines = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_neighbours, "line long, beside long")
     # Counted by line and neighbours first, so a very common line doesn't land in one task.
-    counts = lines.groupBy("line", "beside").count().groupBy("line").agg(F.count("*").alias("places"), F.sum("count").alias("times")).where(f"times >= {SHARED}")
-    path = f"{work_dir(docs.sparkSession, 'line_quality')}/lines"
-    counts.write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
-    least = max(SHARED, (counts.agg(F.sum("times")).first()[0] or 0) // SHARED_PART)
-    found = counts.where((F.col("places") >= least) & (F.col("places") * SHARED_COPIES >= F.col("times"))).select("line").toArrow().column("line")
-    return np.sort(found.to_numpy().view(np.uint64))
+    counts = lines.groupBy("line", "beside").count().groupBy("line").agg(F.count("*").alias("places"), F.sum("count").alias("times"))
+    path = f"{work_dir(docs.sparkSession, 'line_quality')}/shared"
+    counts.where((F.col("places") >= SHARED) & (F.col("places") * SHARED_COPIES >= F.col("times"))).select("line").write.parquet(path)
+    return docs.sparkSession.read.schema("line long").parquet(path)
+
+
+def _hashes(lines: DataFrame) -> np.ndarray:
+    return np.sort(lines.toArrow().column("line").to_numpy().view(np.uint64))
+
+
+def shared_lines(docs: DataFrame) -> np.ndarray:
+    """The hashes of all shared lines, in order; for documents whose shared lines fit in memory."""
+    return _hashes(_shared(docs))
+
+
+def _marks(known: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether the line before, the line after and the line itself are shared; row is each line's text."""
+    same = row[1:] == row[:-1]
+    return np.column_stack([np.append(False, known[:-1] & same)[: len(row)], np.append(known[1:] & same, False)[: len(row)], known])
 
 
 def measure(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[dict[str, np.ndarray], Lines]:
@@ -128,21 +145,19 @@ def measure(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[dict[str, np.nda
     size, number = np.maximum(high - low, 1), last - first
     letters = np.maximum(total(_LETTER[data], low, high), 1)
     again = np.append(False, w.hashes[1:] == w.hashes[:-1])[: len(w.hashes)]
-    known = np.isin(_line_hashes(w.hashes, first, last), shared)
-    # Good documents begin and end with shared lines too, so these say little about the lines beside them.
-    same = row[1:] == row[:-1]
-    after, before = np.append(False, known[:-1] & same)[: len(row)], np.append(known[1:] & same, False)[: len(row)]
+    hashes = _line_hashes(w.hashes, first, last)
     x = np.column_stack([
         np.ones(len(low)), total(_UPPER[data], low, high) / letters, 5 * total(_SYMBOL[data], low, high) / size, 5 * total(data == 33, low, high) / size,
         total(_DIGIT[data], low, high) / size, _STOP[data[w.ends[last - 1] - 1]] if len(low) else np.zeros(0), number <= 3, 1 / np.maximum(number, 1),
         total(again, first, last) / np.maximum(number, 1), repeated, total(covered[: len(w.hashes)], first, last) / np.maximum(number, 1),
-        after, before, known])
+        # Good documents begin and end with shared lines too, so these say little about the lines beside them.
+        _marks(np.isin(hashes, shared), row)])
     inside = _FIRST[data]
     counts = {
         "n_words": np.diff(w.bounds), "word_chars": total(inside & ~_table(bytes([9, 10, 11, 12, 13, 32]))[data], at[:-1], at[1:]),
         "n_symbols": total(_SYMBOL[data], at[:-1], at[1:]), "n_dup_lines": np.bincount(row, repeated, n).astype(np.int64),
         "n_repeat_words": total(covered[: len(w.hashes)], w.bounds[:-1], w.bounds[1:])}
-    return counts, Lines(x, number, np.searchsorted(row, np.arange(n + 1)))
+    return counts, Lines(x, number, np.searchsorted(row, np.arange(n + 1)), hashes)
 
 
 def _in_step(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,7 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | Non
     sample labels are used, null ones never; shared lines are counted in all
     documents. None if there are not both kinds of documents.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(shared_lines(docs))
+    common = _shared(docs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
@@ -209,6 +224,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | Non
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id").select("good", "text")
+    theirs = texts.select("text").mapInArrow(_neighbours, "line long, beside long").select("line").distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(_hashes(theirs.join(common, "line", "left_semi")))
     t = texts.mapInArrow(rows, "good boolean, lines array<float>").toArrow().combine_chunks()
     size = np.array([len(x) // FEATURES for x in t.column("lines")], np.int64)
     good = np.array(t.column("good").to_pylist(), bool)
@@ -225,11 +242,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | Non
     weights, moves = np.zeros(FEATURES), np.zeros((2, 2))
     past = [np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)]
     for _ in range(TURNS):
-        p, expected = _expected(lines, Model(weights, moves, shared.value))
+        p, expected = _expected(lines, Model(weights, moves))
         for value, slope, sums in ((weights, x.T @ (content - p) / len(x) - DECAY * weights, past[0]), (moves, (pairs - expected) / len(x) - DECAY * moves, past[1])):
             sums += slope**2
             value += RATE * slope / np.sqrt(sums)
-    return Model(weights, moves, shared.value)
+    return Model(weights, moves, shared.value, common)
 
 
 def line_quality(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -241,22 +258,44 @@ def line_quality(docs: DataFrame, model: Model | None) -> DataFrame:
     of them repeated), kept and content_words (in content lines). Null and empty
     texts have no words and fail. Without a model the rules alone decide.
     """
-    learned = docs.sparkSession.sparkContext.broadcast(model)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = f"doc_id long, {', '.join(f'{k} long' for k in names)}, base_failed boolean"
+    weights, moves = (model.weights, model.moves) if model else (np.zeros(FEATURES), np.zeros((2, 2)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            c, lines = measure(b, learned.value.shared if learned.value else np.zeros(0, np.uint64))
-            content = viterbi(lines, learned.value) if learned.value else np.ones(len(lines.words), bool)
-            sums = np.append(0, np.cumsum(lines.words * content))
-            good = sums[lines.bounds[1:]] - sums[lines.bounds[:-1]]
+            c, lines = measure(b, np.zeros(0, np.uint64))
             failed = (c["n_words"] < LEAST_WORDS) | (100 * c["n_repeat_words"] > MOST_REPEATED * c["n_words"])
-            kept = ~failed & (100 * good >= LEAST_CONTENT * c["n_words"])
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *[pa.array(c[k].astype(np.int64)) for k in names], pa.array(failed), pa.array(kept), pa.array(good.astype(np.int64))],
-                                             ["doc_id", *names, "base_failed", "kept", "content_words"])
+            at = pa.array(lines.bounds.astype(np.int32))
+            each = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (lines.hashes.view(np.int64), lines.features @ weights, lines.words.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *[pa.array(c[k].astype(np.int64)) for k in names], pa.array(failed), *each],
+                                             ["doc_id", *names, "base_failed", "lines", "scores", "sizes"])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            size = b.column("lines").value_lengths().to_numpy()
+            bounds, row = np.append(0, np.cumsum(size)), np.repeat(np.arange(len(b)), size)
+            # Whatever is found in one text is shared in all of them.
+            known = np.isin(b.column("lines").flatten().to_numpy(), b.column("shared").flatten().to_numpy())
+            words = b.column("sizes").flatten().to_numpy().astype(np.int64)
+            x = np.column_stack([b.column("scores").flatten().to_numpy(), _marks(known, row)])
+            sums = np.append(0, np.cumsum(words * viterbi(Lines(x, words, bounds), Model(np.append(1, weights[-3:]), moves))))
+            good = sums[bounds[1:]] - sums[bounds[:-1]]
+            kept = ~b.column("base_failed").to_numpy(zero_copy_only=False) & (100 * good >= LEAST_CONTENT * b.column("n_words").to_numpy())
+            columns = ["doc_id", *names, "base_failed"]
+            yield pa.RecordBatch.from_arrays([*[b.column(k) for k in columns], pa.array(kept), pa.array(good)], [*columns, "kept", "content_words"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, f"doc_id long, {', '.join(f'{k} long' for k in names)}, base_failed boolean, kept boolean, content_words long")
+    texts = texts.mapInArrow(count, f"{counted}, lines array<long>, scores array<double>, sizes array<int>")
+    if model is None:
+        return texts.select("doc_id", *names, "base_failed", (~F.col("base_failed")).alias("kept"), F.col("n_words").alias("content_words"))
+    # Shared lines grow with the documents, so they are joined to the lines; rows are numbered since doc_id may repeat.
+    path = f"{work_dir(docs.sparkSession, 'line_quality')}/lines"
+    texts.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    found = (texts.select("row", F.explode("lines").alias("line")).join(model.common, "line", "left_semi")
+             .groupBy("row").agg(F.collect_set("line").alias("shared")))
+    return texts.join(found, "row", "left").drop("row").mapInArrow(decide, f"{counted}, kept boolean, content_words long")
 
 
 def line_quality_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:

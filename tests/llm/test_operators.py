@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -93,6 +94,28 @@ def test_token_files_round_trip(spark, scratch):
         start += r.n_tokens
 
 
+def test_new_words_are_encoded_together_and_once(monkeypatch):
+    source = token_files.vocabulary()
+    encoder, library = token_files._Encoder(source), Tokenizer.from_str(source)
+    library.encode_special_tokens = True
+    given, plain = [], encoder.plain
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "plain", Counted())
+    rng = random.Random(6)
+    # Made-up texts of letters, marks and white space that tokenizers treat differently.
+    texts = ["".join(rng.choices("abcdeéßÜÿB12'st.,!\x00\x1c \n\t", k=rng.randint(0, 60))) for _ in range(2000)]
+    odd = ["".join(rng.choices("aé \n'sİıσΣœ’—\u0301\xa0\u3000²漢😀", k=rng.randint(0, 60))) for _ in range(2000)]
+    for some, calls in ((texts, 1), (texts[::-1], 1), (texts + odd, 2), ([], 2)):
+        ids = encoder.ids(pa.array(some, pa.string())).to_pylist()
+        assert [np.frombuffer(x, np.uint16).tolist() for x in ids] == [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+        assert len(given) <= calls
+
+
 @pytest.mark.parametrize("longest", [4, 6, 16])
 def test_code_lengths_are_optimal_within_their_limit(longest):
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 0])
